@@ -53,10 +53,14 @@ def neighbour_values(df: DataFrame, value: str, order_key: Column, tie_key: str
         F.last("_first_nn", ignorenulls=True).over(after).alias("_next_out"),
     )
     neighbours = (inner.join(carried, [group, "_okey"])
-                  .select(group, "_okey", tie_key,
+                  .select(F.col(group).alias("_g"), F.col("_okey").alias("_k"),
+                          F.col(tie_key).alias("_t"),
                           F.coalesce("_prev_in", "_prev_out").alias("prev_value"),
                           F.coalesce("_next_in", "_next_out").alias("next_value")))
-    return keyed.join(neighbours, [group, "_okey", tie_key], "left").drop("_okey")
+    # Null-safe on the load time: a densified row without a load is its own peer group.
+    cond = ((keyed[group] == neighbours["_g"]) & (keyed["_okey"] == neighbours["_k"])
+            & keyed[tie_key].eqNullSafe(neighbours["_t"]))
+    return keyed.join(neighbours, cond, "left").drop("_okey", "_g", "_k", "_t")
 
 
 def midpoint(prev: Column, nxt: Column, precision: int = 10) -> Column:
