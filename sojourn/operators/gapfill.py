@@ -77,5 +77,9 @@ def tiered_fill(value: Column, prev: Column, nxt: Column, group_mean: Column,
 
 
 def group_mean(df: DataFrame, value: str, group: str = "location", name: str = "_group_mean") -> DataFrame:
-    """Mean of the group's non-null ``value``: a grouped aggregate to join back."""
-    return df.groupBy(group).agg(F.avg(value).alias(name))
+    """Mean of the group's non-null ``value``: a grouped aggregate to join back.
+
+    For money the mean is an exact decimal sum divided by the count (twenty
+    fractional digits), so rounding it to cents is exact for any group size.
+    """
+    return df.groupBy(group).agg(F.try_divide(F.sum(value), F.count(value)).alias(name))

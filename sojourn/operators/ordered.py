@@ -15,15 +15,19 @@ the job.  The helpers here avoid that:
   partition holds at most ``chunk_rows + lookback`` rows however skewed the
   grouping key is.
 
-Positions are fixed by a reliable checkpoint of the sorted data, so the count
-pass and the numbering pass see identical partitions even if a task is retried
-or an executor is lost in between.
+The sorted, numbered rows are persisted before the count pass, so the count
+pass and the numbering pass read the same partitions.  If a cached block is
+lost with its executor, Spark rebuilds it from the same shuffle and range
+partitioner, which gives the partition the same rows and so the same count;
+only rows that tie on every sort key can trade places, and those are
+interchangeable.  Callers that need to cut lineage pass ``checkpoint=True``.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark import StorageLevel
 
 from sojourn.session import checkpoint_dir
 
@@ -47,23 +51,32 @@ def _attach_offsets(numbered: DataFrame, name: str, start: int) -> DataFrame:
     return joined.withColumn(name, position.cast("long")).drop("_rid", "_part", "_offset")
 
 
+def _fix(numbered: DataFrame, checkpoint: bool) -> DataFrame:
+    if checkpoint:
+        checkpoint_dir(numbered.sparkSession)
+        return numbered.checkpoint(eager=True)
+    return numbered.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def with_positions(df: DataFrame, order: list[Column], name: str = "position",
-                   start: int = 0) -> DataFrame:
+                   start: int = 0, checkpoint: bool = False) -> DataFrame:
     """Add ``name``: the row's rank in the total order ``order`` (``start``-based).
 
     Rows equal in every sort key get distinct, consecutive positions.
     """
-    checkpoint_dir(df.sparkSession)
-    numbered = (df.orderBy(*order)
-                .withColumn("_rid", F.monotonically_increasing_id())
-                .checkpoint(eager=True))
+    numbered = _fix(df.orderBy(*order).withColumn("_rid", F.monotonically_increasing_id()),
+                    checkpoint)
     return _attach_offsets(numbered, name, start)
 
 
-def number_rows(df: DataFrame, name: str = "id", start: int = 1) -> DataFrame:
-    """Add ``name`` = start, start+1, ... with each value used once; no shuffle."""
-    checkpoint_dir(df.sparkSession)
-    numbered = df.withColumn("_rid", F.monotonically_increasing_id()).checkpoint(eager=True)
+def number_rows(df: DataFrame, name: str = "id", start: int = 1,
+                checkpoint: bool = True) -> DataFrame:
+    """Add ``name`` = start, start+1, ... with each value used once; no shuffle.
+
+    Without a sort, recomputing a partition could reorder its rows, so the
+    numbered rows are checkpointed by default.
+    """
+    numbered = _fix(df.withColumn("_rid", F.monotonically_increasing_id()), checkpoint)
     return _attach_offsets(numbered, name, start)
 
 

@@ -1,8 +1,372 @@
-"""Reference SQL (DuckDB dialect) stating what several queries return.
+"""Reference SQL (DuckDB dialect) stating what the warehouse models return.
 
-Each constant is a plain SQL query over the raw tables, registered as views
-under their table names.  The tests run them in DuckDB and compare the rows
-with the Spark results.
+Each constant is one query over the raw tables, registered as views under
+their table names.  The tests run them in DuckDB and compare the rows with the
+Spark results.  Money is computed in integer cents so that half-cent means and
+midpoints round the same way as Spark's exact decimals; doubles round through
+``round(x * 100) / 100`` (half away from zero) or ``round_even`` (half to even).
 """
 
-ORACLE_SQL: dict[str, str] = {}
+from __future__ import annotations
+
+MONTHS_VALUES = ("(VALUES ('January'), ('February'), ('March'), ('April'), ('May'), ('June'), "
+                 "('July'), ('August'), ('September'), ('October'), ('November'), ('December'))"
+                 " AS m(months)")
+
+
+def _dec(cents: str, precision: int = 10) -> str:
+    """Integer cents to decimal(precision, 2)."""
+    return f"CAST(CAST({cents} AS DECIMAL(18,0)) * 0.01 AS DECIMAL({precision},2))"
+
+
+def _half_up_div(num: str, den: str) -> str:
+    """num / den rounded half away from zero, for integers."""
+    return (f"(CASE WHEN ({num}) >= 0 THEN (2 * ({num}) + ({den})) // (2 * ({den})) "
+            f"ELSE -((2 * (-({num})) + ({den})) // (2 * ({den}))) END)")
+
+
+def _r2(x: str) -> str:
+    return f"(round(({x}) * 100) / 100)"
+
+
+def _r2_even(x: str) -> str:
+    return f"(round_even(({x}) * 100, 0) / 100)"
+
+
+def _cents(x: str) -> str:
+    return f"CAST(round(({x}) * 100) AS BIGINT)"
+
+
+def _gap_fill_cte(table: str, extra: str, order: str = "months") -> str:
+    """Staged monthly prices in cents with neighbours and the tiered fill."""
+    mid = f"CASE WHEN prev_c IS NOT NULL AND next_c IS NOT NULL THEN {_half_up_div('prev_c + next_c', '2')} END"
+    mean = f"CASE WHEN n_c > 0 THEN {_half_up_div('sum_c', 'n_c')} END"
+    return f"""
+    staged_{table} AS (
+      SELECT months, {_cents('price')} AS pc, {extra} location, fetched_at FROM {table}
+    ),
+    nb_{table} AS (
+      SELECT *,
+        last_value(pc IGNORE NULLS) OVER (PARTITION BY location ORDER BY {order}, fetched_at
+          RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW EXCLUDE GROUP) AS prev_c,
+        first_value(pc IGNORE NULLS) OVER (PARTITION BY location ORDER BY {order}, fetched_at
+          RANGE BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING EXCLUDE GROUP) AS next_c,
+        sum(pc) OVER (PARTITION BY location) AS sum_c,
+        count(pc) OVER (PARTITION BY location) AS n_c
+      FROM staged_{table}
+    ),
+    stg_{table} AS (
+      SELECT *, pc IS NULL AS is_stg_imputed, coalesce(pc, {mid}, prev_c, next_c, {mean}) AS imp_c
+      FROM nb_{table}
+    )"""
+
+
+SPINE_CTE = f"""
+    spine AS (
+      SELECT l.location, m.months
+      FROM (SELECT DISTINCT location FROM monthly_weather WHERE location IS NOT NULL) l
+      CROSS JOIN {MONTHS_VALUES}
+    )"""
+
+
+def _int_cte(table: str, name: str) -> str:
+    mid = f"CASE WHEN prev_c IS NOT NULL AND next_c IS NOT NULL THEN {_half_up_div('prev_c + next_c', '2')} END"
+    mean = f"CASE WHEN n_i > 0 THEN {_half_up_div('sum_i', 'n_i')} END"
+    return f"""
+    joined_{table} AS (
+      SELECT s.location, s.months, f.imp_c, f.prev_c, f.next_c, f.is_stg_imputed,
+        sum(f.imp_c) OVER (PARTITION BY s.location) AS sum_i,
+        count(f.imp_c) OVER (PARTITION BY s.location) AS n_i
+      FROM spine s LEFT JOIN stg_{table} f ON s.location = f.location AND s.months = f.months
+    ),
+    int_{table} AS (
+      SELECT location, months, imp_c, prev_c, next_c, imp_c IS NULL AS is_int_imputed,
+        is_stg_imputed, coalesce(imp_c, {mid}, prev_c, next_c, {mean}) AS {name}_c
+      FROM joined_{table}
+    )"""
+
+
+def _norm(x: str, zero: str = "0.0") -> str:
+    mn = f"min({x}) OVER (PARTITION BY location)"
+    mx = f"max({x}) OVER (PARTITION BY location)"
+    return (f"(CASE WHEN {x} IS NULL THEN NULL WHEN {mx} = {mn} THEN {zero} "
+            f"ELSE ({x} - {mn}) / ({mx} - {mn}) END)")
+
+
+BEST_TIME_CTES = ("WITH " + _gap_fill_cte("monthly_flight", "price_range,") + ","
+                  + _gap_fill_cte("monthly_hotel", "") + "," + SPINE_CTE + ","
+                  + _int_cte("monthly_flight", "avg_flight_price") + ","
+                  + _int_cte("monthly_hotel", "avg_hotel_price") + f""",
+    features AS (
+      SELECT f.location, f.months, w.temperature_2m AS avg_temp,
+        w.temperature_2m_min AS avg_temp_min, w.precipitation AS avg_rain,
+        w.sunshine_duration AS avg_sunshine, f.avg_flight_price_c, h.avg_hotel_price_c,
+        CAST(f.avg_flight_price_c AS DOUBLE) / 100 AS fp, CAST(h.avg_hotel_price_c AS DOUBLE) / 100 AS hp
+      FROM int_monthly_flight f
+      LEFT JOIN monthly_weather w ON f.location = w.location AND f.months = w.months
+      LEFT JOIN int_monthly_hotel h ON w.location = h.location AND w.months = h.months
+    ),
+    parts AS (
+      SELECT *, {_norm('avg_sunshine')} AS sun, 1 - {_norm('avg_temp')} AS tmp,
+        1 - {_norm('avg_temp_min')} AS tmin, 1 - {_norm('avg_rain')} AS rain,
+        1 - {_norm('fp')} AS fl, 1 - {_norm('hp')} AS ho
+      FROM features
+    ),
+    weathered AS (
+      SELECT *, {_r2('0.30 * tmp + 0.25 * tmin + 0.25 * rain + 0.20 * sun')} AS weather_score
+      FROM parts
+    ),
+    scored AS (
+      SELECT *, {_r2('0.55 * weather_score + 0.23 * fl + 0.22 * ho')} AS overall_score
+      FROM weathered
+    ),
+    mart AS (
+      SELECT location, months, avg_temp, avg_temp_min, avg_rain, avg_sunshine,
+        {_dec('avg_flight_price_c')} AS avg_flight_price, {_dec('avg_hotel_price_c')} AS avg_hotel_price,
+        {_r2('sun')} AS sunshine_score, {_r2('tmp')} AS temp_score, {_r2('tmin')} AS temp_min_score,
+        {_r2('rain')} AS rain_score, weather_score, {_r2('fl')} AS flight_price_score,
+        {_r2('ho')} AS hotel_price_score, overall_score,
+        row_number() OVER (ORDER BY overall_score DESC NULLS LAST, location, months) AS best_time_rank
+      FROM scored
+    )""")
+
+
+def _trend_sql(source: str) -> str:
+    return f"""
+    WITH s AS ({source}),
+    o AS (
+      SELECT *, row_number() OVER (PARTITION BY location ORDER BY fetch_date,
+        flight_price ASC NULLS LAST) AS rn FROM s
+    ),
+    w AS (
+      SELECT *,
+        avg(flight_price) OVER (PARTITION BY location ORDER BY rn
+          ROWS BETWEEN 3 PRECEDING AND CURRENT ROW) AS r4,
+        lag(flight_price) OVER (PARTITION BY location ORDER BY rn) AS prev,
+        avg(flight_price) OVER (PARTITION BY location) AS m,
+        rank() OVER (PARTITION BY location ORDER BY flight_price ASC NULLS LAST) AS pr
+      FROM o
+    )
+    SELECT fetch_date, location, flight_price, {_r2('r4')} AS rolling_4wk_avg,
+      {_r2('flight_price - prev')} AS wow_change,
+      CASE WHEN prev = 0 AND flight_price IS NOT NULL THEN 0.0
+           WHEN prev = 0 THEN NULL
+           ELSE {_r2('(flight_price - prev) / prev * 100')} END AS wow_pct_change,
+      {_r2('flight_price - m')} AS vs_avg,
+      CASE WHEN flight_price < 0.95 * m THEN 'Book Now' WHEN flight_price > 1.05 * m THEN 'Wait'
+           ELSE 'Neutral' END AS price_signal,
+      CAST(pr AS BIGINT) AS price_rank
+    FROM w"""
+
+
+STG_HIST_FLIGHT = """
+SELECT CAST(fetched_at AS DATE) AS fetch_date, location, CAST(price AS DOUBLE) AS flight_price
+FROM hist_flight"""
+
+MART_HIST_FLIGHT = _trend_sql(STG_HIST_FLIGHT)
+
+FARE_TREND_DAILY_LOW = _trend_sql("""
+SELECT CAST(fetched_at AS DATE) AS fetch_date, location, min(price) AS flight_price
+FROM hist_flight WHERE price IS NOT NULL GROUP BY location, CAST(fetched_at AS DATE)""")
+
+FARE_TREND_RUN_MEAN = _trend_sql(f"""
+SELECT CAST(fetched_at AS DATE) AS fetch_date, location, {_r2_even('avg(price)')} AS flight_price
+FROM hist_flight GROUP BY location, fetched_at""")
+
+LATEST_FARE_SIGNAL = f"""
+WITH s AS ({STG_HIST_FLIGHT}),
+last_day AS (SELECT location, max(fetch_date) AS fetch_date FROM s GROUP BY location),
+day AS (
+  SELECT s.location, s.fetch_date, count(s.flight_price) AS n_fares, min(s.flight_price) AS lowest_fare
+  FROM s JOIN last_day d ON s.location = d.location AND s.fetch_date = d.fetch_date
+  GROUP BY s.location, s.fetch_date
+),
+m AS (SELECT location, avg(flight_price) AS mean FROM s GROUP BY location)
+SELECT day.location, fetch_date, n_fares, lowest_fare, {_r2('mean')} AS location_mean,
+  CASE WHEN lowest_fare < 0.95 * mean THEN 'Book Now' WHEN lowest_fare > 1.05 * mean THEN 'Wait'
+       ELSE 'Neutral' END AS price_signal
+FROM day JOIN m ON day.location = m.location"""
+
+STG_MONTHLY_WEATHER = """
+SELECT CAST(latitude AS DOUBLE) AS latitude, CAST(longitude AS DOUBLE) AS longitude, location, months,
+  CAST(temperature_2m AS DOUBLE) AS temperature_2m, CAST(temperature_2m_max AS DOUBLE) AS temperature_2m_max,
+  CAST(temperature_2m_min AS DOUBLE) AS temperature_2m_min, CAST(precipitation AS DOUBLE) AS precipitation,
+  CAST(sunshine_duration AS DOUBLE) AS sunshine_duration, fetched_at
+FROM monthly_weather"""
+
+MONTH_SPINE = "WITH " + SPINE_CTE + " SELECT location, months FROM spine"
+
+STG_MONTHLY_FLIGHT = ("WITH " + _gap_fill_cte("monthly_flight", "price_range,") + f"""
+SELECT months, {_dec('pc')} AS price, price_range, location, fetched_at, {_dec('prev_c')} AS prev_value,
+  {_dec('next_c')} AS next_value, is_stg_imputed, {_dec('imp_c')} AS imputed_price
+FROM stg_monthly_flight""")
+
+STG_MONTHLY_HOTEL = ("WITH " + _gap_fill_cte("monthly_hotel", "") + f"""
+SELECT months, {_dec('pc')} AS price, location, fetched_at, {_dec('prev_c')} AS prev_value,
+  {_dec('next_c')} AS next_value, is_stg_imputed, {_dec('imp_c')} AS imputed_price
+FROM stg_monthly_hotel""")
+
+
+def _int_sql(table: str, name: str) -> str:
+    return ("WITH " + _gap_fill_cte(table, "price_range," if table == "monthly_flight" else "")
+            + "," + SPINE_CTE + "," + _int_cte(table, name) + f"""
+SELECT location, months, {_dec('imp_c')} AS imputed_price, {_dec('prev_c')} AS prev_value,
+  {_dec('next_c')} AS next_value, is_int_imputed, is_stg_imputed, {_dec(name + '_c')} AS {name}
+FROM int_{table}""")
+
+
+INT_MONTHLY_FLIGHT = _int_sql("monthly_flight", "avg_flight_price")
+INT_MONTHLY_HOTEL = _int_sql("monthly_hotel", "avg_hotel_price")
+
+MART_BEST_TIME = BEST_TIME_CTES + " SELECT * FROM mart"
+
+BEST_TIME_RANK_PER_LOCATION = BEST_TIME_CTES + """
+SELECT location, months, overall_score,
+  row_number() OVER (PARTITION BY location ORDER BY overall_score DESC NULLS LAST, months) AS rank_in_location
+FROM mart"""
+
+TOP_DESTINATIONS_PER_MONTH = BEST_TIME_CTES + """,
+best AS (SELECT months, location, max(overall_score) AS overall_score FROM mart
+         WHERE overall_score IS NOT NULL GROUP BY months, location),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY months ORDER BY overall_score DESC, location) AS position
+           FROM best)
+SELECT months, CAST(position AS INTEGER) AS position, location, overall_score FROM ranked WHERE position <= 10"""
+
+CHECK_SCORE_RANGE = BEST_TIME_CTES + """
+SELECT location, months, overall_score FROM mart WHERE overall_score < 0 OR overall_score > 1"""
+
+CHECK_ROW_COUNT = BEST_TIME_CTES + """,
+c AS (SELECT count(*) AS total_rows, 12 * count(DISTINCT location) AS expected_rows FROM mart)
+SELECT CAST(total_rows AS BIGINT) AS total_rows, CAST(expected_rows AS BIGINT) AS expected_rows
+FROM c WHERE total_rows <> expected_rows"""
+
+CHECK_RANK_CARDINALITY = BEST_TIME_CTES + """
+SELECT location, count(DISTINCT best_time_rank) AS n_ranks FROM mart GROUP BY location
+HAVING count(DISTINCT best_time_rank) <> 12"""
+
+CHEAPEST_MONTH = ("WITH " + _gap_fill_cte("monthly_flight", "price_range,") + ","
+                  + _gap_fill_cte("monthly_hotel", "") + "," + SPINE_CTE + ","
+                  + _int_cte("monthly_flight", "avg_flight_price") + ","
+                  + _int_cte("monthly_hotel", "avg_hotel_price") + f""",
+pairs AS (
+  SELECT f.location, f.months, f.avg_flight_price_c AS fc, h.avg_hotel_price_c AS hc,
+    f.avg_flight_price_c + h.avg_hotel_price_c AS tc
+  FROM int_monthly_flight f JOIN int_monthly_hotel h ON f.location = h.location AND f.months = h.months
+  WHERE f.avg_flight_price_c IS NOT NULL AND h.avg_hotel_price_c IS NOT NULL
+),
+best AS (SELECT *, row_number() OVER (PARTITION BY location ORDER BY tc, months) AS rn FROM pairs)
+SELECT location, months, {_dec('fc')} AS avg_flight_price, {_dec('hc')} AS avg_hotel_price,
+  {_dec('tc', 11)} AS total
+FROM best WHERE rn = 1""")
+
+
+def _neutral(x: str) -> str:
+    mn = f"min({x}) OVER (PARTITION BY location)"
+    mx = f"max({x}) OVER (PARTITION BY location)"
+    return f"(CASE WHEN {mx} = {mn} THEN 0.5 ELSE ({x} - {mn}) / ({mx} - {mn}) END)"
+
+
+BEST_TIME_NEUTRAL = f"""
+WITH w AS (
+  SELECT location, months,
+    0.3 * (1 - {_neutral('temperature_2m')}) + 0.25 * (1 - {_neutral('precipitation')})
+      + 0.2 * {_neutral('sunshine_duration')} + 0.25 * (1 - {_neutral('temperature_2m_min')}) AS ws
+  FROM monthly_weather
+),
+f AS (SELECT location, months, 1 - {_neutral('price')} AS fs FROM monthly_flight),
+h AS (SELECT location, months, 1 - {_neutral('price')} AS hs FROM monthly_hotel),
+j AS (
+  SELECT w.location, w.months, w.ws, coalesce(f.fs, 0.5) AS fs, coalesce(h.hs, 0.5) AS hs
+  FROM w LEFT JOIN f ON w.location = f.location AND w.months = f.months
+  LEFT JOIN h ON w.location = h.location AND w.months = h.months
+)
+SELECT months, {_r2_even('ws')} AS weather_score, {_r2_even('fs')} AS flight_price_score,
+  {_r2_even('hs')} AS hotel_price_score, {_r2_even('0.55 * ws + 0.23 * fs + 0.22 * hs')} AS overall_score,
+  location
+FROM j"""
+
+STG_HOTEL = f"""
+SELECT name, stay_type, rating, noPeople AS no_people, beds, bedroom, bathroom, check_in_out,
+  close_to_airport, fetched_at, {_dec(_cents('price'))} AS price, location
+FROM hotel"""
+
+LATEST_HOURLY_WEATHER = """
+WITH r AS (
+  SELECT *, row_number() OVER (PARTITION BY location, hour_date, hour_time
+    ORDER BY fetched_at DESC, hour_temp DESC NULLS LAST, hour_precipitation DESC NULLS LAST,
+             latitude DESC NULLS LAST, longitude DESC NULLS LAST, elevation DESC NULLS LAST) AS rn
+  FROM weather
+)
+SELECT location, latitude, longitude, elevation, hour_date, hour_time, hour_temp, hour_precipitation,
+  fetched_at
+FROM r WHERE rn = 1"""
+
+
+def _latest(table: str, price: str, temp: str) -> str:
+    return f"""
+SELECT '{table}' AS source, t.location, t.months, {price} AS price, {temp} AS temperature_2m, t.fetched_at
+FROM {table} t JOIN (SELECT location, max(fetched_at) AS m FROM {table} GROUP BY location) l
+  ON t.location = l.location AND t.fetched_at = l.m"""
+
+
+LATEST_LOAD_PER_DESTINATION = (
+    _latest("monthly_weather", "CAST(NULL AS DOUBLE)", "t.temperature_2m") + " UNION ALL "
+    + _latest("monthly_flight", "t.price", "CAST(NULL AS DOUBLE)") + " UNION ALL "
+    + _latest("monthly_hotel", "t.price", "CAST(NULL AS DOUBLE)"))
+
+RESOLVE_LOCATION = """
+SELECT d.location, d.origin, d.airport, g.name, g.latitude, g.longitude
+FROM destinations d LEFT JOIN gazetteer g ON lower(trim(d.location)) = lower(trim(g.place))"""
+
+COVERAGE_REPORT = """
+WITH rep AS (
+  SELECT location, count(DISTINCT months) AS repeated_months FROM (
+    SELECT location, months FROM monthly_weather GROUP BY location, months HAVING count(*) > 1
+    UNION ALL SELECT location, months FROM monthly_flight GROUP BY location, months HAVING count(*) > 1
+    UNION ALL SELECT location, months FROM monthly_hotel GROUP BY location, months HAVING count(*) > 1)
+  GROUP BY location
+)
+SELECT d.location,
+  EXISTS (SELECT 1 FROM monthly_weather w WHERE w.location = d.location) AS in_spine,
+  (SELECT count(DISTINCT months) FROM monthly_weather w WHERE w.location = d.location
+     AND w.temperature_2m IS NOT NULL) AS weather_months,
+  (SELECT count(DISTINCT months) FROM monthly_flight f WHERE f.location = d.location
+     AND f.price IS NOT NULL) AS flight_months,
+  (SELECT count(DISTINCT months) FROM monthly_hotel h WHERE h.location = d.location
+     AND h.price IS NOT NULL) AS hotel_months,
+  coalesce(rep.repeated_months, 0) AS repeated_months
+FROM destinations d LEFT JOIN rep ON d.location = rep.location"""
+
+PLAN_PRICE_REQUESTS = """
+SELECT d.location, d.origin, d.airport, CAST(o.i AS INTEGER) AS "offset",
+  CAST(DATE '2026-07-31' + to_months(o.i) AS DATE) AS start_date,
+  CAST((DATE '2026-07-31' + INTERVAL 7 DAY) + to_months(o.i) AS DATE) AS end_date
+FROM destinations d CROSS JOIN (SELECT range AS i FROM range(10)) o"""
+
+ORACLE_SQL: dict[str, str] = {
+    "stg_hist_flight": STG_HIST_FLIGHT,
+    "mart_hist_flight": MART_HIST_FLIGHT,
+    "fare_trend_daily_low": FARE_TREND_DAILY_LOW,
+    "fare_trend_run_mean": FARE_TREND_RUN_MEAN,
+    "latest_fare_signal": LATEST_FARE_SIGNAL,
+    "stg_monthly_weather": STG_MONTHLY_WEATHER,
+    "month_spine": MONTH_SPINE,
+    "stg_monthly_flight": STG_MONTHLY_FLIGHT,
+    "stg_monthly_hotel": STG_MONTHLY_HOTEL,
+    "int_monthly_flight": INT_MONTHLY_FLIGHT,
+    "int_monthly_hotel": INT_MONTHLY_HOTEL,
+    "mart_best_time": MART_BEST_TIME,
+    "best_time_rank_per_location": BEST_TIME_RANK_PER_LOCATION,
+    "top_destinations_per_month": TOP_DESTINATIONS_PER_MONTH,
+    "check_score_range": CHECK_SCORE_RANGE,
+    "check_row_count": CHECK_ROW_COUNT,
+    "check_rank_cardinality": CHECK_RANK_CARDINALITY,
+    "cheapest_month": CHEAPEST_MONTH,
+    "best_time_neutral": BEST_TIME_NEUTRAL,
+    "stg_hotel": STG_HOTEL,
+    "latest_hourly_weather": LATEST_HOURLY_WEATHER,
+    "latest_load_per_destination": LATEST_LOAD_PER_DESTINATION,
+    "resolve_location": RESOLVE_LOCATION,
+    "coverage_report": COVERAGE_REPORT,
+    "plan_price_requests": PLAN_PRICE_REQUESTS,
+}
