@@ -197,20 +197,10 @@ def fare_snapshot_run(responses: DataFrame) -> DataFrame:
 
 
 def quarantine_bad_payloads(responses: DataFrame) -> DataFrame:
-    """Every unusable response with the code of the first rule it fails."""
-    loader_kinds = [P.FLIGHT_OFFERS, P.HOTEL_OFFERS, P.HOURLY_WEATHER, P.DAILY_WEATHER]
-    specific = [
-        P.parse_flight_offers(responses), P.parse_hotel_offers(responses),
-        P.parse_hourly_weather(responses), P.parse_daily_weather(responses),
-    ]
-    keys = ["response_id", "location", "kind", "fetched_at", "reason"]
-    others = (responses.where(~F.col("kind").isin(*loader_kinds) | F.col("kind").isNull())
-              .select("response_id", "location", "kind", "fetched_at",
-                      P.generic_reason().alias("reason")))
-    out = others
-    for df in specific:
-        out = out.unionByName(df.select(*keys))
-    return out.where(F.col("reason").isNotNull())
+    """Every unusable response with the code of the first rule it fails (one pass)."""
+    return (responses.select("response_id", "location", "kind", "fetched_at",
+                             P.rejection_reason().alias("reason"))
+            .where(F.col("reason").isNotNull()))
 
 
 def flatten_hotel_monthly(responses: DataFrame) -> DataFrame:

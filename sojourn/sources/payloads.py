@@ -218,3 +218,49 @@ def parse_hotel_monthly(responses: DataFrame) -> DataFrame:
     mean = mean_of(F.transform("_props", lambda p: p["total_rate"]["extracted_lowest"]))
     return base.select(*RESPONSE_KEYS, ok.alias("ok"),
                        F.when(ok, round_half_even(mean)).alias("price"))
+
+
+def rejection_reason() -> Column:
+    """Why a response of any kind cannot be used (NULL when it can), as one column.
+
+    The shared checks apply to every kind; the loaders of flight offers,
+    hotel offers, hourly and daily weather add their own.  Because this is a
+    single expression over one row it serves batch jobs and streams alike.
+    """
+    kind = F.col("kind")
+    flights = F.from_json(F.col("body"), "struct<other_flights:array<string>>")["other_flights"]
+    cut = _cut_position(flights, ["price", "flights"])
+    offers = F.transform(_prefix(flights, cut), lambda o: F.from_json(o, OFFER_SCHEMA))
+
+    def no_legs(o: Column) -> Column:
+        return F.coalesce(F.size(o["flights"]), F.lit(0)) < 1
+
+    def no_times(o: Column) -> Column:
+        leg = F.get(o["flights"], 0)
+        return leg["departure_airport"]["time"].isNull() | leg["arrival_airport"]["time"].isNull()
+
+    props = F.from_json(F.col("body"), "struct<properties:array<string>>")["properties"]
+    hourly = F.from_json(F.col("body"), HOURLY_SCHEMA)["hourly"]
+    hourly_arrays = [hourly["time"], hourly["temperature_2m"], hourly["precipitation"]]
+    daily = F.from_json(F.col("body"), DAILY_SCHEMA)["daily"]
+    daily_arrays = [daily[a] for a in DAILY_ARRAYS]
+
+    def any_missing(parent: Column, arrays: list[Column]) -> Column:
+        cond = parent.isNull()
+        for a in arrays:
+            cond = cond | a.isNull()
+        return cond
+
+    return (F.when(F.col("body").isNull(), F.lit("null_body"))
+            .when(body_keys().isNull(), F.lit("unparseable"))
+            .when(_has_key(body_keys(), "error"), F.lit("error"))
+            .when((kind == FLIGHT_OFFERS) & flights.isNull(), F.lit("no_offers"))
+            .when((kind == FLIGHT_OFFERS) & F.coalesce(F.exists(offers, no_legs), F.lit(False)),
+                  F.lit("empty_legs"))
+            .when((kind == FLIGHT_OFFERS) & F.coalesce(F.exists(offers, no_times), F.lit(False)),
+                  F.lit("missing_leg_time"))
+            .when((kind == HOTEL_OFFERS) & props.isNull(), F.lit("no_properties"))
+            .when((kind == HOURLY_WEATHER) & any_missing(hourly, hourly_arrays), F.lit("no_hourly"))
+            .when((kind == HOURLY_WEATHER) & ~_equal_lengths(hourly_arrays), F.lit("unequal_arrays"))
+            .when((kind == DAILY_WEATHER) & any_missing(daily, daily_arrays), F.lit("no_daily"))
+            .when((kind == DAILY_WEATHER) & ~_equal_lengths(daily_arrays), F.lit("unequal_arrays")))
