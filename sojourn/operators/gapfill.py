@@ -4,16 +4,18 @@ Rows of a destination are ordered by an order key (the month, by name or by
 calendar position) and then by load time.  Rows equal in both are peers and
 never count as before or after each other.
 
-The neighbour search runs in two bounded levels instead of one window over a
-whole destination:
+The neighbour search runs in two levels instead of one window over a whole
+destination:
 
-1. Peers collapse to one row per (location, month, load) -- partial
-   aggregation, so repeated loads shrink before the shuffle.  Within a
-   (location, month) the nearest earlier/later non-null value comes from
-   running windows ordered by load time.
-2. One summary row per (location, month) carries the month's last and first
-   non-null values to the neighbouring months.  That window holds one row per
-   distinct month, at most twelve for valid data.
+1. Rows are hash-partitioned by (location, month), which splits even a hot
+   destination twelve ways.  Within a (location, month) the nearest
+   earlier/later non-null value comes from running windows ordered by load
+   time; a second window over the peer group (a range frame of the current
+   load time) gives every peer the value seen by the first of them.
+2. One summary row per (location, month) -- computed on the same
+   partitioning, so without another shuffle -- carries the month's last and
+   first non-null values to the neighbouring months.  That window holds one
+   row per distinct month, at most twelve for valid data.
 
 Both forward and backward searches use running frames (``unboundedPreceding``
 to ``-1``), the backward one over the reversed order; a frame that ends at
@@ -26,41 +28,48 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def neighbour_values(df: DataFrame, value: str, order_key: Column, tie_key: str = "fetched_at",
+def neighbour_values(df: DataFrame, value: str, order_key: str | Column, tie_key: str = "fetched_at",
                      group: str = "location") -> DataFrame:
-    """Add ``prev_value`` and ``next_value``: nearest earlier/later non-null ``value``."""
-    keyed = df.withColumn("_okey", order_key)
-    peers = (keyed.groupBy(group, "_okey", tie_key)
-             .agg(F.max(value).alias("_pv")))
-    within = Window.partitionBy(group, "_okey")
-    earlier = within.orderBy(F.col(tie_key).asc()).rowsBetween(Window.unboundedPreceding, -1)
-    later = within.orderBy(F.col(tie_key).desc()).rowsBetween(Window.unboundedPreceding, -1)
-    inner = peers.select(
-        group, "_okey", tie_key, "_pv",
-        F.last("_pv", ignorenulls=True).over(earlier).alias("_prev_in"),
-        F.last("_pv", ignorenulls=True).over(later).alias("_next_in"),
-    )
-    has_value = F.col("_pv").isNotNull()
-    months = (inner.groupBy(group, "_okey")
-              .agg(F.max_by("_pv", F.when(has_value, F.col(tie_key))).alias("_last_nn"),
-                   F.min_by("_pv", F.when(has_value, F.col(tie_key))).alias("_first_nn")))
+    """Add ``prev_value`` and ``next_value``: nearest earlier/later non-null ``value``.
+
+    ``order_key`` is a column name (or expression) ordering the months.  The
+    rows are shuffled once, by (group, order key); everything within a month
+    is a window over that partitioning, and only one summary row per month
+    travels further.
+    """
+    key = F.col(order_key) if isinstance(order_key, str) else order_key
+    keyed = df.withColumn("_okey", key) if not isinstance(order_key, str) else df
+    okey = "_okey" if not isinstance(order_key, str) else order_key
+    v, t = F.col(value), F.col(tie_key)
+    within = Window.partitionBy(group, okey)
+    up, down = within.orderBy(t.asc()), within.orderBy(t.desc())
+    # Running last non-null over the rows strictly before, then the value at
+    # the first row of the peer group (same load time), so peers never count.
+    inner = (keyed
+             .withColumn("_p", F.last(v, ignorenulls=True).over(
+                 up.rowsBetween(Window.unboundedPreceding, -1)))
+             .withColumn("_n", F.last(v, ignorenulls=True).over(
+                 down.rowsBetween(Window.unboundedPreceding, -1)))
+             .withColumn("_prev_in", F.first("_p").over(
+                 up.rangeBetween(Window.currentRow, Window.currentRow)))
+             .withColumn("_next_in", F.first("_n").over(
+                 down.rangeBetween(Window.currentRow, Window.currentRow))))
+    has_value = v.isNotNull()
+    months = (inner.groupBy(group, okey)
+              .agg(F.max_by(v, F.when(has_value, t)).alias("_last_nn"),
+                   F.min_by(v, F.when(has_value, t)).alias("_first_nn")))
     across = Window.partitionBy(group)
-    before = across.orderBy(F.col("_okey").asc()).rowsBetween(Window.unboundedPreceding, -1)
-    after = across.orderBy(F.col("_okey").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    before = across.orderBy(F.col(okey).asc()).rowsBetween(Window.unboundedPreceding, -1)
+    after = across.orderBy(F.col(okey).desc()).rowsBetween(Window.unboundedPreceding, -1)
     carried = months.select(
-        group, "_okey",
+        group, okey,
         F.last("_last_nn", ignorenulls=True).over(before).alias("_prev_out"),
-        F.last("_first_nn", ignorenulls=True).over(after).alias("_next_out"),
-    )
-    neighbours = (inner.join(carried, [group, "_okey"])
-                  .select(F.col(group).alias("_g"), F.col("_okey").alias("_k"),
-                          F.col(tie_key).alias("_t"),
-                          F.coalesce("_prev_in", "_prev_out").alias("prev_value"),
-                          F.coalesce("_next_in", "_next_out").alias("next_value")))
-    # Null-safe on the load time: a densified row without a load is its own peer group.
-    cond = ((keyed[group] == neighbours["_g"]) & (keyed["_okey"] == neighbours["_k"])
-            & keyed[tie_key].eqNullSafe(neighbours["_t"]))
-    return keyed.join(neighbours, cond, "left").drop("_okey", "_g", "_k", "_t")
+        F.last("_first_nn", ignorenulls=True).over(after).alias("_next_out"))
+    out = (inner.join(carried, [group, okey], "left")
+           .withColumn("prev_value", F.coalesce("_prev_in", "_prev_out"))
+           .withColumn("next_value", F.coalesce("_next_in", "_next_out")))
+    return out.drop("_p", "_n", "_prev_in", "_next_in", "_prev_out", "_next_out",
+                    *(["_okey"] if okey == "_okey" else []))
 
 
 def midpoint(prev: Column, nxt: Column, precision: int = 10) -> Column:

@@ -49,6 +49,10 @@ def stg_weather(spark, folder):
     return S.stg_weather(_t(spark, folder, "weather"))
 
 
+def weather_overflows(spark, folder):
+    return S.weather_overflows(_t(spark, folder, "weather"))
+
+
 def stg_monthly_weather(spark, folder):
     return S.stg_monthly_weather(_t(spark, folder, "monthly_weather"))
 

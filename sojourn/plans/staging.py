@@ -123,10 +123,10 @@ def stg_hist_flight(hist_flight: DataFrame) -> DataFrame:
     return hist_flight.selectExpr(*STG_HIST_FLIGHT_COLUMNS)
 
 
-def month_order(order: str) -> Column:
+def month_order(order: str) -> Column | str:
     """Order key for months: ``"name"`` (alphabetical) or ``"calendar"``."""
     if order == "name":
-        return F.col("months")
+        return "months"
     if order == "calendar":
         return calendar_index("months")
     raise ValueError(f"unknown month order {order!r}")
