@@ -19,7 +19,7 @@ from sojourn.plans import marts as M
 from sojourn.plans import reports as R
 from sojourn.plans import staging as S
 from sojourn.operators.ordered import number_rows
-from sojourn.sources.tables import read_table
+from sojourn.sources.tables import balance_partitions, read_table
 
 # Sampling anchor and traveller budget used when none is given.
 DEFAULT_AS_OF = "2026-07-31"
@@ -46,11 +46,11 @@ def stg_hotel(spark, folder):
 
 
 def stg_weather(spark, folder):
-    return S.stg_weather(_t(spark, folder, "weather"))
+    return S.stg_weather(balance_partitions(_t(spark, folder, "weather")))
 
 
 def weather_overflows(spark, folder):
-    return S.weather_overflows(_t(spark, folder, "weather"))
+    return S.weather_overflows(balance_partitions(_t(spark, folder, "weather")))
 
 
 def stg_monthly_weather(spark, folder):
@@ -186,7 +186,7 @@ def quality_gate(spark, folder):
 # -- loaders -----------------------------------------------------------------
 
 def _responses(spark, folder):
-    return _t(spark, folder, "responses")
+    return balance_partitions(_t(spark, folder, "responses"))
 
 
 def load_flight_offers(spark, folder):
@@ -281,7 +281,7 @@ def latest_load_per_destination(spark, folder):
 
 
 def latest_hourly_weather(spark, folder):
-    return R.latest_hourly_weather(_t(spark, folder, "weather"))
+    return R.latest_hourly_weather(balance_partitions(_t(spark, folder, "weather")))
 
 
 def fare_quantiles_approx(spark, folder):

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from sojourn.functions.numeric import round_half_even, round_half_up
 from sojourn.operators.ordered import with_positions
+from sojourn.session import checkpoint_dir
 from sojourn.operators.scaling import (OVERALL_WEIGHTS, WEATHER_WEIGHTS, drop_ranges,
                                        scaled, scaled_neutral, with_group_range)
 from sojourn.operators.trend import fare_trend, price_signal
@@ -102,12 +103,28 @@ def rank_all_rows(scored: DataFrame, name: str = "best_time_rank") -> DataFrame:
     return with_positions(scored, order, name=name, start=1)
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write a model to the checkpoint folder and continue from the stored copy.
+
+    This is the in-job counterpart of publishing an intermediate model as a
+    table: later steps read the stored rows instead of re-planning (and
+    possibly re-running) the whole upstream, and a lost executor cannot take
+    the model's rows with it.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def best_time_panel(monthly_weather: DataFrame, monthly_flight: DataFrame,
                     monthly_hotel: DataFrame) -> DataFrame:
-    """The joined feature panel the best-time mart scores."""
+    """The joined feature panel the best-time mart scores.
+
+    The two intermediate price models are materialized, as the warehouse
+    build stores them as tables.
+    """
     spine = month_spine(monthly_weather)
-    flight = int_monthly_flight(spine, stg_monthly_flight(monthly_flight))
-    hotel = int_monthly_hotel(spine, stg_monthly_hotel(monthly_hotel))
+    flight = materialize(int_monthly_flight(spine, stg_monthly_flight(monthly_flight)))
+    hotel = materialize(int_monthly_hotel(spine, stg_monthly_hotel(monthly_hotel)))
     return join_features(flight, stg_monthly_weather(monthly_weather), hotel)
 
 

@@ -136,6 +136,21 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return reader.parquet(table_path(folder, name))
 
 
+def balance_partitions(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread rows over at least the cluster's parallelism when the scan yields fewer splits.
+
+    A table stored as a few large row groups is read by a few tasks; before
+    CPU-heavy per-row work (JSON parsing, text casts) a round-robin
+    repartition lets every core take part.  A table that already has enough
+    splits -- the normal case for large data -- is returned unchanged, so no
+    shuffle is added at scale.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, folder, n) for n in names]
 
