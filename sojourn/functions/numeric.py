@@ -16,10 +16,21 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def half_up_integer(x: Column) -> Column:
+    """Round a double half away from zero to an integral double.
+
+    ``floor(|x| + 0.5)`` is exact for |x| >= 1 and avoids building a decimal
+    per row; below 1, where adding 0.5 can itself round, Spark's ``round``
+    decides.
+    """
+    return (F.when(F.abs(x) >= 1, F.signum(x) * F.floor(F.abs(x) + F.lit(0.5)))
+            .otherwise(F.round(x, 0)))
+
+
 def round_half_up(c: Column | str, places: int = 2) -> Column:
     """Round a double half away from zero to ``places`` decimals."""
     scale = float(10 ** places)
-    return F.round(_col(c) * F.lit(scale), 0) / F.lit(scale)
+    return half_up_integer(_col(c) * F.lit(scale)) / F.lit(scale)
 
 
 def round_half_even(c: Column | str, places: int = 2) -> Column:

@@ -33,8 +33,8 @@ MONTHLY_WEATHER_COLUMNS = ["latitude", "longitude", "location", "months", "tempe
 
 def flight_rows(parsed: DataFrame) -> DataFrame:
     """Rows of the flight table from :func:`payloads.parse_flight_offers` output."""
-    offers = parsed.where(F.col("reason").isNull()).select(
-        "location", "fetched_at", F.explode("offers").alias("o"))
+    offers = parsed.select("location", "fetched_at",
+                           F.explode(F.when(F.col("reason").isNull(), F.col("offers"))).alias("o"))
     leg = F.get(F.col("o.flights"), 0)
     dep_date, dep_time = split_date_time(leg["departure_airport"]["time"])
     arr_date, arr_time = split_date_time(leg["arrival_airport"]["time"])
@@ -53,8 +53,8 @@ def load_flight_offers(responses: DataFrame) -> DataFrame:
 
 def hotel_rows(parsed: DataFrame) -> DataFrame:
     """Rows of the hotel table from :func:`payloads.parse_hotel_offers` output."""
-    props = parsed.where(F.col("reason").isNull()).select(
-        "location", "fetched_at", F.explode("properties").alias("p"))
+    props = parsed.select("location", "fetched_at",
+                          F.explode(F.when(F.col("reason").isNull(), F.col("properties"))).alias("p"))
     info = F.coalesce(F.col("p.essential_info"), F.array().cast("array<string>"))
     return props.select(
         "location", F.col("p.name").alias("name"), F.col("p.type").alias("stay_type"),
@@ -79,10 +79,10 @@ def hourly_rows(parsed: DataFrame) -> DataFrame:
     hourly = F.col("doc.hourly")
     zipped = F.arrays_zip(hourly["time"].alias("t"), hourly["temperature_2m"].alias("temp"),
                           hourly["precipitation"].alias("rain"))
-    hours = parsed.where(F.col("reason").isNull()).select(
+    hours = parsed.select(
         "location", "fetched_at", F.col("doc.latitude").alias("lat"),
         F.col("doc.longitude").alias("lon"), F.col("doc.elevation").alias("elevation"),
-        F.explode(zipped).alias("h"))
+        F.explode(F.when(F.col("reason").isNull(), zipped)).alias("h"))
     ts = F.col("h.t").try_cast("timestamp_ntz")
     return hours.select(
         "location", round_half_even("lat").alias("latitude"),
@@ -110,59 +110,62 @@ def _daily_zip() -> Column:
 
 def flatten_daily_weather(responses: DataFrame) -> DataFrame:
     """One row per response and day of each usable daily-weather response."""
-    parsed = P.parse_daily_weather(responses).where(F.col("reason").isNull())
+    parsed = P.parse_daily_weather(responses)
     days = parsed.select("response_id", "location", "fetched_at",
                          F.col("doc.latitude").alias("latitude"),
                          F.col("doc.longitude").alias("longitude"),
-                         F.explode(_daily_zip()).alias("d"))
+                         F.explode(F.when(F.col("reason").isNull(), _daily_zip())).alias("d"))
     return days.select("response_id", "location", "latitude", "longitude",
                        F.col("d.day").alias("day"), "d.temperature_2m", "d.temperature_2m_max",
                        "d.temperature_2m_min", "d.precipitation", "d.sunshine_duration",
                        "fetched_at")
 
 
+MEASURES = ["temperature_2m", "temperature_2m_max", "temperature_2m_min", "precipitation",
+            "sunshine_duration"]
+
+
 def monthly_weather_rows(parsed: DataFrame) -> DataFrame:
     """Monthly climate means per response, densified from its first to last month.
 
-    The roll-up happens inside each response row: the month sequence comes
-    from ``sequence`` over the first and last day, and each month's means
-    from filtering the zipped daily arrays.  Months without days keep NULL
-    measures and coordinates.  Numbers round half to even to 2 places.
+    Each usable response explodes into one row per day plus one marker row
+    per calendar month between its first and last day, so months without
+    days still appear (with NULL measures and coordinates).  A grouped mean
+    per (response, month) follows; partial aggregation reduces each
+    response's days to one row per month before the shuffle.  Numbers round
+    half to even to 2 places; sunshine is converted from seconds to hours.
     """
-    usable = parsed.where(F.col("reason").isNull())
+    usable = parsed.withColumn("doc", F.when(F.col("reason").isNull(), F.col("doc")))
     days = F.filter(_daily_zip(), lambda d: d["day"].isNotNull())
     day_list = F.transform(days, lambda d: d["day"])
     months = F.sequence(F.trunc(F.array_min(day_list), "month"),
                         F.trunc(F.array_max(day_list), "month"), F.expr("interval 1 month"))
-
-    def month_stats(m: Column) -> Column:
-        in_month = F.filter(F.col("_days"), lambda d: F.trunc(d["day"], "month") == m)
-        present = F.size(in_month) > 0
-
-        def mean(field: str) -> Column:
-            return mean_of(F.transform(in_month, lambda d: d[field]))
-
-        return F.struct(
-            m.alias("month"),
-            F.when(present, F.col("doc.latitude")).alias("latitude"),
-            F.when(present, F.col("doc.longitude")).alias("longitude"),
-            mean("temperature_2m").alias("temperature_2m"),
-            mean("temperature_2m_max").alias("temperature_2m_max"),
-            mean("temperature_2m_min").alias("temperature_2m_min"),
-            mean("precipitation").alias("precipitation"),
-            (mean("sunshine_duration") / F.lit(3600.0)).alias("sunshine_duration"))
-
-    per_month = (usable.select("location", "fetched_at", "doc", days.alias("_days"),
-                               F.when(F.size(days) > 0, months).alias("_months"))
-                 .select("location", "fetched_at",
-                         F.explode(F.transform("_months", month_stats)).alias("m")))
-    rounded = [round_half_even(F.col(f"m.{c}")).alias(c) for c in
-               ["temperature_2m", "temperature_2m_max", "temperature_2m_min", "precipitation",
-                "sunshine_duration"]]
-    return per_month.select(
-        round_half_even("m.latitude").alias("latitude"),
-        round_half_even("m.longitude").alias("longitude"),
-        "location", month_name(F.col("m.month")).alias("months"), *rounded, "fetched_at")
+    lat, lon = F.col("doc.latitude"), F.col("doc.longitude")
+    no_value = F.lit(None).cast("double")
+
+    def day_row(d: Column) -> Column:
+        return F.struct(F.trunc(d["day"], "month").alias("month"), lat.alias("latitude"),
+                        lon.alias("longitude"), *[d[m].alias(m) for m in MEASURES])
+
+    def month_row(m: Column) -> Column:
+        return F.struct(m.alias("month"), no_value.alias("latitude"), no_value.alias("longitude"),
+                        *[no_value.alias(x) for x in MEASURES])
+
+    rows = usable.select(
+        "response_id", "location", "fetched_at",
+        F.explode(F.concat(F.transform(days, day_row),
+                           F.coalesce(F.transform(F.when(F.size(days) > 0, months), month_row),
+                                      F.array()))).alias("r"))
+    means = rows.groupBy("response_id", "location", "fetched_at", F.col("r.month").alias("month")).agg(
+        F.max("r.latitude").alias("latitude"), F.max("r.longitude").alias("longitude"),
+        *[F.avg(f"r.{m}").alias(m) for m in MEASURES])
+    return means.select(
+        round_half_even("latitude").alias("latitude"),
+        round_half_even("longitude").alias("longitude"),
+        "location", month_name(F.col("month")).alias("months"),
+        *[round_half_even(F.col(m) / F.lit(3600.0) if m == "sunshine_duration" else F.col(m)).alias(m)
+          for m in MEASURES],
+        "fetched_at")
 
 
 def load_monthly_weather(responses: DataFrame) -> DataFrame:
@@ -187,8 +190,8 @@ def load_monthly_hotel(responses: DataFrame) -> DataFrame:
 def fare_snapshots(parsed: DataFrame) -> DataFrame:
     """Mean offered fare per usable flight-offer response (the fare-history row)."""
     prices = F.transform("offers", lambda o: o["price"])
-    return parsed.where(F.col("reason").isNull()).select(
-        "location", round_half_even(mean_of(prices)).alias("price"), "fetched_at")
+    return P.rows_where(parsed, F.col("reason").isNull(), "location",
+                        round_half_even(mean_of(prices)).alias("price"), "fetched_at")
 
 
 def fare_snapshot_run(responses: DataFrame) -> DataFrame:
@@ -198,9 +201,9 @@ def fare_snapshot_run(responses: DataFrame) -> DataFrame:
 
 def quarantine_bad_payloads(responses: DataFrame) -> DataFrame:
     """Every unusable response with the code of the first rule it fails (one pass)."""
-    return (responses.select("response_id", "location", "kind", "fetched_at",
-                             P.rejection_reason().alias("reason"))
-            .where(F.col("reason").isNotNull()))
+    reason = P.rejection_reason()
+    return P.rows_where(responses, reason.isNotNull(), "response_id", "location", "kind",
+                        "fetched_at", reason.alias("reason"))
 
 
 def flatten_hotel_monthly(responses: DataFrame) -> DataFrame:
@@ -222,11 +225,13 @@ def flatten_hotel_monthly(responses: DataFrame) -> DataFrame:
 
 def offer_list_cutoffs(responses: DataFrame) -> DataFrame:
     """Per usable flight or hotel response: offers listed, rows kept, and the cut position."""
-    flights = P.parse_flight_offers(responses).where(_passed_shared_checks()).select(
+    flights = P.rows_where(
+        P.parse_flight_offers(responses), _passed_shared_checks(),
         "response_id", "location", "kind", "listed",
         F.when(F.col("reason").isNull(), F.size("offers")).otherwise(0).cast("int").alias("kept"),
         "cut_at")
-    hotels = P.parse_hotel_offers(responses).where(_passed_shared_checks()).select(
+    hotels = P.rows_where(
+        P.parse_hotel_offers(responses), _passed_shared_checks(),
         "response_id", "location", "kind", "listed",
         F.when(F.col("reason").isNull(), F.size("properties")).otherwise(0).cast("int").alias("kept"),
         "cut_at")

@@ -20,14 +20,30 @@ from sojourn.operators.gapfill import group_mean, neighbour_values, tiered_fill
 
 
 def _time_of_day(c: str) -> str:
-    return (f"date_format(coalesce("
-            f"try_to_timestamp(concat('1970-01-01 ', {c}), 'yyyy-MM-dd H:mm:ss'), "
-            f"try_to_timestamp(concat('1970-01-01 ', {c}), 'yyyy-MM-dd H:mm')), 'HH:mm:ss')")
+    """``H:mm`` or ``H:mm:ss`` as ``HH:mm:ss``; NULL for anything that is not a valid time.
+
+    One anchored regular expression validates the value; padding uses plain
+    string functions, so it stays cheap on every row.
+    """
+    rest = f"substring({c}, instr({c}, ':') + 1)"
+    return (f"CASE WHEN {c} RLIKE '^([01]?[0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9])?$' THEN "
+            f"concat(lpad(substring_index({c}, ':', 1), 2, '0'), ':', "
+            f"CASE WHEN length({rest}) = 2 THEN concat({rest}, ':00') ELSE {rest} END) END")
+
+
+def _half_up(x: str) -> str:
+    """Round a double half away from zero to an integer.
+
+    ``floor(|x| + 0.5)`` is exact for |x| >= 1 and avoids a decimal per row;
+    smaller values, where adding 0.5 can round, take Spark's ``round``.
+    """
+    return f"(CASE WHEN abs({x}) >= 1 THEN signum({x}) * floor(abs({x}) + 0.5) ELSE round({x}) END)"
 
 
 def _money(c: str, precision: int, scale: int) -> str:
     factor = 10 ** scale
-    return f"try_cast(round({c} * {factor}d) / {factor}d as decimal({precision},{scale}))"
+    return (f"try_cast({_half_up(f'({c} * {factor}d)')} / {factor}d "
+            f"as decimal({precision},{scale}))")
 
 
 def _day(c: str) -> str:

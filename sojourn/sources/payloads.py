@@ -63,6 +63,19 @@ def _has_key(keys: Column, key: str) -> Column:
     return F.coalesce(F.array_contains(keys, F.lit(key)), F.lit(False))
 
 
+def rows_where(df: DataFrame, condition: Column, *columns: Column | str) -> DataFrame:
+    """Select ``columns`` from the rows where ``condition`` holds, evaluating both once.
+
+    A plain ``where`` on a column computed from the body would be pushed
+    below the projection that computes it, so the body would be parsed twice
+    (once to filter, once to project).  Exploding a one-element array that is
+    NULL when the condition fails filters inside the same projection.
+    """
+    cols = [F.col(c) if isinstance(c, str) else c for c in columns]
+    return (df.select(F.explode(F.when(condition, F.array(F.struct(*cols)))).alias("_row"))
+            .select("_row.*"))
+
+
 def body_keys() -> Column:
     """Top-level keys of the body; NULL when it is not a JSON object."""
     return F.json_object_keys(F.col("body"))

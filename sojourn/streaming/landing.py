@@ -23,7 +23,7 @@ from sojourn.plans import loaders as L
 from sojourn.plans.reports import latest_hourly_weather
 from sojourn.session import checkpoint_dir
 from sojourn.sources import payloads as P
-from sojourn.sources.tables import RAW_SCHEMAS
+from sojourn.sources.tables import RAW_SCHEMAS, balance_partitions
 
 BATCH_COLUMN = "batch_id"
 
@@ -81,11 +81,11 @@ def stream_flight_offers(spark: SparkSession, landing: str, out: str,
     flight_path, quarantine_path = os.path.join(out, "flight"), os.path.join(out, "quarantine")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        offers = batch.where(F.col("kind") == P.FLIGHT_OFFERS)
+        offers = balance_partitions(batch.where(F.col("kind") == P.FLIGHT_OFFERS))
         parsed = P.parse_flight_offers(offers).persist()
         write_batch(L.flight_rows(parsed), flight_path, batch_id)
-        write_batch(parsed.where(F.col("reason").isNotNull())
-                    .select("response_id", "location", "kind", "fetched_at", "reason"),
+        write_batch(P.rows_where(parsed, F.col("reason").isNotNull(), "response_id", "location",
+                                 "kind", "fetched_at", "reason"),
                     quarantine_path, batch_id)
         parsed.unpersist()
 
