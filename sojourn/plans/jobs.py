@@ -2,8 +2,11 @@
 
 A *warehouse* is a folder that holds one sub-folder per namespace (``RAW``,
 ``STAGING``, ``INTERMEDIATE``, ``MARTS``).  Each namespace is a catalog
-database located there, so tables survive the session and any later session
-can register them again with :func:`open_warehouse`.
+database located there.  Every table is written as an external table at
+``<warehouse>/<NAMESPACE>/<table>``, so its files belong to the warehouse and
+not to the catalog: :func:`open_warehouse` can point the namespaces at another
+warehouse (unregistering, never deleting, what they held) and registers the
+table folders it finds, so tables survive the session.
 
 Layers follow the usual split: staging models are views (no storage, always
 current), intermediate and mart models are tables (written once per build and
@@ -39,11 +42,81 @@ def namespace(layer: str) -> str:
     return layer.upper()
 
 
+def _plain(uri: str) -> str:
+    for prefix in ("file://", "file:"):
+        if uri.startswith(prefix):
+            uri = uri[len(prefix):]
+    return uri.rstrip("/")
+
+
+def _hadoop_fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def open_warehouse(spark: SparkSession, warehouse: str, layers: list[str] = LAYERS) -> None:
-    """Create (or re-register) the layer databases located under ``warehouse``."""
+    """Point the layer namespaces at ``warehouse`` and register the tables stored there.
+
+    A namespace that points at another warehouse is re-pointed: its views and
+    external tables are unregistered (their files stay where they are).  A
+    managed table there would be deleted by unregistering, so it stops the
+    switch with an error instead.
+    """
     for layer in layers:
-        db = namespace(layer)
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{os.path.join(warehouse, db)}'")
+        open_namespace(spark, namespace(layer), os.path.join(warehouse, namespace(layer)))
+
+
+def open_namespace(spark: SparkSession, db: str, location: str) -> None:
+    """Point catalog database ``db`` at ``location`` and register the tables stored there."""
+    if spark.catalog.databaseExists(db):
+        current = spark.catalog.getDatabase(db).locationUri
+        if _plain(current) != _plain(location):
+            tables = spark.catalog.listTables(db)
+            managed = [t.name for t in tables if t.tableType == "MANAGED"]
+            if managed:
+                raise RuntimeError(f"{db} holds managed tables {managed}; not re-pointing it")
+            for t in tables:
+                kind = "VIEW" if t.tableType == "VIEW" else "TABLE"
+                spark.sql(f"DROP {kind} IF EXISTS {db}.{t.name}")
+            spark.sql(f"ALTER DATABASE {db} SET LOCATION '{location}'")
+    else:
+        spark.sql(f"CREATE DATABASE {db} LOCATION '{location}'")
+    _register_stored(spark, db, location)
+
+
+def _register_stored(spark: SparkSession, db: str, location: str) -> None:
+    path, fs = _hadoop_fs(spark, location)
+    if not fs.exists(path):
+        return
+    known = {t.name.lower() for t in spark.catalog.listTables(db)}
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if status.isDirectory() and not name.startswith(("_", ".")) and name.lower() not in known:
+            spark.sql(f"CREATE TABLE {db}.`{name}` USING parquet "
+                      f"LOCATION '{status.getPath().toString()}'")
+
+
+def table_location(spark: SparkSession, name: str) -> str:
+    """Storage folder of table ``<NAMESPACE>.<table>`` inside its warehouse."""
+    db, table = name.split(".")
+    return os.path.join(_plain(spark.catalog.getDatabase(db).locationUri), table)
+
+
+def save_table(df: DataFrame, name: str, mode: str = "overwrite") -> DataFrame:
+    """Write ``df`` as the external table ``name`` in its warehouse folder and read it back."""
+    spark = df.sparkSession
+    df.write.mode(mode).format("parquet").option("path", table_location(spark, name)) \
+        .saveAsTable(name)
+    return spark.table(name)
+
+
+def _table_path_of(spark: SparkSession, name: str) -> str:
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()
+    for r in rows:
+        if r[0] == "Location":
+            return _plain(r[1])
+    return ""
 
 
 def table_exists(spark: SparkSession, name: str) -> bool:
@@ -55,7 +128,10 @@ def register_raw_folder(spark: SparkSession, folder: str, warehouse: str,
     """Expose the Parquet tables of ``folder`` as external ``RAW`` tables (no copy)."""
     open_warehouse(spark, warehouse, [RAW])
     for t in tables:
-        spark.sql(f"DROP TABLE IF EXISTS {RAW}.{t}")
+        if table_exists(spark, f"{RAW}.{t}"):
+            if spark.catalog.getTable(f"{RAW}.{t}").tableType == "MANAGED":
+                raise RuntimeError(f"{RAW}.{t} is a managed table; not replacing it")
+            spark.sql(f"DROP TABLE {RAW}.{t}")
         cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in RAW_SCHEMAS[t].fields)
         spark.sql(f"CREATE TABLE {RAW}.{t} ({cols}) USING parquet "
                   f"LOCATION '{table_path(folder, t)}'")
@@ -111,9 +187,7 @@ def publish_staging(spark: SparkSession, warehouse: str) -> None:
         spark.sql(f"CREATE OR REPLACE VIEW {STAGING}.{name} AS {sql}")
 
 
-def _save(df: DataFrame, name: str) -> DataFrame:
-    df.write.mode("overwrite").format("parquet").saveAsTable(name)
-    return df.sparkSession.table(name)
+_save = save_table
 
 
 @dataclass
@@ -194,8 +268,7 @@ def refresh_from_responses(spark: SparkSession, responses: DataFrame,
         _save(df.select(*RAW_SCHEMAS[name].fieldNames()), f"{RAW}.{name}")
     for name in HISTORY_TABLES:
         if not table_exists(spark, f"{RAW}.{name}"):
-            spark.createDataFrame([], RAW_SCHEMAS[name]).write.format("parquet") \
-                .saveAsTable(f"{RAW}.{name}")
+            save_table(spark.createDataFrame([], RAW_SCHEMAS[name]), f"{RAW}.{name}", "append")
     built = build_models(spark, warehouse)
     return RefreshResult(built.mart_best_time, built.report, quarantine, built.failed)
 
@@ -223,7 +296,7 @@ def best_time_standalone(spark: SparkSession, folder: str, warehouse: str | None
                                  L.load_monthly_hotel(responses))
     checkpoint_dir(spark)
     run = scores.checkpoint(eager=True)  # the appended rows, computed once
-    run.write.mode("append").format("parquet").saveAsTable(f"{RAW}.best_time")
+    save_table(run, f"{RAW}.best_time", "append")
     return run
 
 
@@ -246,7 +319,9 @@ def full_refresh(spark: SparkSession, warehouse: str) -> DataFrame:
             continue
         before = spark.table(qualified).count()
         if name in SNAPSHOT_TABLES:
-            spark.sql(f"TRUNCATE TABLE {qualified}")
+            # An empty overwrite keeps the table, its location and its schema.
+            spark.createDataFrame([], spark.table(qualified).schema) \
+                .write.insertInto(qualified, overwrite=True)
         spark.catalog.refreshTable(qualified)
         after = spark.table(qualified).count()
         report.append((name, before, after))
@@ -266,7 +341,7 @@ def migrate_tables(spark: SparkSession, folder: str, target: str | None = None,
     rerun appends again.  Returns (table_name, status, rows_copied).
     """
     target = target or scratch_path(spark, "migrated")
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{target}'")
+    open_namespace(spark, database, target)
     report = []
     for name in tables:
         lower = name.lower()
@@ -277,7 +352,7 @@ def migrate_tables(spark: SparkSession, folder: str, target: str | None = None,
                 report.append((lower, "skipped", 0))
                 continue
             renamed = df.toDF(*[c.lower() for c in df.columns])
-            renamed.write.mode("append").format("parquet").saveAsTable(f"{database}.{lower}")
+            save_table(renamed, f"{database}.{lower}", "append")
             report.append((lower, "copied", rows))
         except Exception:  # one failed table must not stop the others
             report.append((lower, "failed", 0))
@@ -334,10 +409,27 @@ def evolve_schema(spark: SparkSession, warehouse: str) -> DataFrame:
     run = uuid.uuid4().hex[:8]
 
     def swap(name: str, evolved: DataFrame) -> None:
-        staged = f"{RAW}.{name}_evolved_{run}"
-        evolved.write.format("parquet").saveAsTable(staged)
-        spark.sql(f"ALTER TABLE {RAW}.{name} RENAME TO {RAW}.{name}_before_{run}")
-        spark.sql(f"ALTER TABLE {staged} RENAME TO {RAW}.{name}")
+        qualified, staged = f"{RAW}.{name}", f"{RAW}.{name}_evolved_{run}"
+        aside = f"{name}_before_{run}"
+        current = _table_path_of(spark, qualified)
+        save_table(evolved, staged, "errorifexists")
+        home = table_location(spark, qualified)
+        managed = spark.catalog.getTable(qualified).tableType == "MANAGED"
+        if managed or _plain(current) != _plain(home):
+            # A managed table, or one stored outside the warehouse: swap the
+            # catalog entries only (the catalog moves a managed table's files).
+            spark.sql(f"ALTER TABLE {qualified} RENAME TO {RAW}.{aside}")
+            spark.sql(f"ALTER TABLE {staged} RENAME TO {qualified}")
+            return
+        # Stored in the warehouse: move folders so that names and folders agree
+        # in later sessions; the old folder is kept aside, not deleted.
+        spark.sql(f"DROP TABLE {qualified}")
+        spark.sql(f"DROP TABLE {staged}")
+        old, fs = _hadoop_fs(spark, home)
+        jvm = spark.sparkContext._jvm
+        fs.rename(old, jvm.org.apache.hadoop.fs.Path(table_location(spark, f"{RAW}.{aside}")))
+        fs.rename(jvm.org.apache.hadoop.fs.Path(table_location(spark, staged)), old)
+        _register_stored(spark, RAW, os.path.dirname(home))
 
     hist = spark.table(f"{RAW}.hist_flight")
     if "location" not in hist.columns:
@@ -361,5 +453,4 @@ def seed_warehouse(spark: SparkSession, folder: str, warehouse: str,
     """Copy raw Parquet tables from ``folder`` into managed ``RAW`` tables."""
     open_warehouse(spark, warehouse, [RAW])
     for t in tables:
-        read_table(spark, folder, t).write.mode("overwrite").format("parquet") \
-            .saveAsTable(f"{RAW}.{t}")
+        save_table(read_table(spark, folder, t), f"{RAW}.{t}")
