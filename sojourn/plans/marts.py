@@ -11,6 +11,8 @@ scales each table before joining and uses 0.5 for constant or missing prices.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -103,16 +105,20 @@ def rank_all_rows(scored: DataFrame, name: str = "best_time_rank") -> DataFrame:
     return with_positions(scored, order, name=name, start=1)
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write a model to the checkpoint folder and continue from the stored copy.
+def materialize(*frames: DataFrame) -> list[DataFrame]:
+    """Write models to the checkpoint folder and continue from the stored copies.
 
-    This is the in-job counterpart of publishing an intermediate model as a
-    table: later steps read the stored rows instead of re-planning (and
+    This is the in-job counterpart of publishing intermediate models as
+    tables: later steps read the stored rows instead of re-planning (and
     possibly re-running) the whole upstream, and a lost executor cannot take
-    the model's rows with it.
+    the models' rows with it.  Independent models are submitted as concurrent
+    Spark jobs, so their small stages share the cluster instead of queueing.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    checkpoint_dir(frames[0].sparkSession)
+    if len(frames) == 1:
+        return [frames[0].checkpoint(eager=True)]
+    with ThreadPoolExecutor(max_workers=len(frames)) as pool:
+        return list(pool.map(lambda df: df.checkpoint(eager=True), frames))
 
 
 def best_time_panel(monthly_weather: DataFrame, monthly_flight: DataFrame,
@@ -123,8 +129,8 @@ def best_time_panel(monthly_weather: DataFrame, monthly_flight: DataFrame,
     build stores them as tables.
     """
     spine = month_spine(monthly_weather)
-    flight = materialize(int_monthly_flight(spine, stg_monthly_flight(monthly_flight)))
-    hotel = materialize(int_monthly_hotel(spine, stg_monthly_hotel(monthly_hotel)))
+    flight, hotel = materialize(int_monthly_flight(spine, stg_monthly_flight(monthly_flight)),
+                                int_monthly_hotel(spine, stg_monthly_hotel(monthly_hotel)))
     return join_features(flight, stg_monthly_weather(monthly_weather), hotel)
 
 
