@@ -21,7 +21,7 @@ from sojourn.operators.ordered import with_positions
 from sojourn.session import checkpoint_dir
 from sojourn.operators.scaling import (OVERALL_WEIGHTS, WEATHER_WEIGHTS, drop_ranges,
                                        scaled, scaled_neutral, with_group_range)
-from sojourn.operators.trend import fare_trend, price_signal
+from sojourn.operators.trend import exact, fare_trend, price_signal, rounded
 from sojourn.plans.intermediate import int_monthly_flight, int_monthly_hotel, month_spine
 from sojourn.plans.staging import (stg_hist_flight, stg_monthly_flight, stg_monthly_hotel,
                                    stg_monthly_weather)
@@ -35,6 +35,9 @@ BEST_TIME_COLUMNS = [
 NEUTRAL_COLUMNS = ["months", "weather_score", "flight_price_score", "hotel_price_score",
                    "overall_score", "location"]
 
+RANK_TIE_BREAKERS = ["avg_temp", "avg_temp_min", "avg_rain", "avg_sunshine", "avg_flight_price",
+                     "avg_hotel_price"]
+
 _INPUTS = ["avg_temp", "avg_temp_min", "avg_rain", "avg_sunshine", "avg_flight_price",
            "avg_hotel_price"]
 
@@ -101,7 +104,10 @@ def rank_all_rows(scored: DataFrame, name: str = "best_time_rank") -> DataFrame:
     A global order must not funnel all rows into one task, so ranks come
     from positions in a range-partitioned sort.
     """
-    order = [F.col("overall_score").desc_nulls_last(), F.col("location").asc(), F.col("months").asc()]
+    # Rows tied on score, location and month (repeated loads) are ordered by
+    # their inputs too, so the numbering is the same on every run.
+    order = ([F.col("overall_score").desc_nulls_last(), F.col("location").asc(),
+              F.col("months").asc()] + [F.col(c).asc_nulls_first() for c in RANK_TIE_BREAKERS])
     return with_positions(scored, order, name=name, start=1)
 
 
@@ -303,16 +309,16 @@ def latest_fare_signal(history: DataFrame) -> DataFrame:
     per_day = (history.groupBy("location", "fetch_date")
                .agg(F.count(F.when(priced, 1)).alias("n_fares"),
                     F.min("flight_price").alias("lowest_fare"),
-                    F.sum("flight_price").alias("_sum"),
+                    F.sum(exact(F.col("flight_price"))).alias("_sum"),
                     F.count("flight_price").alias("_n")))
     latest = per_day.groupBy("location").agg(
         F.max(F.struct("fetch_date", "n_fares", "lowest_fare")).alias("last"),
-        (F.sum("_sum") / F.sum("_n")).alias("_mean"))
+        F.try_divide(F.sum("_sum"), F.sum("_n")).alias("_mean"))
     mean = F.col("_mean")
     low = F.col("last.lowest_fare")
     return latest.select(
         "location", F.col("last.fetch_date").alias("fetch_date"),
         F.col("last.n_fares").cast("long").alias("n_fares"),
         low.alias("lowest_fare"),
-        round_half_up(mean).alias("location_mean"),
-        price_signal(low, mean).alias("price_signal"))
+        rounded(mean).alias("location_mean"),
+        price_signal(exact(low), mean).alias("price_signal"))

@@ -126,35 +126,58 @@ BEST_TIME_CTES = ("WITH " + _gap_fill_cte("monthly_flight", "price_range,") + ",
         {_r2('sun')} AS sunshine_score, {_r2('tmp')} AS temp_score, {_r2('tmin')} AS temp_min_score,
         {_r2('rain')} AS rain_score, weather_score, {_r2('fl')} AS flight_price_score,
         {_r2('ho')} AS hotel_price_score, overall_score,
-        row_number() OVER (ORDER BY overall_score DESC NULLS LAST, location, months) AS best_time_rank
+        row_number() OVER (ORDER BY overall_score DESC NULLS LAST, location, months,
+          avg_temp NULLS FIRST, avg_temp_min NULLS FIRST, avg_rain NULLS FIRST,
+          avg_sunshine NULLS FIRST, avg_flight_price_c NULLS FIRST,
+          avg_hotel_price_c NULLS FIRST) AS best_time_rank
       FROM scored
     )""")
 
 
+UNIT = "10000000000"  # prices are compared and summed exactly, in units of 1e-10
+TO_CENTS = "100000000"
+
+
+def _units(x: str) -> str:
+    return f"CAST(round(({x}) * {UNIT}) AS HUGEINT)"
+
+
+def _cents_of(num: str, den: str) -> str:
+    """num / den in units, rounded half away from zero to cents, as a double."""
+    return f"(CAST({_half_up_div(num, f'({den}) * {TO_CENTS}')} AS DOUBLE) / 100)"
+
+
+def _signal(units: str, n: str, total: str) -> str:
+    return (f"CASE WHEN 100 * {units} * {n} < 95 * {total} THEN 'Book Now' "
+            f"WHEN 100 * {units} * {n} > 105 * {total} THEN 'Wait' ELSE 'Neutral' END")
+
+
 def _trend_sql(source: str) -> str:
     return f"""
     WITH s AS ({source}),
     o AS (
-      SELECT *, row_number() OVER (PARTITION BY location ORDER BY fetch_date,
+      SELECT *, {_units('flight_price')} AS u,
+        row_number() OVER (PARTITION BY location ORDER BY fetch_date,
         flight_price ASC NULLS LAST) AS rn FROM s
     ),
     w AS (
       SELECT *,
-        avg(flight_price) OVER (PARTITION BY location ORDER BY rn
-          ROWS BETWEEN 3 PRECEDING AND CURRENT ROW) AS r4,
+        sum(u) OVER (PARTITION BY location ORDER BY rn ROWS BETWEEN 3 PRECEDING AND CURRENT ROW) AS r4s,
+        count(u) OVER (PARTITION BY location ORDER BY rn ROWS BETWEEN 3 PRECEDING AND CURRENT ROW) AS r4n,
         lag(flight_price) OVER (PARTITION BY location ORDER BY rn) AS prev,
-        avg(flight_price) OVER (PARTITION BY location) AS m,
+        sum(u) OVER (PARTITION BY location) AS ms,
+        count(u) OVER (PARTITION BY location) AS mn,
         rank() OVER (PARTITION BY location ORDER BY flight_price ASC NULLS LAST) AS pr
       FROM o
     )
-    SELECT fetch_date, location, flight_price, {_r2('r4')} AS rolling_4wk_avg,
+    SELECT fetch_date, location, flight_price,
+      CASE WHEN r4n > 0 THEN {_cents_of('r4s', 'r4n')} END AS rolling_4wk_avg,
       {_r2('flight_price - prev')} AS wow_change,
       CASE WHEN prev = 0 AND flight_price IS NOT NULL THEN 0.0
            WHEN prev = 0 THEN NULL
            ELSE {_r2('(flight_price - prev) / prev * 100')} END AS wow_pct_change,
-      {_r2('flight_price - m')} AS vs_avg,
-      CASE WHEN flight_price < 0.95 * m THEN 'Book Now' WHEN flight_price > 1.05 * m THEN 'Wait'
-           ELSE 'Neutral' END AS price_signal,
+      CASE WHEN mn > 0 THEN {_cents_of('mn * u - ms', 'mn')} END AS vs_avg,
+      CASE WHEN u IS NULL OR mn = 0 THEN 'Neutral' ELSE {_signal('u', 'mn', 'ms')} END AS price_signal,
       CAST(pr AS BIGINT) AS price_rank
     FROM w"""
 
@@ -174,17 +197,18 @@ SELECT CAST(fetched_at AS DATE) AS fetch_date, location, {_r2_even('avg(price)')
 FROM hist_flight GROUP BY location, fetched_at""")
 
 LATEST_FARE_SIGNAL = f"""
-WITH s AS ({STG_HIST_FLIGHT}),
+WITH s AS (SELECT *, {_units('flight_price')} AS u FROM ({STG_HIST_FLIGHT})),
 last_day AS (SELECT location, max(fetch_date) AS fetch_date FROM s GROUP BY location),
 day AS (
   SELECT s.location, s.fetch_date, count(s.flight_price) AS n_fares, min(s.flight_price) AS lowest_fare
   FROM s JOIN last_day d ON s.location = d.location AND s.fetch_date = d.fetch_date
   GROUP BY s.location, s.fetch_date
 ),
-m AS (SELECT location, avg(flight_price) AS mean FROM s GROUP BY location)
-SELECT day.location, fetch_date, n_fares, lowest_fare, {_r2('mean')} AS location_mean,
-  CASE WHEN lowest_fare < 0.95 * mean THEN 'Book Now' WHEN lowest_fare > 1.05 * mean THEN 'Wait'
-       ELSE 'Neutral' END AS price_signal
+m AS (SELECT location, sum(u) AS ms, count(u) AS mn FROM s GROUP BY location)
+SELECT day.location, fetch_date, n_fares, lowest_fare,
+  CASE WHEN mn > 0 THEN {_cents_of('ms', 'mn')} END AS location_mean,
+  CASE WHEN lowest_fare IS NULL OR mn = 0 THEN 'Neutral'
+       ELSE {_signal(_units('lowest_fare'), 'mn', 'ms')} END AS price_signal
 FROM day JOIN m ON day.location = m.location"""
 
 STG_MONTHLY_WEATHER = """
@@ -343,6 +367,149 @@ SELECT d.location, d.origin, d.airport, CAST(o.i AS INTEGER) AS "offset",
   CAST((DATE '2026-07-31' + INTERVAL 7 DAY) + to_months(o.i) AS DATE) AS end_date
 FROM destinations d CROSS JOIN (SELECT range AS i FROM range(10)) o"""
 
+def _time_sql(c: str) -> str:
+    return (f"CASE WHEN regexp_full_match({c}, '([01]?[0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9])?') "
+            f"THEN lpad(split_part({c}, ':', 1), 2, '0') || ':' || split_part({c}, ':', 2) || ':' "
+            f"|| coalesce(nullif(split_part({c}, ':', 3), ''), '00') END")
+
+
+def _day_sql(c: str) -> str:
+    return f"CAST(try_strptime({c}, '%Y-%m-%d') AS DATE)"
+
+
+def _fixed(c: str, precision: int, scale: int) -> str:
+    f = 10 ** scale
+    return f"TRY_CAST(round({c} * {f}) / {f} AS DECIMAL({precision},{scale}))"
+
+
+STG_FLIGHT = f"""
+SELECT airline, airplane, {_day_sql('departure_date')} AS departure_date,
+  {_time_sql('departure_time')} AS departure_time, {_day_sql('arrival_date')} AS arrival_date,
+  {_time_sql('arrival_time')} AS arrival_time, duration, leg_room,
+  {_dec(_cents('price'), 11)} AS price, flight_number, fetched_at, location
+FROM flight"""
+
+STG_WEATHER = f"""
+SELECT {_fixed('latitude', 9, 4)} AS latitude, {_fixed('longitude', 9, 4)} AS longitude,
+  {_fixed('elevation', 7, 1)} AS elevation, hour_date, {_time_sql('hour_time')} AS hour_time,
+  {_fixed('hour_temp', 5, 1)} AS hour_temp, {_fixed('hour_precipitation', 3, 1)} AS hour_precipitation,
+  fetched_at, location
+FROM weather"""
+
+LOCATION_TABLES = ["destinations", "weather", "flight", "hotel", "monthly_weather", "monthly_flight",
+                   "monthly_hotel", "hist_flight", "responses"]
+
+LOCATION_VARIANTS = ("WITH all_locations AS ("
+                     + " UNION ALL ".join(f"SELECT location FROM {t}" for t in LOCATION_TABLES)
+                     + """),
+spellings AS (SELECT location, count(*) AS n FROM all_locations WHERE location IS NOT NULL
+              GROUP BY location)
+SELECT lower(trim(location)) AS canonical, list_sort(list(location)) AS spellings,
+  CAST(sum(n) AS BIGINT) AS n_rows
+FROM spellings GROUP BY lower(trim(location)) HAVING count(*) >= 2""")
+
+REPEAT_TABLES = ["flight", "hotel", "weather", "monthly_weather", "monthly_flight", "monthly_hotel",
+                 "hist_flight"]
+
+REPEATED_LOADS = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, (SELECT count(*) FROM {t}) AS total_rows, "
+    f"(SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS distinct_rows, "
+    f"(SELECT count(*) FROM {t}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS extra_rows"
+    for t in REPEAT_TABLES)
+
+DISTINCT_PROPERTIES = """
+SELECT location, count(*) AS n_rows, count(DISTINCT lower(trim(name))) AS n_properties
+FROM hotel GROUP BY location"""
+
+TRIPS_WITHIN_BUDGET = BEST_TIME_CTES + """
+SELECT location, months, CAST(avg_flight_price + avg_hotel_price AS DECIMAL(11,2)) AS total_price,
+  overall_score, best_time_rank
+FROM mart
+WHERE avg_flight_price IS NOT NULL AND avg_hotel_price IS NOT NULL
+  AND avg_flight_price + avg_hotel_price <= 100000.00"""
+
+RESCORE_WITH_WEIGHTS = BEST_TIME_CTES + """
+SELECT location, months, weather_score, overall_score, best_time_rank FROM mart"""
+
+COMPARE_BEST_TIME_METHODS = BEST_TIME_CTES + f""",
+neutral AS ({BEST_TIME_NEUTRAL}),
+m AS (SELECT location, months, max(overall_score) AS mart_score FROM mart GROUP BY location, months),
+n AS (SELECT location, months, max(overall_score) AS neutral_score FROM neutral
+      GROUP BY location, months)
+SELECT coalesce(m.location, n.location) AS location, coalesce(m.months, n.months) AS months,
+  mart_score, neutral_score, mart_score - neutral_score AS diff
+FROM m FULL OUTER JOIN n ON m.location = n.location AND m.months = n.months"""
+
+BEST_TIME_NOT_NULL = ["location", "months", "avg_temp", "avg_temp_min", "avg_rain", "avg_sunshine",
+                      "avg_flight_price", "avg_hotel_price", "sunshine_score", "temp_score",
+                      "temp_min_score", "rain_score", "flight_price_score", "hotel_price_score",
+                      "overall_score", "best_time_rank"]
+HIST_NOT_NULL = ["fetch_date", "location", "flight_price", "price_signal"]
+
+_MARTS_CTES = BEST_TIME_CTES + f""",
+hist AS ({MART_HIST_FLIGHT})"""
+
+CHECK_NOT_NULL = _MARTS_CTES + " " + " UNION ALL ".join(
+    [f"SELECT 'mart_best_time' AS model, '{c}' AS column_name, count(*) AS null_rows FROM mart "
+     f"WHERE {c} IS NULL HAVING count(*) > 0" for c in BEST_TIME_NOT_NULL]
+    + [f"SELECT 'mart_hist_flight', '{c}', count(*) FROM hist WHERE {c} IS NULL HAVING count(*) > 0"
+       for c in HIST_NOT_NULL])
+
+MONTH_LIST = ", ".join(f"'{m}'" for m in ["January", "February", "March", "April", "May", "June",
+                                          "July", "August", "September", "October", "November",
+                                          "December"])
+
+CHECK_ACCEPTED_VALUES = _MARTS_CTES + f"""
+SELECT 'mart_best_time' AS model, 'months' AS column_name, months AS value, count(*) AS n_rows
+FROM mart WHERE months IS NOT NULL AND months NOT IN ({MONTH_LIST}) GROUP BY months
+UNION ALL
+SELECT 'mart_hist_flight', 'price_signal', price_signal, count(*) FROM hist
+WHERE price_signal IS NOT NULL AND price_signal NOT IN ('Book Now', 'Wait', 'Neutral')
+GROUP BY price_signal"""
+
+_GATE_CHECKS = (
+    [f"SELECT 'not_null:mart_best_time.{c}' AS check_name, "
+     f"count(*) FILTER (WHERE {c} IS NULL) AS violations FROM mart" for c in BEST_TIME_NOT_NULL]
+    + [f"SELECT 'not_null:mart_hist_flight.{c}', count(*) FILTER (WHERE {c} IS NULL) FROM hist"
+       for c in HIST_NOT_NULL]
+    + [f"SELECT 'accepted_values:mart_best_time.months', "
+       f"count(*) FILTER (WHERE months NOT IN ({MONTH_LIST})) FROM mart",
+       "SELECT 'accepted_values:mart_hist_flight.price_signal', "
+       "count(*) FILTER (WHERE price_signal NOT IN ('Book Now', 'Wait', 'Neutral')) FROM hist",
+       "SELECT 'range:mart_best_time.overall_score', "
+       "count(*) FILTER (WHERE overall_score < 0 OR overall_score > 1) FROM mart",
+       "SELECT 'row_count:mart_best_time', "
+       "CASE WHEN count(*) <> 12 * count(DISTINCT location) THEN 1 ELSE 0 END FROM mart",
+       "SELECT 'rank_cardinality:mart_best_time', count(*) FROM (SELECT location FROM mart "
+       "GROUP BY location HAVING count(DISTINCT best_time_rank) <> 12)"])
+
+QUALITY_GATE = (_MARTS_CTES + ", checks AS (" + " UNION ALL ".join(_GATE_CHECKS) + ") "
+                "SELECT check_name, CAST(violations AS BIGINT) AS violations, "
+                "violations = 0 AS passed FROM checks")
+
+CALENDAR_INDEX = ("CASE s.months " + " ".join(
+    f"WHEN '{m}' THEN {i + 1}" for i, m in enumerate(
+        ["January", "February", "March", "April", "May", "June", "July", "August", "September",
+         "October", "November", "December"])) + " ELSE 0 END")
+
+FILL_PRICE_GAPS_CALENDAR = "WITH " + SPINE_CTE + f""",
+joined AS (
+  SELECT s.location, s.months, {_cents('f.price')} AS pc, f.fetched_at, {CALENDAR_INDEX} AS idx
+  FROM spine s LEFT JOIN monthly_flight f ON s.location = f.location AND s.months = f.months
+),
+nb AS (
+  SELECT *,
+    last_value(pc IGNORE NULLS) OVER (PARTITION BY location ORDER BY idx, fetched_at
+      RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW EXCLUDE GROUP) AS prev_c,
+    first_value(pc IGNORE NULLS) OVER (PARTITION BY location ORDER BY idx, fetched_at
+      RANGE BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING EXCLUDE GROUP) AS next_c
+  FROM joined
+)
+SELECT location, months, {_dec('pc')} AS price,
+  {_dec("coalesce(pc, CASE WHEN prev_c IS NOT NULL AND next_c IS NOT NULL THEN " + _half_up_div('prev_c + next_c', '2') + " END, prev_c, next_c)")} AS avg_flight_price,
+  pc IS NULL AS is_imputed
+FROM nb"""
+
 ORACLE_SQL: dict[str, str] = {
     "stg_hist_flight": STG_HIST_FLIGHT,
     "mart_hist_flight": MART_HIST_FLIGHT,
@@ -369,4 +536,16 @@ ORACLE_SQL: dict[str, str] = {
     "resolve_location": RESOLVE_LOCATION,
     "coverage_report": COVERAGE_REPORT,
     "plan_price_requests": PLAN_PRICE_REQUESTS,
+    "stg_flight": STG_FLIGHT,
+    "stg_weather": STG_WEATHER,
+    "location_variants": LOCATION_VARIANTS,
+    "repeated_loads": REPEATED_LOADS,
+    "distinct_properties_approx": DISTINCT_PROPERTIES,
+    "trips_within_budget": TRIPS_WITHIN_BUDGET,
+    "rescore_with_weights": RESCORE_WITH_WEIGHTS,
+    "compare_best_time_methods": COMPARE_BEST_TIME_METHODS,
+    "check_not_null": CHECK_NOT_NULL,
+    "check_accepted_values": CHECK_ACCEPTED_VALUES,
+    "quality_gate": QUALITY_GATE,
+    "fill_price_gaps_calendar": FILL_PRICE_GAPS_CALENDAR,
 }

@@ -11,8 +11,8 @@ from compare import duckdb_rows, diff
 from sojourn.plans import from_folder
 from sojourn.plans.oracle import ORACLE_SQL
 
-# Rows tied on every ordering key may take their consecutive ranks in either order.
-TIE_RANKED = {"mart_best_time": "best_time_rank"}
+# Queries whose rank column numbers every row once.
+NUMBERS_ALL_ROWS = {"mart_best_time": "best_time_rank", "rescore_with_weights": "best_time_rank"}
 
 
 def _close(a, b) -> bool:
@@ -40,10 +40,8 @@ def test_query_matches_reference_sql(spark, sf001, name):
     columns, oracle_rows = duckdb_rows(sf001, ORACLE_SQL[name])
     assert columns == df.columns
     rows = [tuple(r) for r in df.collect()]
-    if name in TIE_RANKED:
-        idx = df.columns.index(TIE_RANKED[name])
+    if name in NUMBERS_ALL_ROWS:
+        idx = df.columns.index(NUMBERS_ALL_ROWS[name])
         assert sorted(r[idx] for r in rows) == list(range(1, len(rows) + 1))
-        rows = [r[:idx] + r[idx + 1:] for r in rows]
-        oracle_rows = [r[:idx] + r[idx + 1:] for r in oracle_rows]
     problem = _approx_equal(rows, oracle_rows)
     assert not problem, problem
