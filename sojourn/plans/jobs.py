@@ -18,6 +18,7 @@ from __future__ import annotations
 import datetime as _dt
 import os
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -211,17 +212,25 @@ def build_models(spark: SparkSession, warehouse: str) -> BuildResult:
     publish_staging(spark, warehouse)
     raw = {t: spark.table(f"{RAW}.{t}") for t in MODEL_INPUTS if table_exists(spark, f"{RAW}.{t}")}
     spine = _save(I.month_spine(raw["monthly_weather"]), f"{INTERMEDIATE}.month_spine")
-    flight = _save(I.int_monthly_flight(spine, S.stg_monthly_flight(raw["monthly_flight"])),
-                   f"{INTERMEDIATE}.int_monthly_flight")
-    hotel = _save(I.int_monthly_hotel(spine, S.stg_monthly_hotel(raw["monthly_hotel"])),
-                  f"{INTERMEDIATE}.int_monthly_hotel")
+    flight, hotel, hist = _save_all([
+        (I.int_monthly_flight(spine, S.stg_monthly_flight(raw["monthly_flight"])),
+         f"{INTERMEDIATE}.int_monthly_flight"),
+        (I.int_monthly_hotel(spine, S.stg_monthly_hotel(raw["monthly_hotel"])),
+         f"{INTERMEDIATE}.int_monthly_hotel"),
+        (M.mart_hist_flight(raw["hist_flight"]), f"{MARTS}.mart_hist_flight"),
+    ])
     best = _save(M.mart_best_time_from_models(flight, S.stg_monthly_weather(raw["monthly_weather"]),
                                               hotel), f"{MARTS}.mart_best_time")
-    hist = _save(M.mart_hist_flight(raw["hist_flight"]), f"{MARTS}.mart_hist_flight")
     report = _save(Q.quality_report(best, hist), f"{MARTS}.quality_report")
     return BuildResult(best, hist, report, Q.failed_checks(report))
 
 
+def _save_all(models: list[tuple[DataFrame, str]]) -> list[DataFrame]:
+    """Write independent models as concurrent Spark jobs (they share the cluster)."""
+    with ThreadPoolExecutor(max_workers=len(models)) as pool:
+        return list(pool.map(lambda m: _save(*m), models))
+
+
 def build_marts(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Transform step alone: raw Parquet tables in ``folder`` to published models.
 

@@ -5,12 +5,12 @@ responses appends one mean-fare row per response to the history (in its own
 batch partition, so a replay rewrites rather than duplicates) and then
 rebuilds the fare-trend mart over the whole history.  Row-based windows are
 not available on streams, and every new fare changes older rows' mean, signal
-and rank, so the mart is recomputed in ``foreachBatch`` from the batch
-tables; that also absorbs late data without a watermark.
+and rank, so the affected part of the mart is recomputed in ``foreachBatch``
+from the batch tables; that also absorbs late data without a watermark.
 
-``incremental_fare_trend`` keeps a stored trend mart current without full
-rebuilds: it remembers which history files it has merged, and recomputes
-only the destination buckets that new files touch.
+Both keep the stored mart current without full rebuilds (:func:`merge_trend`):
+only the destination buckets that new fares touch are recomputed.
+``incremental_fare_trend`` remembers which history files it has merged.
 """
 
 from __future__ import annotations
@@ -24,21 +24,56 @@ from sojourn.operators.trend import TREND_COLUMNS
 from sojourn.plans import loaders as L
 from sojourn.plans import marts as M
 from sojourn.sources import payloads as P
-from sojourn.sources.tables import RAW_SCHEMAS
+from sojourn.sources.tables import RAW_SCHEMAS, balance_partitions
 from sojourn.streaming.landing import _exists, read_batches, read_landing, write_batch
 
+# Hash buckets of destinations in the stored trend mart: the unit of recomputation.
+BUCKETS = 64
+
 TREND_SCHEMA = ("fetch_date date, location string, flight_price double, rolling_4wk_avg double, "
                 "wow_change double, wow_pct_change double, vs_avg double, price_signal string, "
                 "price_rank bigint")
 
 
+def merge_trend(spark: SparkSession, history: DataFrame, touched_locations: DataFrame | None,
+                mart_path: str, buckets: int = None) -> None:
+    """Bring the stored trend mart at ``mart_path`` up to date with ``history``.
+
+    The mart is stored partitioned by a hash bucket of the destination.  Only
+    the buckets of ``touched_locations`` (all buckets when it is None or the
+    mart does not exist yet) are recomputed -- over the destinations' full
+    history, since a new fare changes older rows' mean, signal and rank --
+    and only those partitions are overwritten.  The list of touched buckets
+    has at most ``buckets`` entries.
+    """
+    n = buckets or BUCKETS
+    bucket = F.pmod(F.hash("location"), F.lit(n)).cast("int")
+    rows = history.select(*RAW_SCHEMAS["hist_flight"].fieldNames())
+    if touched_locations is not None and _exists(spark, mart_path):
+        touched = [r["b"] for r in touched_locations.select(bucket.alias("b")).distinct().collect()]
+        if not touched:
+            return
+        rows = rows.where(bucket.isin(touched))
+    trend = M.mart_hist_flight(rows).withColumn("bucket", bucket)
+    (trend.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("bucket").parquet(mart_path))
+
+
+def read_trend(spark: SparkSession, mart_path: str) -> DataFrame:
+    if not _exists(spark, mart_path):
+        return spark.createDataFrame([], TREND_SCHEMA)
+    return spark.read.parquet(mart_path).select(*TREND_COLUMNS)
+
+
 def track_fares(spark: SparkSession, landing: str, base_history: DataFrame, out: str,
                 files_per_batch: int | None = None, pattern: str | None = None) -> DataFrame:
-    """Stream landed fares into the history and rebuild the trend mart after each batch.
+    """Stream landed fares into the history and bring the trend mart up to date per batch.
 
     ``base_history`` is the history as it stood before the tracker ran (it is
-    never rewritten).  Appended rows live under ``out/hist_flight_appended``;
-    the mart is rewritten under ``out/mart_hist_flight``.  Returns the mart.
+    never rewritten).  Appended rows live under ``out/hist_flight_appended``,
+    one partition per micro-batch; the mart lives under
+    ``out/mart_hist_flight``.  After each batch only the destination buckets
+    that received fares are recomputed.  Returns the mart.
     """
     appended = os.path.join(out, "hist_flight_appended")
     mart_path = os.path.join(out, "mart_hist_flight")
@@ -49,24 +84,21 @@ def track_fares(spark: SparkSession, landing: str, base_history: DataFrame, out:
             read_batches(spark, appended, RAW_SCHEMAS["hist_flight"]).select(*columns))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = P.parse_flight_offers(batch.where(F.col("kind") == P.FLIGHT_OFFERS))
-        write_batch(L.fare_snapshots(parsed), appended, batch_id)
-        M.mart_hist_flight(history()).write.mode("overwrite").parquet(mart_path)
-
-    query = (read_landing(spark, landing, files_per_batch, pattern).writeStream.queryName("track_fares")
+        parsed = P.parse_flight_offers(
+            balance_partitions(batch.where(F.col("kind") == P.FLIGHT_OFFERS)))
+        fresh = L.fare_snapshots(parsed).persist()
+        write_batch(fresh, appended, batch_id)
+        merge_trend(spark, history(), fresh.select("location"), mart_path)
+        fresh.unpersist()
+
+    query = (read_landing(spark, landing, files_per_batch, pattern).writeStream
+             .queryName("track_fares")
              .option("checkpointLocation", os.path.join(out, "_checkpoint"))
              .trigger(availableNow=True).foreachBatch(handle).start())
     query.awaitTermination()
     if not _exists(spark, mart_path):
-        M.mart_hist_flight(history()).write.mode("overwrite").parquet(mart_path)
-    return spark.read.parquet(mart_path).select(*TREND_COLUMNS)
-
-
-BUCKETS = 64
-
-
-def _bucket() -> F.Column:
-    return F.pmod(F.hash("location"), F.lit(BUCKETS)).cast("int")
+        merge_trend(spark, history(), None, mart_path)
+    return read_trend(spark, mart_path)
 
 
 def incremental_fare_trend(spark: SparkSession, history: str, store: str,
@@ -74,16 +106,14 @@ def incremental_fare_trend(spark: SparkSession, history: str, store: str,
     """Merge newly appended history files into a stored fare-trend mart.
 
     ``history`` is a folder of Parquet files that only ever grows.  The
-    store keeps the mart partitioned by a hash bucket of the destination and
-    a ledger of merged files.  A run reads the new files only to find the
-    destinations they touch, recomputes the trend for those buckets over the
-    full history (a destination's mean, signal and rank depend on all of its
-    rows, including late ones with old dates) and overwrites just those
-    bucket partitions.  With no new files nothing is rewritten.
+    store keeps the mart (see :func:`merge_trend`) and a ledger of merged
+    files.  A run reads the new files only to find the destinations they
+    touch and recomputes just their buckets.  With no new files nothing is
+    rewritten.
     """
     mart_path, ledger_path = os.path.join(store, "mart"), os.path.join(store, "ledger")
     if not _exists(spark, history):
-        return spark.createDataFrame([], TREND_SCHEMA)
+        return read_trend(spark, mart_path)
     all_rows = spark.read.schema(RAW_SCHEMAS["hist_flight"]).parquet(history)
     files = set(all_rows.inputFiles())
     merged = set()
@@ -92,13 +122,7 @@ def incremental_fare_trend(spark: SparkSession, history: str, store: str,
     new_files = sorted(files - merged)
     if new_files:
         fresh = spark.read.schema(RAW_SCHEMAS["hist_flight"]).parquet(*new_files)
-        touched = [r["b"] for r in fresh.select(_bucket().alias("b")).distinct().collect()]
-        affected = all_rows.where(_bucket().isin(touched))
-        trend = M.mart_hist_flight(affected).withColumn("bucket", _bucket())
-        (trend.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket").parquet(mart_path))
+        merge_trend(spark, all_rows, fresh.select("location"), mart_path, buckets)
         spark.createDataFrame([(f,) for f in new_files], "file string") \
             .write.mode("append").parquet(ledger_path)
-    if not _exists(spark, mart_path):
-        return spark.createDataFrame([], TREND_SCHEMA)
-    return spark.read.parquet(mart_path).select(*TREND_COLUMNS)
+    return read_trend(spark, mart_path)
