@@ -26,12 +26,6 @@ def calendar_index(months: Column | str) -> Column:
     return F.array_position(F.array(*[F.lit(n) for n in MONTH_NAMES]), m).cast("int")
 
 
-def month_dimension(spark) -> DataFrame:
-    """The twelve month names as a tiny constant relation (``months``, ``month_no``)."""
-    return spark.createDataFrame(
-        [(name, i + 1) for i, name in enumerate(MONTH_NAMES)], "months string, month_no int")
-
-
 def sampling_calendar(destinations: DataFrame, as_of: str | Column,
                       samples: int = SAMPLED_MONTHS, stay_days: int = STAY_DAYS) -> DataFrame:
     """Ten monthly one-week stays per destination, starting at ``as_of``.

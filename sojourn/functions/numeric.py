@@ -39,11 +39,6 @@ def round_half_even(c: Column | str, places: int = 2) -> Column:
     return F.rint(_col(c) * F.lit(scale)) / F.lit(scale)
 
 
-def round_decimal(c: Column | str, places: int = 2, precision: int = 10) -> Column:
-    """Round a decimal half away from zero and fix its type to (precision, places)."""
-    return F.round(_col(c), places).cast(f"decimal({precision},{places})")
-
-
 def to_money(c: Column | str, precision: int = 10, scale: int = 2) -> Column:
     """Double to ``decimal(precision, scale)``, rounded half away from zero.
 

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sojourn.functions.numeric import safe_divide
+
 # Climate weights of the weather score and the weights of the overall score.
 WEATHER_WEIGHTS = {"temp": 0.30, "temp_min": 0.25, "rain": 0.25, "sun": 0.20}
 OVERALL_WEIGHTS = {"weather": 0.55, "flight": 0.23, "hotel": 0.22}
@@ -30,9 +32,7 @@ def scaled(c: str) -> Column:
     """(x - min) / (max - min) within the group; 0 for a constant group; NULL for NULL x."""
     x = F.col(c).cast("double")
     lo, hi = F.col(f"_min_{c}"), F.col(f"_max_{c}")
-    return F.when(x.isNull(), F.lit(None).cast("double")) \
-        .when(hi == lo, F.lit(0.0)) \
-        .otherwise((x - lo) / (hi - lo))
+    return safe_divide(x - lo, hi - lo)
 
 
 def scaled_neutral(c: str) -> Column:

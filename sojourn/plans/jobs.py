@@ -30,7 +30,6 @@ from sojourn.plans import loaders as L
 from sojourn.plans import marts as M
 from sojourn.plans import staging as S
 from sojourn.session import checkpoint_dir, scratch_path
-from sojourn.sources import payloads as P
 from sojourn.sources.tables import (HISTORY_TABLES, MODEL_INPUTS, RAW_SCHEMAS, SNAPSHOT_TABLES,
                                     read_table, table_path)
 

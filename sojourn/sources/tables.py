@@ -150,10 +150,3 @@ def balance_partitions(df: DataFrame, min_partitions: int | None = None) -> Data
         return df
     return df.repartition(target)
 
-
-def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
-    return [read_table(spark, folder, n) for n in names]
-
-
-def empty_table(spark: SparkSession, name: str) -> DataFrame:
-    return spark.createDataFrame([], RAW_SCHEMAS[name])

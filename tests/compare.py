@@ -14,11 +14,6 @@ RAW_TABLES = ["destinations", "gazetteer", "responses", "flight", "hotel", "weat
               "monthly_weather", "monthly_flight", "monthly_hotel", "hist_flight", "orders"]
 
 
-def data_dir(scale: str) -> str:
-    """Folder of one scale of the test tables, from TEST_DATA_DIR."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
-
-
 def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     for t in RAW_TABLES:

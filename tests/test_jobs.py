@@ -4,7 +4,6 @@ import csv
 import glob
 import os
 
-import pytest
 from pyspark.sql import functions as F
 
 from rows import table
