@@ -47,6 +47,21 @@ def to_money(c: Column | str, precision: int = 10, scale: int = 2) -> Column:
     return round_half_up(c, scale).try_cast(f"decimal({precision},{scale})")
 
 
+# Sums of prices and measures are taken as decimals, so means that end in
+# half a cent round the same way whatever order the values arrive in.
+EXACT = "decimal(30,10)"
+
+
+def exact(c: Column) -> Column:
+    """A double as a decimal with ten fractional digits, for exact sums and means."""
+    return c.cast(EXACT)
+
+
+def rounded(c: Column) -> Column:
+    """An exact decimal rounded half away from zero to two places, as a double."""
+    return F.round(c, 2).cast("double")
+
+
 def safe_divide(numerator: Column | str, divisor: Column | str) -> Column:
     """``numerator / divisor``; 0 when the divisor is 0, NULL for a NULL operand."""
     n, d = _col(numerator), _col(divisor)

@@ -284,6 +284,10 @@ def latest_hourly_weather(spark, folder):
     return R.latest_hourly_weather(_t(spark, folder, "weather"))
 
 
+def hourly_weather_daily_summary(spark, folder):
+    return R.hourly_weather_daily_summary(_t(spark, folder, "weather"))
+
+
 def fare_quantiles_approx(spark, folder):
     return R.fare_quantiles_approx(_t(spark, folder, "hist_flight"))
 

@@ -456,6 +456,24 @@ def evolve_schema(spark: SparkSession, warehouse: str) -> DataFrame:
     return spark.table(f"{RAW}.hist_flight").select("location", "price", "fetched_at")
 
 
+def create_raw_tables(spark: SparkSession, warehouse: str,
+                      tables: list[str] | None = None) -> list[str]:
+    """Create the raw tables that do not exist yet, with their declared schemas.
+
+    Idempotent: existing tables are left as they are.  Returns the names created.
+    """
+    open_warehouse(spark, warehouse, [RAW])
+    created = []
+    for name in tables or list(RAW_SCHEMAS):
+        if name in ("destinations", "gazetteer", "responses") and tables is None:
+            continue
+        qualified = f"{RAW}.{name}"
+        if not table_exists(spark, qualified):
+            save_table(spark.createDataFrame([], RAW_SCHEMAS[name]), qualified, "errorifexists")
+            created.append(name)
+    return created
+
+
 def seed_warehouse(spark: SparkSession, folder: str, warehouse: str,
                    tables: list[str]) -> None:
     """Copy raw Parquet tables from ``folder`` into managed ``RAW`` tables."""

@@ -16,12 +16,12 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sojourn.functions.numeric import round_half_even, round_half_up
+from sojourn.functions.numeric import exact, round_half_even, round_half_up, rounded
 from sojourn.operators.ordered import with_positions
 from sojourn.session import checkpoint_dir
 from sojourn.operators.scaling import (OVERALL_WEIGHTS, WEATHER_WEIGHTS, drop_ranges,
                                        scaled, scaled_neutral, with_group_range)
-from sojourn.operators.trend import exact, fare_trend, price_signal, rounded
+from sojourn.operators.trend import fare_trend, price_signal
 from sojourn.plans.intermediate import int_monthly_flight, int_monthly_hotel, month_spine
 from sojourn.plans.staging import (stg_hist_flight, stg_monthly_flight, stg_monthly_hotel,
                                    stg_monthly_weather)

@@ -510,6 +510,19 @@ SELECT location, months, {_dec('pc')} AS price,
   pc IS NULL AS is_imputed
 FROM nb"""
 
+HOURLY_WEATHER_DAILY_SUMMARY = f"""
+WITH latest AS ({LATEST_HOURLY_WEATHER}),
+days AS (
+  SELECT location, hour_date, count(*) AS hours, min(hour_temp) AS min_temp, max(hour_temp) AS max_temp,
+    sum({_units('hour_temp')}) AS ts, count(hour_temp) AS tn, sum({_units('hour_precipitation')}) AS ps,
+    count(hour_precipitation) AS pn
+  FROM latest GROUP BY location, hour_date
+)
+SELECT location, hour_date, hours, min_temp, max_temp,
+  CASE WHEN tn > 0 THEN {_cents_of('ts', 'tn')} END AS mean_temp,
+  CASE WHEN pn > 0 THEN {_cents_of('ps', '1')} END AS precipitation
+FROM days"""
+
 ORACLE_SQL: dict[str, str] = {
     "stg_hist_flight": STG_HIST_FLIGHT,
     "mart_hist_flight": MART_HIST_FLIGHT,
@@ -548,4 +561,5 @@ ORACLE_SQL: dict[str, str] = {
     "check_accepted_values": CHECK_ACCEPTED_VALUES,
     "quality_gate": QUALITY_GATE,
     "fill_price_gaps_calendar": FILL_PRICE_GAPS_CALENDAR,
+    "hourly_weather_daily_summary": HOURLY_WEATHER_DAILY_SUMMARY,
 }

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sojourn.functions.calendar import sampling_calendar
-from sojourn.functions.numeric import to_money
+from sojourn.functions.numeric import exact, rounded, to_money
 from sojourn.functions.text import canonical_place
 from sojourn.operators.gapfill import midpoint, neighbour_values
 from sojourn.plans.staging import month_order
@@ -133,6 +133,27 @@ def latest_hourly_weather(weather: DataFrame) -> DataFrame:
                     "hour_time", "w.hour_temp", "w.hour_precipitation", "w.fetched_at"))
 
 
+def hourly_weather_daily_summary(weather: DataFrame) -> DataFrame:
+    """Per destination and day: the day's weather from the latest fetch of each hour.
+
+    Overlapping fetches are first reduced to one value per hour
+    (:func:`latest_hourly_weather`), then each day is summarized: hours
+    observed, minimum, maximum and mean temperature (NULLs ignored) and total
+    precipitation.  Both steps are grouped aggregates.
+    """
+    latest = latest_hourly_weather(weather)
+    temp, rain = exact(F.col("hour_temp")), exact(F.col("hour_precipitation"))
+    return (latest.groupBy("location", "hour_date")
+            .agg(F.count(F.lit(1)).alias("hours"),
+                 F.min("hour_temp").alias("min_temp"),
+                 F.max("hour_temp").alias("max_temp"),
+                 F.try_divide(F.sum(temp), F.count(temp)).alias("mean_temp"),
+                 F.sum(rain).alias("precipitation"))
+            .select("location", "hour_date", "hours", "min_temp", "max_temp",
+                    rounded(F.col("mean_temp")).alias("mean_temp"),
+                    rounded(F.col("precipitation")).alias("precipitation")))
+
+
 def fare_quantiles_approx(hist_flight: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate median and 90th percentile of each destination's fares.
 
