@@ -47,7 +47,8 @@ def _money(c: str, precision: int, scale: int) -> str:
 
 
 def _day(c: str) -> str:
-    return f"to_date(try_to_timestamp({c}, 'yyyy-MM-dd'))"
+    """A ``yyyy-MM-dd`` string as a date (no time zone involved); NULL if not a valid date."""
+    return f"try_to_date({c}, 'yyyy-MM-dd')"
 
 
 STG_FLIGHT_COLUMNS = [
