@@ -62,7 +62,11 @@ def with_positions(df: DataFrame, order: list[Column], name: str = "position",
                    start: int = 0, checkpoint: bool = False) -> DataFrame:
     """Add ``name``: the row's rank in the total order ``order`` (``start``-based).
 
-    Rows equal in every sort key get distinct, consecutive positions.
+    Rows equal in every sort key get distinct, consecutive positions.  The
+    sorted rows are kept either in the session cache (default; release them
+    with ``spark.catalog.clearCache()``) or, with ``checkpoint=True``, as a
+    reliable checkpoint in the shared checkpoint folder -- the choice for
+    large inputs.
     """
     numbered = _fix(df.orderBy(*order).withColumn("_rid", F.monotonically_increasing_id()),
                     checkpoint)
