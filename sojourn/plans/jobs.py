@@ -216,10 +216,12 @@ def build_models(spark: SparkSession, warehouse: str) -> BuildResult:
          f"{INTERMEDIATE}.int_monthly_flight"),
         (I.int_monthly_hotel(spine, S.stg_monthly_hotel(raw["monthly_hotel"])),
          f"{INTERMEDIATE}.int_monthly_hotel"),
-        (M.mart_hist_flight(raw["hist_flight"]), f"{MARTS}.mart_hist_flight"),
+        (M.sort_output(M.mart_hist_flight(raw["hist_flight"]), "location", "fetch_date"),
+         f"{MARTS}.mart_hist_flight"),
     ])
-    best = _save(M.mart_best_time_from_models(flight, S.stg_monthly_weather(raw["monthly_weather"]),
-                                              hotel), f"{MARTS}.mart_best_time")
+    best = _save(M.sort_output(
+        M.mart_best_time_from_models(flight, S.stg_monthly_weather(raw["monthly_weather"]), hotel),
+        "location", "months"), f"{MARTS}.mart_best_time")
     report = _save(Q.quality_report(best, hist), f"{MARTS}.quality_report")
     return BuildResult(best, hist, report, Q.failed_checks(report))
 
@@ -278,9 +280,17 @@ def refresh_from_responses(spark: SparkSession, responses: DataFrame,
         if not table_exists(spark, f"{RAW}.{name}"):
             save_table(spark.createDataFrame([], RAW_SCHEMAS[name]), f"{RAW}.{name}", "append")
     built = build_models(spark, warehouse)
+    log_run(spark, "refresh", built.failed)
     return RefreshResult(built.mart_best_time, built.report, quarantine, built.failed)
 
 
+def log_run(spark: SparkSession, job: str, failed: list[tuple[str, int]]) -> None:
+    """Append the run's outcome to ``MARTS.run_log``: failed when any check has violations."""
+    row = [(job, not failed, [f"{name}={n}" for name, n in failed])]
+    entry = spark.createDataFrame(row, "job string, passed boolean, failed_checks array<string>")
+    save_table(entry.withColumn("run_at", F.localtimestamp()), f"{MARTS}.run_log", "append")
+
+
 def refresh_best_time(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Full load over ``folder``'s responses; returns the published best-time mart."""
     warehouse = warehouse or scratch_path(spark, "warehouse")

@@ -156,6 +156,15 @@ def mart_best_time_from_models(int_flight: DataFrame, weather: DataFrame,
     return rank_all_rows(scored).select(*BEST_TIME_COLUMNS)
 
 
+def sort_output(df: DataFrame, *keys: str) -> DataFrame:
+    """Order a published model by its keys (for example location, then month or date).
+
+    A range-partitioned sort: the written files are clustered by the keys, so
+    readers filtering on a destination skip most of them.
+    """
+    return df.orderBy(*keys)
+
+
 def rescore_with_weights(monthly_weather: DataFrame, monthly_flight: DataFrame,
                          monthly_hotel: DataFrame, w_temp: float = 0.30,
                          w_temp_min: float = 0.25, w_rain: float = 0.25, w_sun: float = 0.20,
