@@ -52,6 +52,8 @@ def test_refresh_replaces_snapshots_and_keeps_history(spark, sf001, tmp_folder):
     assert _rows(result.mart_best_time.drop("best_time_rank")) == _rows(expected.drop("best_time_rank"))
     assert result.quarantine.count() == L.quarantine_bad_payloads(responses).count()
     assert result.report.count() == 25 and result.ok == (not result.failed)
+    log = spark.table("MARTS.run_log").collect()
+    assert [(r["job"], r["passed"]) for r in log] == [("refresh", result.ok)]
 
 
 def test_full_refresh_keeps_schema_and_history(spark, sf001, tmp_folder):
