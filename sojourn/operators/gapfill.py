@@ -8,10 +8,10 @@ The neighbour search runs in two levels instead of one window over a whole
 destination:
 
 1. Rows are hash-partitioned by (location, month), which splits even a hot
-   destination twelve ways.  Within a (location, month) the nearest
-   earlier/later non-null value comes from running windows ordered by load
-   time; a second window over the peer group (a range frame of the current
-   load time) gives every peer the value seen by the first of them.
+   destination twelve ways.  Within a (location, month) loads are numbered
+   in time order, and running windows over range frames of that number give
+   the nearest earlier/later non-null value, so peers (rows of the same
+   load) never count.
 2. One summary row per (location, month) -- computed on the same
    partitioning, so without another shuffle -- carries the month's last and
    first non-null values to the neighbouring months.  That window holds one
@@ -32,32 +32,33 @@ def neighbour_values(df: DataFrame, value: str, order_key: str | Column, tie_key
                      group: str = "location") -> DataFrame:
     """Add ``prev_value`` and ``next_value``: nearest earlier/later non-null ``value``.
 
-    ``order_key`` is a column name (or expression) ordering the months.  The
-    rows are shuffled once, by (group, order key); everything within a month
-    is a window over that partitioning, and only one summary row per month
-    travels further.
+    ``order_key`` is a column name (or expression) ordering the months; rows
+    of one month are ordered by ``tie_key`` (the load time), and rows of the
+    same month and load time are peers that never see each other.  When an
+    earlier (later) load holds several different prices, the previous value
+    is its highest (the next value its lowest), so the result never depends
+    on row order.  The rows are shuffled once, by (group, order key);
+    everything within a month is a window over that partitioning, and only
+    one summary row per month travels further.
     """
-    key = F.col(order_key) if isinstance(order_key, str) else order_key
-    keyed = df.withColumn("_okey", key) if not isinstance(order_key, str) else df
-    okey = "_okey" if not isinstance(order_key, str) else order_key
+    keyed = df if isinstance(order_key, str) else df.withColumn("_okey", order_key)
+    okey = order_key if isinstance(order_key, str) else "_okey"
     v, t = F.col(value), F.col(tie_key)
     within = Window.partitionBy(group, okey)
-    up, down = within.orderBy(t.asc()), within.orderBy(t.desc())
-    # Running last non-null over the rows strictly before, then the value at
-    # the first row of the peer group (same load time), so peers never count.
-    inner = (keyed
-             .withColumn("_p", F.last(v, ignorenulls=True).over(
-                 up.rowsBetween(Window.unboundedPreceding, -1)))
-             .withColumn("_n", F.last(v, ignorenulls=True).over(
-                 down.rowsBetween(Window.unboundedPreceding, -1)))
-             .withColumn("_prev_in", F.first("_p").over(
-                 up.rangeBetween(Window.currentRow, Window.currentRow)))
-             .withColumn("_next_in", F.first("_n").over(
-                 down.rangeBetween(Window.currentRow, Window.currentRow))))
-    has_value = v.isNotNull()
+    load = Window.partitionBy(group, okey, tie_key)
+    # Loads numbered 1, 2, ... in time order; range frames over that number
+    # reach exactly the strictly earlier (or later) loads.
+    numbered = keyed.select(
+        "*", F.dense_rank().over(within.orderBy(t.asc_nulls_first())).alias("_load"),
+        F.max(v).over(load).alias("_load_max"), F.min(v).over(load).alias("_load_min"))
+    earlier = within.orderBy(F.col("_load").asc()).rangeBetween(Window.unboundedPreceding, -1)
+    later = within.orderBy(F.col("_load").desc()).rangeBetween(Window.unboundedPreceding, -1)
+    inner = numbered.select(
+        "*", F.last("_load_max", ignorenulls=True).over(earlier).alias("_prev_in"),
+        F.last("_load_min", ignorenulls=True).over(later).alias("_next_in"))
+    stamp = F.when(v.isNotNull(), F.struct(t.alias("t"), v.alias("v")))
     months = (inner.groupBy(group, okey)
-              .agg(F.max_by(v, F.when(has_value, t)).alias("_last_nn"),
-                   F.min_by(v, F.when(has_value, t)).alias("_first_nn")))
+              .agg(F.max_by(v, stamp).alias("_last_nn"), F.min_by(v, stamp).alias("_first_nn")))
     across = Window.partitionBy(group)
     before = across.orderBy(F.col(okey).asc()).rowsBetween(Window.unboundedPreceding, -1)
     after = across.orderBy(F.col(okey).desc()).rowsBetween(Window.unboundedPreceding, -1)
@@ -68,8 +69,8 @@ def neighbour_values(df: DataFrame, value: str, order_key: str | Column, tie_key
     out = (inner.join(carried, [group, okey], "left")
            .withColumn("prev_value", F.coalesce("_prev_in", "_prev_out"))
            .withColumn("next_value", F.coalesce("_next_in", "_next_out")))
-    return out.drop("_p", "_n", "_prev_in", "_next_in", "_prev_out", "_next_out",
-                    *(["_okey"] if okey == "_okey" else []))
+    return out.drop("_load", "_load_max", "_load_min", "_prev_in", "_next_in", "_prev_out",
+                    "_next_out", *(["_okey"] if okey == "_okey" else []))
 
 
 def midpoint(prev: Column, nxt: Column, precision: int = 10) -> Column:

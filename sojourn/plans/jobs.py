@@ -146,17 +146,17 @@ def _gap_fill_view_sql(table: str, extra: str) -> str:
     WITH staged AS (
       SELECT months, {money} AS price, {extra} location, fetched_at FROM {RAW}.{table}
     ),
-    peers AS (
-      SELECT location, months, fetched_at, max(price) AS pv FROM staged
+    loads AS (
+      SELECT location, months, fetched_at, max(price) AS high, min(price) AS low FROM staged
       GROUP BY location, months, fetched_at
     ),
     neighbours AS (
       SELECT location, months, fetched_at,
-        last(pv, true) OVER (PARTITION BY location ORDER BY months, fetched_at
+        last(high, true) OVER (PARTITION BY location ORDER BY months, fetched_at
           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_value,
-        last(pv, true) OVER (PARTITION BY location ORDER BY months DESC, fetched_at DESC
+        last(low, true) OVER (PARTITION BY location ORDER BY months DESC, fetched_at DESC
           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS next_value
-      FROM peers
+      FROM loads
     ),
     means AS (
       SELECT location, try_divide(sum(price), count(price)) AS m FROM staged GROUP BY location

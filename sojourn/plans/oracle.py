@@ -45,15 +45,24 @@ def _gap_fill_cte(table: str, extra: str, order: str = "months") -> str:
     staged_{table} AS (
       SELECT months, {_cents('price')} AS pc, {extra} location, fetched_at FROM {table}
     ),
+    loads_{table} AS (
+      SELECT location, months, fetched_at, max(pc) AS high, min(pc) AS low
+      FROM staged_{table} GROUP BY location, months, fetched_at
+    ),
+    around_{table} AS (
+      SELECT location, months, fetched_at,
+        last_value(high IGNORE NULLS) OVER (PARTITION BY location ORDER BY {order}, fetched_at
+          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_c,
+        first_value(low IGNORE NULLS) OVER (PARTITION BY location ORDER BY {order}, fetched_at
+          ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS next_c
+      FROM loads_{table}
+    ),
     nb_{table} AS (
-      SELECT *,
-        last_value(pc IGNORE NULLS) OVER (PARTITION BY location ORDER BY {order}, fetched_at
-          RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW EXCLUDE GROUP) AS prev_c,
-        first_value(pc IGNORE NULLS) OVER (PARTITION BY location ORDER BY {order}, fetched_at
-          RANGE BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING EXCLUDE GROUP) AS next_c,
-        sum(pc) OVER (PARTITION BY location) AS sum_c,
-        count(pc) OVER (PARTITION BY location) AS n_c
-      FROM staged_{table}
+      SELECT s.*, a.prev_c, a.next_c,
+        sum(s.pc) OVER (PARTITION BY s.location) AS sum_c,
+        count(s.pc) OVER (PARTITION BY s.location) AS n_c
+      FROM staged_{table} s JOIN around_{table} a
+        ON s.location = a.location AND s.months = a.months AND s.fetched_at = a.fetched_at
     ),
     stg_{table} AS (
       SELECT *, pc IS NULL AS is_stg_imputed, coalesce(pc, {mid}, prev_c, next_c, {mean}) AS imp_c
@@ -497,13 +506,22 @@ joined AS (
   SELECT s.location, s.months, {_cents('f.price')} AS pc, f.fetched_at, {CALENDAR_INDEX} AS idx
   FROM spine s LEFT JOIN monthly_flight f ON s.location = f.location AND s.months = f.months
 ),
+loads AS (
+  SELECT location, months, idx, fetched_at, max(pc) AS high, min(pc) AS low
+  FROM joined GROUP BY location, months, idx, fetched_at
+),
+around AS (
+  SELECT location, months, fetched_at,
+    last_value(high IGNORE NULLS) OVER (PARTITION BY location ORDER BY idx, fetched_at NULLS FIRST
+      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_c,
+    first_value(low IGNORE NULLS) OVER (PARTITION BY location ORDER BY idx, fetched_at NULLS FIRST
+      ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS next_c
+  FROM loads
+),
 nb AS (
-  SELECT *,
-    last_value(pc IGNORE NULLS) OVER (PARTITION BY location ORDER BY idx, fetched_at
-      RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW EXCLUDE GROUP) AS prev_c,
-    first_value(pc IGNORE NULLS) OVER (PARTITION BY location ORDER BY idx, fetched_at
-      RANGE BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING EXCLUDE GROUP) AS next_c
-  FROM joined
+  SELECT j.*, a.prev_c, a.next_c
+  FROM joined j JOIN around a ON j.location = a.location AND j.months = a.months
+    AND j.fetched_at IS NOT DISTINCT FROM a.fetched_at
 )
 SELECT location, months, {_dec('pc')} AS price,
   {_dec("coalesce(pc, CASE WHEN prev_c IS NOT NULL AND next_c IS NOT NULL THEN " + _half_up_div('prev_c + next_c', '2') + " END, prev_c, next_c)")} AS avg_flight_price,
