@@ -74,4 +74,4 @@ def mean_of(values: Column) -> Column:
     """Mean of the non-null doubles of an array column; NULL when there are none."""
     kept = F.filter(values, lambda x: x.isNotNull())
     total = F.aggregate(kept, F.lit(0.0).cast("double"), lambda acc, x: acc + x.cast("double"))
-    return F.when(F.size(kept) > 0, total / F.size(kept))
+    return F.when(F.array_size(kept) > 0, total / F.array_size(kept))

@@ -154,7 +154,7 @@ def monthly_weather_rows(parsed: DataFrame) -> DataFrame:
     rows = usable.select(
         "response_id", "location", "fetched_at",
         F.explode(F.concat(F.transform(days, day_row),
-                           F.coalesce(F.transform(F.when(F.size(days) > 0, months), month_row),
+                           F.coalesce(F.transform(F.when(F.array_size(days) > 0, months), month_row),
                                       F.array()))).alias("r"))
     means = rows.groupBy("response_id", "location", "fetched_at", F.col("r.month").alias("month")).agg(
         F.max("r.latitude").alias("latitude"), F.max("r.longitude").alias("longitude"),
@@ -228,12 +228,12 @@ def offer_list_cutoffs(responses: DataFrame) -> DataFrame:
     flights = P.rows_where(
         P.parse_flight_offers(responses), _passed_shared_checks(),
         "response_id", "location", "kind", "listed",
-        F.when(F.col("reason").isNull(), F.size("offers")).otherwise(0).cast("int").alias("kept"),
+        F.when(F.col("reason").isNull(), F.array_size("offers")).otherwise(0).cast("int").alias("kept"),
         "cut_at")
     hotels = P.rows_where(
         P.parse_hotel_offers(responses), _passed_shared_checks(),
         "response_id", "location", "kind", "listed",
-        F.when(F.col("reason").isNull(), F.size("properties")).otherwise(0).cast("int").alias("kept"),
+        F.when(F.col("reason").isNull(), F.array_size("properties")).otherwise(0).cast("int").alias("kept"),
         "cut_at")
     return flights.unionByName(hotels)
 

@@ -77,7 +77,7 @@ def location_variants(tables: dict[str, DataFrame]) -> DataFrame:
     return (spellings.groupBy(canonical_place("location").alias("canonical"))
             .agg(F.array_sort(F.collect_set("location")).alias("spellings"),
                  F.sum("_n").cast("long").alias("n_rows"))
-            .where(F.size("spellings") >= 2))
+            .where(F.array_size("spellings") >= 2))
 
 
 def repeated_loads(tables: dict[str, DataFrame]) -> DataFrame:

@@ -127,7 +127,7 @@ def weather_overflows(weather: DataFrame) -> DataFrame:
     flagged = weather.withColumn("overflow_columns", F.filter(F.array(*[
         F.when(F.col(c).isNotNull() & F.expr(_money(c, p, s)).isNull(), F.lit(c))
         for c, p, s in checks]), lambda x: x.isNotNull()))
-    return flagged.where(F.size("overflow_columns") > 0)
+    return flagged.where(F.array_size("overflow_columns") > 0)
 
 
 def stg_monthly_weather(monthly_weather: DataFrame) -> DataFrame:

@@ -127,7 +127,7 @@ def parse_flight_offers(responses: DataFrame) -> DataFrame:
     parsed = staged.select(*RESPONSE_KEYS, "_generic", "_raw", "_cut", offers.alias("offers"))
 
     def no_legs(o: Column) -> Column:
-        return F.coalesce(F.size(o["flights"]), F.lit(0)) < 1
+        return F.coalesce(F.array_size(o["flights"]), F.lit(0)) < 1
 
     def no_times(o: Column) -> Column:
         leg = F.get(o["flights"], 0)
@@ -139,7 +139,7 @@ def parse_flight_offers(responses: DataFrame) -> DataFrame:
               .when(F.coalesce(F.exists("offers", no_times), F.lit(False)), F.lit("missing_leg_time")))
     return parsed.select(
         *RESPONSE_KEYS, "offers",
-        F.coalesce(F.size("_raw"), F.lit(0)).cast("int").alias("listed"),
+        F.coalesce(F.array_size("_raw"), F.lit(0)).cast("int").alias("listed"),
         F.when(F.col("_cut") > 0, F.col("_cut") - 1).cast("int").alias("cut_at"),
         reason.alias("reason"))
 
@@ -162,16 +162,16 @@ def parse_hotel_offers(responses: DataFrame, kind: str = HOTEL_OFFERS) -> DataFr
               .when(F.col("_raw").isNull(), F.lit("no_properties")))
     return staged.select(
         *RESPONSE_KEYS, props.alias("properties"),
-        F.coalesce(F.size("_raw"), F.lit(0)).cast("int").alias("listed"),
+        F.coalesce(F.array_size("_raw"), F.lit(0)).cast("int").alias("listed"),
         F.when(F.col("_cut") > 0, F.col("_cut") - 1).cast("int").alias("cut_at"),
         reason.alias("reason"))
 
 
 def _equal_lengths(arrays: list[Column]) -> Column:
-    first = F.size(arrays[0])
+    first = F.array_size(arrays[0])
     cond = F.lit(True)
     for a in arrays[1:]:
-        cond = cond & (F.size(a) == first)
+        cond = cond & (F.array_size(a) == first)
     return cond
 
 
@@ -246,7 +246,7 @@ def rejection_reason() -> Column:
     offers = F.transform(_prefix(flights, cut), lambda o: F.from_json(o, OFFER_SCHEMA))
 
     def no_legs(o: Column) -> Column:
-        return F.coalesce(F.size(o["flights"]), F.lit(0)) < 1
+        return F.coalesce(F.array_size(o["flights"]), F.lit(0)) < 1
 
     def no_times(o: Column) -> Column:
         leg = F.get(o["flights"], 0)
