@@ -1,9 +1,9 @@
 """Numeric column expressions: rounding rules, money casts and safe division.
 
-Two rounding rules are in use.  Warehouse-style models round half away from
+Two rounding rules are in use.  The layered models round half away from
 zero; the standalone scoring and the loaders round half to even.  For doubles
-both scale by a power of ten and round to an integer, which is how the
-warehouse and NumPy treat binary fractions; for decimals ``round`` is exact.
+both scale by a power of ten and round to an integer, as common SQL engines
+and NumPy do with binary fractions; for decimals ``round`` is exact.
 """
 
 from __future__ import annotations
