@@ -541,6 +541,38 @@ SELECT location, hour_date, hours, min_temp, max_temp,
   CASE WHEN pn > 0 THEN {_cents_of('ps', '1')} END AS precipitation
 FROM days"""
 
+# Bodies that are JSON objects (NULL otherwise), so JSON paths are only applied to those.
+_VALID = "(SELECT *, CASE WHEN json_valid(body) THEN body END AS vb FROM responses)"
+_OBJECTS = f"(SELECT *, CASE WHEN json_type(vb) = 'OBJECT' THEN vb END AS ob FROM {_VALID})"
+_USABLE = "coalesce(NOT list_contains(json_keys(ob), 'error'), false)"
+PARSE_PRICE_INSIGHTS = f"""
+WITH r AS (
+  SELECT *, {_USABLE} AND coalesce(json_type(json_extract(ob, '$.price_insights')) = 'OBJECT', false) AS ok
+  FROM {_OBJECTS} WHERE kind = 'price_insights'
+)
+SELECT response_id, location, start_date, end_date, fetched_at, ok,
+  CASE WHEN ok THEN TRY_CAST(json_extract(ob, '$.price_insights.lowest_price') AS DOUBLE) END AS lowest_price,
+  CASE WHEN ok THEN json_extract_string(ob, '$.price_insights.price_level') END AS price_level,
+  CASE WHEN ok THEN TRY_CAST(json_extract(ob, '$.price_insights.typical_price_range[0]') AS DOUBLE) END AS typical_low,
+  CASE WHEN ok THEN TRY_CAST(json_extract(ob, '$.price_insights.typical_price_range[1]') AS DOUBLE) END AS typical_high
+FROM r"""
+LOAD_MONTHLY_FLIGHT = f"""
+WITH p AS ({PARSE_PRICE_INSIGHTS})
+SELECT location, strftime(start_date, '%B') AS months, round_even(lowest_price * 100, 0) / 100 AS price,
+  price_level AS price_range, fetched_at
+FROM p"""
+LOAD_MONTHLY_HOTEL = f"""
+WITH r AS (
+  SELECT *, {_USABLE} AND coalesce(json_type(json_extract(ob, '$.properties')) = 'ARRAY', false) AS ok
+  FROM {_OBJECTS} WHERE kind = 'hotel_monthly'
+)
+SELECT location, strftime(start_date, '%B') AS months,
+  CASE WHEN ok THEN round_even(list_avg(list_transform(
+    json_extract(ob, '$.properties[*].total_rate.extracted_lowest'),
+    lambda x: TRY_CAST(x AS DOUBLE))) * 100, 0) / 100 END AS price,
+  fetched_at
+FROM r"""
+
 ORACLE_SQL: dict[str, str] = {
     "stg_hist_flight": STG_HIST_FLIGHT,
     "mart_hist_flight": MART_HIST_FLIGHT,
@@ -580,4 +612,7 @@ ORACLE_SQL: dict[str, str] = {
     "quality_gate": QUALITY_GATE,
     "fill_price_gaps_calendar": FILL_PRICE_GAPS_CALENDAR,
     "hourly_weather_daily_summary": HOURLY_WEATHER_DAILY_SUMMARY,
+    "parse_price_insights": PARSE_PRICE_INSIGHTS,
+    "load_monthly_flight": LOAD_MONTHLY_FLIGHT,
+    "load_monthly_hotel": LOAD_MONTHLY_HOTEL,
 }
