@@ -573,6 +573,38 @@ SELECT location, strftime(start_date, '%B') AS months,
   fetched_at
 FROM r"""
 
+LOAD_HOURLY_WEATHER = f"""
+WITH r AS (
+  SELECT *, {_USABLE}
+    AND coalesce(json_type(json_extract(ob, '$.hourly.time')) = 'ARRAY', false)
+    AND coalesce(json_type(json_extract(ob, '$.hourly.temperature_2m')) = 'ARRAY', false)
+    AND coalesce(json_type(json_extract(ob, '$.hourly.precipitation')) = 'ARRAY', false) AS has_arrays
+  FROM {_OBJECTS} WHERE kind = 'hourly_weather'
+),
+ok AS (
+  SELECT * FROM r WHERE has_arrays
+    AND json_array_length(ob, '$.hourly.time') = json_array_length(ob, '$.hourly.temperature_2m')
+    AND json_array_length(ob, '$.hourly.time') = json_array_length(ob, '$.hourly.precipitation')
+),
+hours AS (
+  SELECT location, fetched_at, ob,
+    unnest(json_extract_string(ob, '$.hourly.time[*]')) AS t,
+    unnest(json_extract(ob, '$.hourly.temperature_2m[*]')) AS temp,
+    unnest(json_extract(ob, '$.hourly.precipitation[*]')) AS rain
+  FROM ok
+)
+SELECT location,
+  round_even(TRY_CAST(json_extract(ob, '$.latitude') AS DOUBLE) * 100, 0) / 100 AS latitude,
+  round_even(TRY_CAST(json_extract(ob, '$.longitude') AS DOUBLE) * 100, 0) / 100 AS longitude,
+  TRY_CAST(json_extract(ob, '$.elevation') AS DOUBLE) AS elevation,
+  CAST(TRY_CAST(t AS TIMESTAMP) AS DATE) AS hour_date, strftime(TRY_CAST(t AS TIMESTAMP), '%H:%M:%S') AS hour_time,
+  TRY_CAST(temp AS DOUBLE) AS hour_temp, TRY_CAST(rain AS DOUBLE) AS hour_precipitation, fetched_at
+FROM hours"""
+
+STREAM_HOURLY_WEATHER = ("WITH loaded AS (" + LOAD_HOURLY_WEATHER + "), "
+                         + LATEST_HOURLY_WEATHER.strip().removeprefix("WITH ")
+                         .replace("FROM weather", "FROM loaded"))
+
 ORACLE_SQL: dict[str, str] = {
     "stg_hist_flight": STG_HIST_FLIGHT,
     "mart_hist_flight": MART_HIST_FLIGHT,
@@ -615,4 +647,6 @@ ORACLE_SQL: dict[str, str] = {
     "parse_price_insights": PARSE_PRICE_INSIGHTS,
     "load_monthly_flight": LOAD_MONTHLY_FLIGHT,
     "load_monthly_hotel": LOAD_MONTHLY_HOTEL,
+    "load_hourly_weather": LOAD_HOURLY_WEATHER,
+    "stream_hourly_weather": STREAM_HOURLY_WEATHER,
 }

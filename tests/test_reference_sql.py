@@ -10,6 +10,7 @@ import pytest
 from compare import duckdb_rows, diff
 from sojourn.plans import from_folder
 from sojourn.plans.oracle import ORACLE_SQL
+from sojourn.streaming import runs
 
 # Queries whose rank column numbers every row once.
 NUMBERS_ALL_ROWS = {"mart_best_time": "best_time_rank", "rescore_with_weights": "best_time_rank"}
@@ -36,7 +37,8 @@ def _approx_equal(spark_rows, oracle_rows) -> str:
 
 @pytest.mark.parametrize("name", sorted(ORACLE_SQL))
 def test_query_matches_reference_sql(spark, sf001, name):
-    df = getattr(from_folder, name)(spark, sf001)
+    query = getattr(from_folder, name, None) or getattr(runs, name)
+    df = query(spark, sf001)
     columns, oracle_rows = duckdb_rows(sf001, ORACLE_SQL[name])
     assert columns == df.columns
     rows = [tuple(r) for r in df.collect()]
