@@ -605,6 +605,34 @@ STREAM_HOURLY_WEATHER = ("WITH loaded AS (" + LOAD_HOURLY_WEATHER + "), "
                          + LATEST_HOURLY_WEATHER.strip().removeprefix("WITH ")
                          .replace("FROM weather", "FROM loaded"))
 
+FARE_SNAPSHOT_RUN = f"""
+WITH r AS (
+  SELECT *, {_USABLE} AND coalesce(json_type(json_extract(ob, '$.other_flights')) = 'ARRAY', false) AS ok
+  FROM {_OBJECTS} WHERE kind = 'flight_offers'
+),
+listed AS (
+  SELECT *, json_extract(ob, '$.other_flights[*]') AS offers FROM r WHERE ok
+),
+cut AS (
+  SELECT *, list_position(list_transform(offers, lambda e: coalesce(
+      list_contains(json_keys(e), 'price') AND list_contains(json_keys(e), 'flights'), false)), false) AS c
+  FROM listed
+),
+kept AS (
+  SELECT *, CASE WHEN c IS NULL OR c = 0 THEN offers ELSE offers[1:c - 1] END AS k FROM cut
+),
+checked AS (
+  SELECT *, list_bool_or(list_transform(k, lambda e:
+      coalesce(json_array_length(e, '$.flights'), 0) < 1
+      OR json_extract_string(e, '$.flights[0].departure_airport.time') IS NULL
+      OR json_extract_string(e, '$.flights[0].arrival_airport.time') IS NULL)) AS bad
+  FROM kept
+)
+SELECT location,
+  round_even(list_avg(list_transform(k, lambda e: TRY_CAST(json_extract(e, '$.price') AS DOUBLE))) * 100, 0) / 100 AS price,
+  fetched_at
+FROM checked WHERE NOT coalesce(bad, false)"""
+
 ORACLE_SQL: dict[str, str] = {
     "stg_hist_flight": STG_HIST_FLIGHT,
     "mart_hist_flight": MART_HIST_FLIGHT,
@@ -649,4 +677,6 @@ ORACLE_SQL: dict[str, str] = {
     "load_monthly_hotel": LOAD_MONTHLY_HOTEL,
     "load_hourly_weather": LOAD_HOURLY_WEATHER,
     "stream_hourly_weather": STREAM_HOURLY_WEATHER,
+    "fare_snapshot_run": FARE_SNAPSHOT_RUN,
+    "stream_fare_snapshots": FARE_SNAPSHOT_RUN,
 }
