@@ -21,15 +21,15 @@ from pyspark.sql import functions as F
 from sojourn.llm.words import find_words, mix, text_slices
 
 MAX_DISTANCE = 0.25
-WALKS = 3
-STEPS = 12
+WALKS = 2
+STEPS = 16
 #: Sampled steps of each walk, one tuple per table.
-SAMPLES = ((0, 4, 9), (1, 6, 11), (2, 5, 8), (3, 7, 10))
+SAMPLES = ((0, 3, 6, 10, 15), (1, 4, 8, 11, 14), (2, 5, 9, 12, 15), (0, 5, 7, 11, 13))
 ITEM_STRIDE = 3
 #: Words of benchmark items that one pass over the documents broadcasts at most.
 BLOCK_WORDS = 1_000_000
 
-_SHORTEST = 8
+_SHORTEST = 9
 _FILTER_BITS = 22
 
 # Words are compared without case and ASCII punctuation, so a copied item that was capitalised,

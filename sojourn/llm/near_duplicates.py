@@ -349,3 +349,20 @@ def near_duplicate_groups(
         F.when(F.col("root").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
         .alias("component_id"),
     )
+
+
+def keep_first(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
+    """One row of docs for each group of near duplicates, that with the smallest doc_id.
+
+    Documents without words stay, as does every row without doc_id. Of rows that repeat a doc_id one
+    is kept.
+    """
+    groups = store(near_duplicate_groups(docs, size, percent), "groups")
+    later = groups.where("doc_id != component_id").select("doc_id").distinct()
+    kept = docs.join(later, "doc_id", "left_anti").select(docs.columns)
+    repeated = groups.groupBy("doc_id").count().where("count > 1 and doc_id is not null")
+    if repeated.isEmpty():
+        return kept
+    once = kept.join(repeated, "doc_id", "left_anti").select(docs.columns)
+    again = kept.join(repeated, "doc_id", "left_semi").select(docs.columns)
+    return once.union(again.dropDuplicates(["doc_id"]))
