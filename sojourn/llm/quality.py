@@ -20,6 +20,8 @@ from sojourn.llm.words import text_slices
 
 #: Labelled documents of each class that are fitted at most.
 SAMPLE_PER_CLASS = 2000
+#: Commonest trigrams of the sample, from which the space is built.
+TRIGRAMS = 2048
 DIMENSIONS = 64
 NEIGHBOURS = 25
 SHARPNESS = 16
@@ -83,18 +85,21 @@ class Voters:
 
 def fit_voters(texts: list[str], labels: list[int]) -> Voters:
     """Latent semantic vectors of labelled texts; without any, every score is one half."""
-    everything = np.arange(_CLASSES**3)
-    parts = [
-        _counts(data, offsets, everything, _CLASSES**3).astype(np.float32)
-        for _, data, offsets in text_slices(pa.array(texts, pa.string()))
-    ]
-    counts = np.concatenate(parts) if parts else np.zeros((0, _CLASSES**3), dtype=np.float32)
-    documents = (counts > 0).sum(axis=0)
-    used = np.flatnonzero(documents >= min(3, max(len(texts), 1)))
-    column = np.full(_CLASSES**3, len(used))
+    column = np.arange(_CLASSES**3)
+    slices = [x[1:] for x in text_slices(pa.array(texts, pa.string()), 1 << 17)]
+    documents = np.zeros(len(column), dtype=np.int64)
+    for data, offsets in slices:
+        documents += (_counts(data, offsets, column, len(column)) > 0).sum(axis=0)
+    used = np.sort(np.argsort(-documents, kind="stable")[:TRIGRAMS])
+    column = np.full(len(column), len(used))
     column[used] = np.arange(len(used))
+    counts = np.zeros((len(texts), len(used)), dtype=np.float32)
+    row = 0
+    for data, offsets in slices:
+        counts[row : row + len(offsets) - 1] = _counts(data, offsets, column, len(used))
+        row += len(offsets) - 1
     weights = np.log((1 + len(texts)) / (1 + documents[used])) + 0.1
-    shares = np.sqrt(counts[:, used] / np.maximum(counts[:, used].sum(axis=1, keepdims=True), 1))
+    shares = np.sqrt(counts / np.maximum(counts.sum(axis=1, keepdims=True), 1))
     weighted = shares * weights
     _, axes = np.linalg.eigh(weighted.T @ weighted)
     axes = axes[:, ::-1][:, :DIMENSIONS].astype(np.float32)
