@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 from sojourn.llm.stored import store
 
 
+def _state(edges: DataFrame) -> tuple:
+    """Number and order-free digest of the edges."""
+    return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first())
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """(node, root) for every node of links(a, b); root is the smallest node it can reach.
 
@@ -22,13 +27,13 @@ def connected_components(links: DataFrame) -> DataFrame:
         .distinct(),
         "links",
     )
-    state = None
+    state = _state(edges)
     while True:
         both = edges.union(edges.select("b", "a")).toDF("u", "v")
         least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
         large = (
             both.where("v > u").join(least, "u").select(F.col("v").alias("a"), F.col("m").alias("b"))
-        ).distinct()
+        )
         smallest = large.groupBy("a").agg(F.min("b").alias("m"))
         small = (
             large.join(smallest, "a")
@@ -37,10 +42,9 @@ def connected_components(links: DataFrame) -> DataFrame:
             .distinct()
         )
         edges = store(small, "links")
-        seen = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
-        if seen == state:
+        before, state = state, _state(edges)
+        if state == before:
             break
-        state = seen
     return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).union(
         edges.select("b", "b").distinct()
     )

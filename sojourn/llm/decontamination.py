@@ -85,7 +85,8 @@ def index_items(items: list[tuple[int, str]]) -> ItemIndex:
         words = _words(data, offsets)
         lengths.append(np.diff(words.first))
         hashes.append(words.hashes)
-    lengths, hashes = np.concatenate(lengths), np.concatenate(hashes)
+    lengths = np.concatenate(lengths) if items else np.zeros(0, dtype=np.int64)
+    hashes = np.concatenate(hashes) if items else np.zeros(0, dtype=np.uint64)
     first = np.concatenate(([0], np.cumsum(lengths)))
     keys, item, offset = [], [], []
     short: dict[int, dict[int, list[int]]] = {}
@@ -235,8 +236,9 @@ def find_benchmark_items(
     nothing. Repeated rows of docs are each returned; further columns are ignored.
     """
     spark = docs.sparkSession
-    found = spark.createDataFrame([], _MATCHES)
     texts = docs.select("doc_id", "text")
+    nothing = spark.sparkContext.broadcast(index_items([]))
+    found = texts.where("false").mapInArrow(_find(nothing, max_distance), _MATCHES)
     for block in _blocks(benchmark):
         index = spark.sparkContext.broadcast(index_items(block))
         found = found.union(texts.mapInArrow(_find(index, max_distance), _MATCHES))

@@ -270,7 +270,11 @@ def _set_links(sets: DataFrame, percent: int) -> DataFrame:
                                                     F.col("set_id").alias("b"))
     spokes = store(_verified(star.distinct(), sets), "spokes")
     links = spokes.where(_similar(percent)).select("a", "b")
-    roots = store(connected_components(links), "roots")
+    # Sets that link with the same smallest centre are connected and need no further comparison.
+    roots = (
+        links.union(links.selectExpr("a", "a"))
+        .toDF("root", "node").groupBy("node").agg(F.min("root").alias("root"))
+    )
 
     # Members of a key that the centre did not connect may still be similar to each other. By the
     # triangle inequality their distances from the centre then differ by the threshold at most.
@@ -326,10 +330,8 @@ def near_duplicate_groups(
     """
     spark = docs.sparkSession
     texts = docs.select("doc_id", "text")
-    _, repeated = occurrence_maps(
-        texts.mapInArrow(_sampled_bits(size, log2_bits), "bit long"), log2_bits
-    )
-    repeated = spark.sparkContext.broadcast(repeated)
+    bits = texts.mapInArrow(_sampled_bits(size, log2_bits), "bit long")
+    repeated = spark.sparkContext.broadcast(occurrence_maps(bits, log2_bits, ("often",))[0])
     by_doc = store(texts.mapInArrow(_sets(size, log2_bits, repeated), _SETS), "shingle-sets")
     sets = store(
         by_doc.where(F.size("shingles") > 0)

@@ -98,9 +98,10 @@ def fit_voters(texts: list[str], labels: list[int]) -> Voters:
     for data, offsets in slices:
         counts[row : row + len(offsets) - 1] = _counts(data, offsets, column, len(used))
         row += len(offsets) - 1
-    weights = np.log((1 + len(texts)) / (1 + documents[used])) + 0.1
-    shares = np.sqrt(counts / np.maximum(counts.sum(axis=1, keepdims=True), 1))
-    weighted = shares * weights
+    weights = (np.log((1 + len(texts)) / (1 + documents[used])) + 0.1).astype(np.float32)
+    counts /= np.maximum(counts.sum(axis=1, keepdims=True), 1)
+    weighted = np.sqrt(counts, out=counts)
+    weighted *= weights
     _, axes = np.linalg.eigh(weighted.T @ weighted)
     axes = axes[:, ::-1][:, :DIMENSIONS].astype(np.float32)
     return Voters(column, weights, axes, _unit(weighted @ axes).astype(np.float32),

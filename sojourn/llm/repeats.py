@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-LOG2_BITS = 28
+LOG2_BITS = 27
 _LOG2_CHUNK = 20
 
 
@@ -43,10 +43,12 @@ def _pack(table: pa.Table) -> pa.Table:
     )
 
 
-def occurrence_maps(bits: DataFrame, log2_bits: int = LOG2_BITS) -> tuple[np.ndarray, np.ndarray]:
+def occurrence_maps(
+    bits: DataFrame, log2_bits: int = LOG2_BITS, wanted: tuple[str, ...] = ("once", "often")
+) -> tuple[np.ndarray, ...]:
     """Packed maps of the values of column `bit` that occur at all, and more than once.
 
-    Counting and packing run on the executors; the two maps, 2 ** log2_bits bits each whatever the
+    Counting and packing run on the executors; the wanted maps, 2 ** log2_bits bits each whatever the
     size of the corpus, are what reaches the driver.
     """
     counted = bits.groupBy("bit").count()
@@ -54,13 +56,13 @@ def occurrence_maps(bits: DataFrame, log2_bits: int = LOG2_BITS) -> tuple[np.nda
         _pack, "chunk long, once binary, often binary"
     )
     size = max(1 << log2_bits, 1 << _LOG2_CHUNK) >> 3
-    once, often = np.zeros(size, dtype=np.uint8), np.zeros(size, dtype=np.uint8)
+    maps = tuple(np.zeros(size, dtype=np.uint8) for _ in wanted)
     width = 1 << (_LOG2_CHUNK - 3)
-    for row in packed.collect():
-        place = slice(row["chunk"] * width, (row["chunk"] + 1) * width)
-        once[place] = np.frombuffer(row["once"], dtype=np.uint8)
-        often[place] = np.frombuffer(row["often"], dtype=np.uint8)
-    return once, often
+    for row in packed.select("chunk", *wanted).collect():
+        for name, found in zip(wanted, maps):
+            start = row["chunk"] * width
+            found[start : start + width] = np.frombuffer(row[name], dtype=np.uint8)
+    return maps
 
 
 def bit_rows(positions: np.ndarray) -> Iterator[pa.RecordBatch]:
