@@ -28,10 +28,11 @@ from sojourn.llm.words import find_words, mix, text_slices
 SHINGLE_WORDS = 5
 PERCENT = 80
 
-# One shingle in eight is sampled for the screen. A set with at least 32 sampled shingles of which
-# under a quarter occur elsewhere has no partner: were there one, four fifths of them would occur
-# elsewhere on average, and so few would by a chance below 1e-11. Smaller sets are not screened.
-_SAMPLED = np.uint64(8)
+# A sample of the shingles serves for the screen: every second one of small sets, one in eight of
+# others. A set with at least 32 sampled shingles of which under a quarter occur elsewhere has no
+# partner: were there one, four fifths of them would occur elsewhere on average, and so few would by
+# a chance below 1e-11. Sets with fewer sampled shingles are not screened.
+_SMALL = 256
 _SCREENED_FROM = 32
 
 # What a false candidate costs in join keys, in choosing the segments of a band.
@@ -100,11 +101,18 @@ def _shingle_sets(
         yield row, shingles, np.searchsorted(text, np.arange(len(offsets)))
 
 
-def _sampled_bits(size: int, log2_bits: int) -> Callable:
+def _sampled(shingles: np.ndarray, count: np.ndarray, small: int) -> np.ndarray:
+    return shingles % np.repeat(np.where(count < small, 2, 8), count).astype(np.uint64) == 0
+
+
+def _sampled_bits(size: int, percent: int, log2_bits: int) -> Callable:
+    largest_partner = _SMALL * 100 // percent + 1
+
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, shingles, _ in _shingle_sets(batch, size):
-                yield from bit_rows(bit_of(shingles[shingles % _SAMPLED == 0], log2_bits))
+            for _, shingles, offsets in _shingle_sets(batch, size):
+                sampled = _sampled(shingles, np.diff(offsets), largest_partner)
+                yield from bit_rows(bit_of(shingles[sampled], log2_bits))
 
     return emit
 
@@ -119,7 +127,7 @@ def _sets(size: int, log2_bits: int, repeated) -> Callable:
         for batch in batches:
             for row, shingles, offsets in _shingle_sets(batch, size):
                 count = np.diff(offsets)
-                sampled = shingles % _SAMPLED == 0
+                sampled = _sampled(shingles, count, _SMALL)
                 seen = np.zeros(len(shingles), dtype=np.int64)
                 seen[sampled] = look_up(repeated.value, bit_of(shingles[sampled], log2_bits))
                 sums = [np.concatenate(([0], np.cumsum(x))) for x in (sampled, seen)]
@@ -318,7 +326,7 @@ def near_duplicate_groups(
     docs: DataFrame,
     size: int = SHINGLE_WORDS,
     percent: int = PERCENT,
-    log2_bits: int = LOG2_BITS,
+    log2_bits: int = LOG2_BITS + 1,
 ) -> DataFrame:
     """(doc_id, n_shingles, component_id) for every row of docs(doc_id, text).
 
@@ -330,7 +338,7 @@ def near_duplicate_groups(
     """
     spark = docs.sparkSession
     texts = docs.select("doc_id", "text")
-    bits = texts.mapInArrow(_sampled_bits(size, log2_bits), "bit long")
+    bits = texts.mapInArrow(_sampled_bits(size, percent, log2_bits), "bit long")
     repeated = spark.sparkContext.broadcast(occurrence_maps(bits, log2_bits, ("often",))[0])
     by_doc = store(texts.mapInArrow(_sets(size, log2_bits, repeated), _SETS), "shingle-sets")
     sets = store(
