@@ -28,12 +28,11 @@ from sojourn.llm.words import find_words, mix, text_slices
 SHINGLE_WORDS = 5
 PERCENT = 80
 
-# A sample of the shingles serves for the screen: every second one of small sets, one in eight of
-# others. A set with at least 32 sampled shingles of which under a quarter occur elsewhere has no
-# partner: were there one, four fifths of them would occur elsewhere on average, and so few would by
-# a chance below 1e-11. Sets with fewer sampled shingles are not screened.
+# A set with a partner has at least `percent` of its shingles elsewhere in the corpus, which screens
+# most sets out. Small sets are judged by all their shingles, others by a sample of one in eight; the
+# allowance for the sample is such that a set with a partner fails by a chance below 1e-9.
 _SMALL = 256
-_SCREENED_FROM = 32
+_SAMPLE_ALLOWANCE = math.log(1e9) / 2
 
 # What a false candidate costs in join keys, in choosing the segments of a band.
 _CANDIDATE_COST = 40.0
@@ -102,7 +101,7 @@ def _shingle_sets(
 
 
 def _sampled(shingles: np.ndarray, count: np.ndarray, small: int) -> np.ndarray:
-    return shingles % np.repeat(np.where(count < small, 2, 8), count).astype(np.uint64) == 0
+    return shingles % np.repeat(np.where(count < small, 1, 8), count).astype(np.uint64) == 0
 
 
 def _sampled_bits(size: int, percent: int, log2_bits: int) -> Callable:
@@ -117,11 +116,14 @@ def _sampled_bits(size: int, percent: int, log2_bits: int) -> Callable:
     return emit
 
 
-_SETS = "doc_id long, n_shingles long, set_id long, shingles array<long>"
+_SETS = "doc_id long, n_shingles long, set_id long, own long, shingles array<long>"
 
 
-def _sets(size: int, log2_bits: int, repeated) -> Callable:
-    """Each document's set; the shingles themselves only where the screen lets them pass."""
+def _sets(size: int, percent: int, log2_bits: int, repeated) -> Callable:
+    """Each document's set, with the number of its sampled shingles that no other document has.
+
+    The shingles themselves follow only where the screen lets the set pass.
+    """
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -132,7 +134,10 @@ def _sets(size: int, log2_bits: int, repeated) -> Callable:
                 seen[sampled] = look_up(repeated.value, bit_of(shingles[sampled], log2_bits))
                 sums = [np.concatenate(([0], np.cumsum(x))) for x in (sampled, seen)]
                 of_set, elsewhere = (x[offsets[1:]] - x[offsets[:-1]] for x in sums)
-                passes = (count > 0) & ((of_set < _SCREENED_FROM) | (4 * elsewhere >= of_set))
+                allowance = np.where(
+                    count < _SMALL, 0, np.sqrt(_SAMPLE_ALLOWANCE * np.maximum(of_set, 1))
+                )
+                passes = (count > 0) & (elsewhere >= percent / 100 * of_set - allowance - 1e-9)
                 total = np.zeros(len(shingles) + 1, dtype=np.uint64)
                 np.cumsum(mix(shingles), out=total[1:])
                 identity = mix(total[offsets[1:]] - total[offsets[:-1]] + count.astype(np.uint64))
@@ -142,12 +147,13 @@ def _sets(size: int, log2_bits: int, repeated) -> Callable:
                         batch["doc_id"].slice(row, len(count)).cast(pa.int64()),
                         pa.array(count, pa.int64()),
                         pa.array(identity.view(np.int64), mask=count == 0),
+                        pa.array(of_set - elsewhere),
                         pa.ListArray.from_arrays(
                             pa.array(np.concatenate(([0], np.cumsum(kept))), pa.int32()),
                             pa.array(shingles[np.repeat(passes, count)].view(np.int64)),
                         ),
                     ],
-                    names=["doc_id", "n_shingles", "set_id", "shingles"],
+                    names=["doc_id", "n_shingles", "set_id", "own", "shingles"],
                 )
 
     return emit
@@ -235,7 +241,7 @@ def _segment_keys(percent: int) -> Callable:
 
 
 def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """pairs(a, b) of set ids with the number of shingles they share and both sizes."""
+    """pairs(a, b, ...) of set ids with the number of shingles they share and both sizes."""
     left, right = (
         sets.select(
             F.col("set_id").alias(x), F.col("n_shingles").alias(f"n_{x}"),
@@ -247,12 +253,26 @@ def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
         pairs.join(left, "a")
         .join(right, "b")
         .select(
-            "a", "b", "n_a", "n_b",
+            *pairs.columns, "n_a", "n_b",
             F.size(F.array_intersect("shingles_a", "shingles_b")).cast("long").alias("shared"),
         )
     )
 
 
+def _possible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs without those that differ too much by the shingles that only one document has."""
+    left, right = (
+        sets.select(F.col("set_id").alias(x), F.col("n_shingles").alias(f"size_{x}"),
+                    F.col("own").alias(f"own_{x}")) for x in "ab"
+    )
+    differing = (100 + percent) * (F.col("own_a") + F.col("own_b"))
+    return (
+        pairs.join(left, "a").join(right, "b")
+        .where(differing <= (100 - percent) * (F.col("size_a") + F.col("size_b")))
+        .select(pairs.columns)
+    )
+
+
 def _similar(percent: int) -> F.Column:
     return 100 * F.col("shared") >= percent * (F.col("n_a") + F.col("n_b") - F.col("shared"))
 
@@ -266,27 +286,34 @@ def _set_links(sets: DataFrame, percent: int) -> DataFrame:
     skipped = F.sum("weight").over(
         Window.partitionBy("set_id", "spare").orderBy(F.desc("members"), "key")
     )
+    # The set that shares most keys with others is the centre of its keys: of many edited copies of
+    # one text that is the text itself, which connects them all.
     found = store(
-        found.withColumn("searched", (F.col("weight") == 0) | (skipped > F.col("spare"))), "keys"
+        found.withColumn("shared_keys", F.sum("members").over(Window.partitionBy("set_id")))
+        .withColumn("searched", (F.col("weight") == 0) | (skipped > F.col("spare"))),
+        "keys",
+    )
+    live = found.groupBy("key").agg(
+        F.max(F.struct(F.col("shared_keys").alias("standing"), F.col("set_id").alias("centre")))
+        .alias("best"),
+        F.max("searched").alias("any"),
     )
-    live = found.groupBy("key").agg(F.min("set_id").alias("centre"), F.max("searched").alias("any"))
     members = store(
-        found.join(live.where("any"), "key").select("key", "set_id", "centre", "searched"),
+        found.join(live.where("any").select("key", "best.*"), "key")
+        .select("key", "set_id", "centre", "standing", "searched"),
         "members",
     )
-    star = members.where("set_id != centre").select(F.col("centre").alias("a"),
-                                                    F.col("set_id").alias("b"))
-    spokes = store(_verified(star.distinct(), sets), "spokes")
-    links = spokes.where(_similar(percent)).select("a", "b")
-    # Sets that link with the same smallest centre are connected and need no further comparison.
-    roots = (
-        links.union(links.selectExpr("a", "a"))
-        .toDF("root", "node").groupBy("node").agg(F.min("root").alias("root"))
+    star = members.where("set_id != centre").select(
+        F.col("centre").alias("a"), F.col("set_id").alias("b"), "standing"
     )
-
-    # Members of a key that the centre did not connect may still be similar to each other. By the
-    # triangle inequality their distances from the centre then differ by the threshold at most.
-    distance = 1 - F.col("shared") / (F.col("n_a") + F.col("n_b") - F.col("shared"))
+    spokes = store(_verified(_possible(star.distinct(), sets, percent), sets), "spokes")
+    similar = spokes.where(_similar(percent))
+    links = similar.select("a", "b")
+    # Sets that link with the same centre are connected and need no further comparison.
+    roots = similar.groupBy(F.col("b").alias("node")).agg(F.max_by("a", F.struct("standing", "a"))
+                                                          .alias("root"))
+
+    # Members of a key that the centre did not connect may still be similar to each other.
     placed = (
         members.join(roots, members.set_id == roots.node, "left")
         .withColumn("root", F.coalesce("root", "set_id"))
@@ -295,17 +322,15 @@ def _set_links(sets: DataFrame, percent: int) -> DataFrame:
     several = placed.groupBy("key").agg(
         F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("members")
     )
-    open_members = (
+    open_members = store(
         placed.join(several.where("low != high and members > 2").select("key"), "key")
         .where("set_id != centre")
-        .join(
-            spokes.select(F.col("a").alias("centre"), F.col("b").alias("set_id"),
-                          F.col("n_b").alias("n"), distance.alias("distance")),
-            ["centre", "set_id"],
-        )
+        .join(sets.select("set_id", "n_shingles", "own"), "set_id")
+        .where((100 + percent) * F.col("own") <= (100 - percent) * 3 * F.col("n_shingles")),
+        "open",
     )
-    open_members = store(open_members, "open")
     x, y = open_members.alias("x"), open_members.alias("y")
+    differing = (100 + percent) * (F.col("x.own") + F.col("y.own"))
     rest = (
         x.join(
             y,
@@ -313,8 +338,9 @@ def _set_links(sets: DataFrame, percent: int) -> DataFrame:
             & (F.col("x.set_id") < F.col("y.set_id"))
             & (F.col("x.root") != F.col("y.root"))
             & (F.col("x.searched") | F.col("y.searched"))
-            & (F.abs(F.col("x.distance") - F.col("y.distance")) <= 1 - percent / 100 + 1e-9)
-            & (100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n")),
+            & (differing <= (100 - percent) * (F.col("x.n_shingles") + F.col("y.n_shingles")))
+            & (100 * F.least("x.n_shingles", "y.n_shingles")
+               >= percent * F.greatest("x.n_shingles", "y.n_shingles")),
         )
         .select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b"))
         .distinct()
@@ -340,10 +366,10 @@ def near_duplicate_groups(
     texts = docs.select("doc_id", "text")
     bits = texts.mapInArrow(_sampled_bits(size, percent, log2_bits), "bit long")
     repeated = spark.sparkContext.broadcast(occurrence_maps(bits, log2_bits, ("often",))[0])
-    by_doc = store(texts.mapInArrow(_sets(size, log2_bits, repeated), _SETS), "shingle-sets")
+    by_doc = store(texts.mapInArrow(_sets(size, percent, log2_bits, repeated), _SETS), "shingle-sets")
     sets = store(
         by_doc.where(F.size("shingles") > 0)
-        .select("set_id", "n_shingles", "shingles")
+        .select("set_id", "n_shingles", "own", "shingles")
         .dropDuplicates(["set_id"]),
         "distinct-sets",
     )

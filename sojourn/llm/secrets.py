@@ -8,6 +8,7 @@ it much better than the second. Everything is a column expression, so scans stay
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -61,12 +62,16 @@ def _matches(text: Column, pattern: str, kind: str, rank: int) -> Column:
     return F.when(text.rlike(pattern), placed).otherwise(F.array().cast(_SPAN))
 
 
+def _at_least(length: int) -> Callable[[Column], Column]:
+    return lambda span: F.length(span.value) >= length
+
+
 def _scanned(docs: DataFrame) -> DataFrame:
     """docs with `known`, the spans of RULES, and `runs`, the other long runs of key characters."""
     text = F.coalesce(F.col("text"), F.lit(""))
     known = F.concat(
         *(
-            F.filter(_matches(text, pattern, kind, rank), lambda x, n=least: F.length(x.value) >= n)
+            F.filter(_matches(text, pattern, kind, rank), _at_least(least))
             for rank, (kind, pattern, least) in enumerate(RULES)
         )
     )
