@@ -62,6 +62,13 @@ def rounded(c: Column) -> Column:
     return F.round(c, 2).cast("double")
 
 
+def mean_half_even(c: Column | str, per: int = 1) -> Column:
+    """Aggregate: exact mean of the non-null values divided by ``per``, half to even to 2 places."""
+    total = F.sum(exact(_col(c))).cast("decimal(24,10)")
+    count = (F.count(_col(c)) * F.lit(per)).cast("decimal(14,0)")
+    return F.bround(F.try_divide(total, count), 2).cast("double")
+
+
 def safe_divide(numerator: Column | str, divisor: Column | str) -> Column:
     """``numerator / divisor``; 0 when the divisor is 0, NULL for a NULL operand."""
     n, d = _col(numerator), _col(divisor)

@@ -397,7 +397,8 @@ def export_orders_csv(spark: SparkSession, folder: str, out_dir: str | None = No
     staging = os.path.join(out_dir, f"_export-{uuid.uuid4().hex[:12]}")
     rows = read_table(spark, folder, "orders").select(
         *[c.split()[0] for c in ORDERS_SCHEMA.split(", ")]).limit(EXPORT_ROWS)
-    opts = {"header": "false", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"}
+    opts = {"header": "false", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
+            "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
     rows.coalesce(1).write.options(**opts).csv(staging)
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()

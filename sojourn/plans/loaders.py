@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sojourn.functions.calendar import month_name
-from sojourn.functions.numeric import mean_of, round_half_even
+from sojourn.functions.numeric import mean_half_even, mean_of, round_half_even
 from sojourn.functions.text import (check_in_out, last_item_of_class, leading_int, near_airport,
                                     split_date_time, trailing_int)
 from sojourn.sources import payloads as P
@@ -87,7 +87,7 @@ def hourly_rows(parsed: DataFrame) -> DataFrame:
     return hours.select(
         "location", round_half_even("lat").alias("latitude"),
         round_half_even("lon").alias("longitude"), "elevation",
-        F.to_date(ts).alias("hour_date"), F.date_format(ts, "HH:mm:ss").alias("hour_time"),
+        F.to_date(ts).alias("hour_date"), F.substring(ts.cast("string"), 12, 8).alias("hour_time"),
         F.col("h.temp").alias("hour_temp"), F.col("h.rain").alias("hour_precipitation"),
         "fetched_at")
 
@@ -158,13 +158,13 @@ def monthly_weather_rows(parsed: DataFrame) -> DataFrame:
                                       F.array()))).alias("r"))
     means = rows.groupBy("response_id", "location", "fetched_at", F.col("r.month").alias("month")).agg(
         F.max("r.latitude").alias("latitude"), F.max("r.longitude").alias("longitude"),
-        *[F.avg(f"r.{m}").alias(m) for m in MEASURES])
+        *[mean_half_even(f"r.{m}", 3600 if m == "sunshine_duration" else 1).alias(m)
+          for m in MEASURES])
     return means.select(
         round_half_even("latitude").alias("latitude"),
         round_half_even("longitude").alias("longitude"),
         "location", month_name(F.col("month")).alias("months"),
-        *[round_half_even(F.col(m) / F.lit(3600.0) if m == "sunshine_duration" else F.col(m)).alias(m)
-          for m in MEASURES],
+        *MEASURES,
         "fetched_at")
 
 

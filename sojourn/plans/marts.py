@@ -16,7 +16,8 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sojourn.functions.numeric import exact, round_half_even, round_half_up, rounded
+from sojourn.functions.numeric import (exact, mean_half_even, round_half_even, round_half_up,
+                                       rounded)
 from sojourn.operators.ordered import with_positions
 from sojourn.session import checkpoint_dir
 from sojourn.operators.scaling import (OVERALL_WEIGHTS, WEATHER_WEIGHTS, drop_ranges,
@@ -294,7 +295,7 @@ def mart_hist_flight(hist_flight: DataFrame) -> DataFrame:
 def fare_trend_run_mean(hist_flight: DataFrame) -> DataFrame:
     """Fare trend on one mean fare per destination and tracker run."""
     runs = (hist_flight.groupBy("location", "fetched_at")
-            .agg(round_half_even(F.avg("price")).alias("price")))
+            .agg(mean_half_even("price").alias("price")))
     return mart_hist_flight(runs)
 
 

@@ -349,7 +349,7 @@ LATEST_LOAD_PER_DESTINATION = (
 
 RESOLVE_LOCATION = """
 SELECT d.location, d.origin, d.airport, g.name, g.latitude, g.longitude
-FROM destinations d LEFT JOIN gazetteer g ON lower(trim(d.location)) = lower(trim(g.place))"""
+FROM destinations d LEFT JOIN gazetteer g ON lower(regexp_replace(d.location, '^\\s+|\\s+$', '', 'g')) = lower(regexp_replace(g.place, '^\\s+|\\s+$', '', 'g'))"""
 
 COVERAGE_REPORT = """
 WITH rep AS (
@@ -413,9 +413,9 @@ LOCATION_VARIANTS = ("WITH all_locations AS ("
                      + """),
 spellings AS (SELECT location, count(*) AS n FROM all_locations WHERE location IS NOT NULL
               GROUP BY location)
-SELECT lower(trim(location)) AS canonical, list_sort(list(location)) AS spellings,
+SELECT lower(regexp_replace(location, '^\\s+|\\s+$', '', 'g')) AS canonical, list_sort(list(location)) AS spellings,
   CAST(sum(n) AS BIGINT) AS n_rows
-FROM spellings GROUP BY lower(trim(location)) HAVING count(*) >= 2""")
+FROM spellings GROUP BY lower(regexp_replace(location, '^\\s+|\\s+$', '', 'g')) HAVING count(*) >= 2""")
 
 REPEAT_TABLES = ["flight", "hotel", "weather", "monthly_weather", "monthly_flight", "monthly_hotel",
                  "hist_flight"]
@@ -427,7 +427,7 @@ REPEATED_LOADS = " UNION ALL ".join(
     for t in REPEAT_TABLES)
 
 DISTINCT_PROPERTIES = """
-SELECT location, count(*) AS n_rows, count(DISTINCT lower(trim(name))) AS n_properties
+SELECT location, count(*) AS n_rows, count(DISTINCT lower(regexp_replace(name, '^\\s+|\\s+$', '', 'g'))) AS n_properties
 FROM hotel GROUP BY location"""
 
 TRIPS_WITHIN_BUDGET = BEST_TIME_CTES + """

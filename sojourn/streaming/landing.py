@@ -54,7 +54,7 @@ def read_batches(spark: SparkSession, path: str, schema) -> DataFrame:
     """All rows written by :func:`write_batch` (without the batch column)."""
     if not _exists(spark, path):
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(path).drop(BATCH_COLUMN)
+    return spark.read.schema(schema).parquet(path).drop(BATCH_COLUMN)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -162,7 +162,7 @@ def stream_hourly_weather(spark: SparkSession, landing: str, out: str,
         fresh = latest_hourly_weather(L.hourly_rows(parsed))
         dates = fresh.select("hour_date").distinct()
         if _exists(spark, table):
-            stored = spark.read.parquet(table).join(dates, "hour_date", "left_semi")
+            stored = spark.read.schema(RAW_SCHEMAS["weather"]).parquet(table).join(dates, "hour_date", "left_semi")
             merged = latest_hourly_weather(fresh.unionByName(stored.select(*fresh.columns)))
         else:
             merged = fresh
@@ -175,4 +175,4 @@ def stream_hourly_weather(spark: SparkSession, landing: str, out: str,
                       os.path.join(out, "_checkpoint"), handle, "hourly_weather")
     if not _exists(spark, table):
         return spark.createDataFrame([], RAW_SCHEMAS["weather"])
-    return spark.read.parquet(table).select(*RAW_SCHEMAS["weather"].fieldNames())
+    return spark.read.schema(RAW_SCHEMAS["weather"]).parquet(table).select(*RAW_SCHEMAS["weather"].fieldNames())

@@ -17,33 +17,47 @@ from sojourn.sources.tables import read_table, table_path
 from sojourn.streaming import fares, landing
 
 
-RESPONSES = "responses.parquet"
+def landing_zone(spark: SparkSession, folder: str) -> tuple[str, str | None]:
+    """Folder to stream the responses from, and the file-name filter it needs.
+
+    A table of several part files is its own landing zone; a single file is picked out of the folder
+    that holds it, as streams read folders only.
+    """
+    table = table_path(folder, "responses")
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return (table, None) if files.getFileStatus(path).isDirectory() else (folder, path.getName())
 
 
 def stream_flight_offers(spark: SparkSession, folder: str) -> DataFrame:
-    return landing.stream_flight_offers(spark, folder, scratch_path(spark, "flight-stream"),
-                                        pattern=RESPONSES)
+    landed, pattern = landing_zone(spark, folder)
+    return landing.stream_flight_offers(spark, landed, scratch_path(spark, "flight-stream"),
+                                        pattern=pattern)
 
 
 def stream_fare_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    landed, pattern = landing_zone(spark, folder)
     out = scratch_path(spark, "fare-snapshots")
-    return landing.stream_fare_snapshots(spark, folder, os.path.join(out, "hist_flight"),
-                                         os.path.join(out, "_checkpoint"), pattern=RESPONSES)
+    return landing.stream_fare_snapshots(spark, landed, os.path.join(out, "hist_flight"),
+                                         os.path.join(out, "_checkpoint"), pattern=pattern)
 
 
 def stream_hourly_weather(spark: SparkSession, folder: str) -> DataFrame:
-    return landing.stream_hourly_weather(spark, folder, scratch_path(spark, "weather-stream"),
-                                         pattern=RESPONSES)
+    landed, pattern = landing_zone(spark, folder)
+    return landing.stream_hourly_weather(spark, landed, scratch_path(spark, "weather-stream"),
+                                         pattern=pattern)
 
 
 def stream_quarantine_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return landing.stream_quarantine_counts(spark, folder, scratch_path(spark, "quarantine-counts"),
-                                            pattern=RESPONSES)
+    landed, pattern = landing_zone(spark, folder)
+    return landing.stream_quarantine_counts(spark, landed, scratch_path(spark, "quarantine-counts"),
+                                            pattern=pattern)
 
 
 def track_fares(spark: SparkSession, folder: str) -> DataFrame:
-    return fares.track_fares(spark, folder, read_table(spark, folder, "hist_flight"),
-                             scratch_path(spark, "fare-tracker"), pattern=RESPONSES)
+    landed, pattern = landing_zone(spark, folder)
+    return fares.track_fares(spark, landed, read_table(spark, folder, "hist_flight"),
+                             scratch_path(spark, "fare-tracker"), pattern=pattern)
 
 
 def incremental_fare_trend(spark: SparkSession, folder: str) -> DataFrame:
