@@ -8,12 +8,7 @@ the job.  The helpers here avoid that:
   sort (Spark samples the keys, so a hot key is split across many tasks).
   Per-partition row counts -- one row per partition, a size bounded by the
   partition count -- give each partition its starting offset.
-* :func:`number_rows` numbers rows in no particular order without any shuffle.
-* :func:`lookback_frame` evaluates a fixed-length look-back (previous row,
-  last ``n`` rows) over fixed-size chunks of that order.  The last rows of each
-  chunk are copied into the next one as read-only halo rows, so every window
-  partition holds at most ``chunk_rows + lookback`` rows however skewed the
-  grouping key is.
+* :func:`number_rows` numbers the rows of stored files without sorting them.
 
 The sorted, numbered rows are persisted before the count pass, so the count
 pass and the numbering pass read the same partitions.  If a cached block is
@@ -33,10 +28,6 @@ from sojourn.session import checkpoint_dir
 
 _PART_SHIFT = 33  # monotonically_increasing_id keeps the partition id above bit 33
 
-# Rows per look-back chunk: large enough to amortise the halo copies, small
-# enough that one window partition always fits comfortably in a task.
-DEFAULT_CHUNK_ROWS = 1_000_000
-
 
 def _attach_offsets(numbered: DataFrame, name: str, start: int) -> DataFrame:
     part = F.shiftright(F.col("_rid"), _PART_SHIFT)
@@ -73,28 +64,18 @@ def with_positions(df: DataFrame, order: list[Column], name: str = "position",
     return _attach_offsets(numbered, name, start)
 
 
-def number_rows(df: DataFrame, name: str = "id", start: int = 1,
-                checkpoint: bool = True) -> DataFrame:
-    """Add ``name`` = start, start+1, ... with each value used once; no shuffle.
-
-    Without a sort, recomputing a partition could reorder its rows, so the
-    numbered rows are checkpointed by default.
-    """
-    numbered = _fix(df.withColumn("_rid", F.monotonically_increasing_id()), checkpoint)
-    return _attach_offsets(numbered, name, start)
-
-
-def lookback_frame(df: DataFrame, position: str, lookback: int,
-                   chunk_rows: int = DEFAULT_CHUNK_ROWS) -> tuple[DataFrame, Window]:
-    """Prepare ``df`` (with unique consecutive ``position``) for look-back windows.
+def number_rows(table: DataFrame, name: str = "id", start: int = 1) -> DataFrame:
+    """Add ``name`` = start, start+1, ... to a table as read from Parquet files.
 
-    Returns the widened frame and the window to use.  Functions evaluated over
-    the window may look back at most ``lookback`` rows.  The caller drops the
-    halo rows afterwards with ``filter(~F.col("_halo"))``.
+    A row's number is its place in its file plus the rows of the files before it, so nothing is
+    sorted or copied and a rerun over the same files gives the same numbers.
     """
-    chunk = F.floor(F.col(position) / F.lit(chunk_rows)).cast("long")
-    own = df.withColumn("_chunk", chunk).withColumn("_halo", F.lit(False))
-    tail = (df.where(F.pmod(F.col(position), F.lit(chunk_rows)) >= F.lit(chunk_rows - lookback))
-            .withColumn("_chunk", chunk + F.lit(1)).withColumn("_halo", F.lit(True)))
-    window = Window.partitionBy("_chunk").orderBy(position)
-    return own.unionByName(tail), window
+    rows = table.select("*", F.col("_metadata.file_path").alias("_file"),
+                        F.col("_metadata.row_index").alias("_row"))
+    sizes = rows.groupBy("_file").agg(F.count(F.lit(1)).alias("_n"))
+    # One row per file.
+    before = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_file", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    return (rows.join(offsets, "_file")
+            .withColumn(name, (F.col("_offset") + F.col("_row") + start).cast("long"))
+            .drop("_file", "_row", "_offset"))

@@ -19,7 +19,7 @@ from sojourn.plans import marts as M
 from sojourn.plans import reports as R
 from sojourn.plans import staging as S
 from sojourn.operators.ordered import number_rows
-from sojourn.sources.tables import balance_partitions, read_table
+from sojourn.sources.tables import read_table
 
 # Sampling anchor and traveller budget used when none is given.
 DEFAULT_AS_OF = "2026-07-31"
@@ -136,6 +136,10 @@ def fare_trend_run_mean(spark, folder):
     return M.fare_trend_run_mean(_t(spark, folder, "hist_flight"))
 
 
+def fare_trend_by_origin(spark, folder):
+    return M.fare_trend_by_origin(_t(spark, folder, "route_fares"))
+
+
 def fare_trend_daily_low(spark, folder):
     return M.fare_trend_daily_low(_t(spark, folder, "hist_flight"))
 
@@ -145,8 +149,8 @@ def latest_fare_signal(spark, folder):
 
 
 def number_flight_rows(spark, folder, max_id: int = 0):
-    staged = S.stg_flight(_t(spark, folder, "flight"))
-    return number_rows(staged, "id", start=max_id + 1).select("id", *staged.columns)
+    numbered = number_rows(_t(spark, folder, "flight"), "id", start=max_id + 1)
+    return numbered.selectExpr("id", *S.STG_FLIGHT_COLUMNS)
 
 
 # -- quality -----------------------------------------------------------------
@@ -179,46 +183,10 @@ def check_rank_cardinality(spark, folder):
     return Q.check_rank_cardinality(mart_best_time(spark, folder))
 
 
-def quality_gate(spark, folder):
-    return Q.quality_report(*_marts(spark, folder))
-
-
 # -- loaders -----------------------------------------------------------------
 
 def _responses(spark, folder):
-    return balance_partitions(_t(spark, folder, "responses"))
-
-
-def load_flight_offers(spark, folder):
-    return L.load_flight_offers(_responses(spark, folder))
-
-
-def load_hotel_offers(spark, folder):
-    return L.load_hotel_offers(_responses(spark, folder))
-
-
-def load_hourly_weather(spark, folder):
-    return L.load_hourly_weather(_responses(spark, folder))
-
-
-def load_monthly_weather(spark, folder):
-    return L.load_monthly_weather(_responses(spark, folder))
-
-
-def load_monthly_flight(spark, folder):
-    return L.load_monthly_flight(_responses(spark, folder))
-
-
-def load_monthly_hotel(spark, folder):
-    return L.load_monthly_hotel(_responses(spark, folder))
-
-
-def fare_snapshot_run(spark, folder):
-    return L.fare_snapshot_run(_responses(spark, folder))
-
-
-def quarantine_bad_payloads(spark, folder):
-    return L.quarantine_bad_payloads(_responses(spark, folder))
+    return _t(spark, folder, "responses")
 
 
 def flatten_daily_weather(spark, folder):

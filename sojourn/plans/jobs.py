@@ -18,6 +18,7 @@ from __future__ import annotations
 import datetime as _dt
 import os
 import uuid
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -30,11 +31,14 @@ from sojourn.plans import loaders as L
 from sojourn.plans import marts as M
 from sojourn.plans import staging as S
 from sojourn.session import checkpoint_dir, scratch_path
+from sojourn.sources import payloads as P
 from sojourn.sources.tables import (HISTORY_TABLES, MODEL_INPUTS, RAW_SCHEMAS, SNAPSHOT_TABLES,
                                     read_table, table_path)
 
 RAW, STAGING, INTERMEDIATE, MARTS = "RAW", "STAGING", "INTERMEDIATE", "MARTS"
 LAYERS = [RAW, STAGING, INTERMEDIATE, MARTS]
+#: Property of the databases that this library created; only those are pointed at another folder.
+OWNED = "sojourn.warehouse"
 
 
 def namespace(layer: str) -> str:
@@ -72,6 +76,8 @@ def open_namespace(spark: SparkSession, db: str, location: str) -> None:
     if spark.catalog.databaseExists(db):
         current = spark.catalog.getDatabase(db).locationUri
         if _plain(current) != _plain(location):
+            if OWNED not in str(spark.sql(f"DESCRIBE DATABASE EXTENDED {db}").collect()):
+                raise RuntimeError(f"database {db} was not created by this library; not re-pointing it")
             tables = spark.catalog.listTables(db)
             managed = [t.name for t in tables if t.tableType == "MANAGED"]
             if managed:
@@ -81,7 +87,7 @@ def open_namespace(spark: SparkSession, db: str, location: str) -> None:
                 spark.sql(f"DROP {kind} IF EXISTS {db}.{t.name}")
             spark.sql(f"ALTER DATABASE {db} SET LOCATION '{location}'")
     else:
-        spark.sql(f"CREATE DATABASE {db} LOCATION '{location}'")
+        spark.sql(f"CREATE DATABASE {db} LOCATION '{location}' WITH DBPROPERTIES ('{OWNED}'='true')")
     _register_stored(spark, db, location)
 
 
@@ -265,6 +271,10 @@ def refresh_from_responses(spark: SparkSession, responses: DataFrame,
     left as it is (an empty one is created if the warehouse has none).
     """
     open_warehouse(spark, warehouse)
+    # Stored by kind, so each loader reads only its own responses.
+    landed = scratch_path(spark, "responses")
+    responses.write.partitionBy("kind").parquet(landed)
+    responses = spark.read.schema(RAW_SCHEMAS["responses"]).parquet(landed)
     quarantine = _save(L.quarantine_bad_payloads(responses), f"{RAW}.quarantine")
     loads = {
         "weather": L.load_hourly_weather(responses),
@@ -286,9 +296,7 @@ def refresh_from_responses(spark: SparkSession, responses: DataFrame,
 
 def log_run(spark: SparkSession, job: str, failed: list[tuple[str, int]]) -> None:
     """Append the run's outcome to ``MARTS.run_log``: failed when any check has violations."""
-    row = [(job, not failed, [f"{name}={n}" for name, n in failed])]
-    entry = spark.createDataFrame(row, "job string, passed boolean, failed_checks array<string>")
-    save_table(entry.withColumn("run_at", F.localtimestamp()), f"{MARTS}.run_log", "append")
+    save_table(Q.run_outcome(spark, job, failed), f"{MARTS}.run_log", "append")
 
 
 def refresh_best_time(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
@@ -298,6 +306,71 @@ def refresh_best_time(spark: SparkSession, folder: str, warehouse: str | None =
                                   warehouse).mart_best_time
 
 
+# -- single loads ---------------------------------------------------------------
+
+def _append_load(spark: SparkSession, folder: str, warehouse: str | None, table: str,
+                 load: Callable[[DataFrame], DataFrame], quarantined: str | None = None) -> DataFrame:
+    """Append what ``load`` makes of the responses to a raw table, and return the appended rows.
+
+    Unusable responses of kind ``quarantined`` are appended to ``RAW.quarantine`` with a reason.
+    """
+    open_warehouse(spark, warehouse or scratch_path(spark, "warehouse"), [RAW])
+    responses = read_table(spark, folder, "responses")
+    if quarantined:
+        rejected = L.quarantine_bad_payloads(responses.where(F.col("kind") == quarantined))
+        save_table(rejected, f"{RAW}.quarantine", "append")
+    checkpoint_dir(spark)
+    run = load(responses).checkpoint(eager=True)  # the appended rows, computed once
+    save_table(run, f"{RAW}.{table}", "append")
+    return run
+
+
+def load_flight_offers(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    return _append_load(spark, folder, warehouse, "flight", L.load_flight_offers, P.FLIGHT_OFFERS)
+
+
+def load_hotel_offers(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    return _append_load(spark, folder, warehouse, "hotel", L.load_hotel_offers, P.HOTEL_OFFERS)
+
+
+def load_hourly_weather(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    return _append_load(spark, folder, warehouse, "weather", L.load_hourly_weather, P.HOURLY_WEATHER)
+
+
+def load_monthly_weather(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    return _append_load(spark, folder, warehouse, "monthly_weather", L.load_monthly_weather,
+                        P.DAILY_WEATHER)
+
+
+def load_monthly_flight(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    return _append_load(spark, folder, warehouse, "monthly_flight", L.load_monthly_flight)
+
+
+def load_monthly_hotel(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    return _append_load(spark, folder, warehouse, "monthly_hotel", L.load_monthly_hotel)
+
+
+def fare_snapshot_run(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    return _append_load(spark, folder, warehouse, "hist_flight", L.fare_snapshot_run)
+
+
+def quarantine_bad_payloads(spark: SparkSession, folder: str,
+                            warehouse: str | None = None) -> DataFrame:
+    """Append every unusable response to ``RAW.quarantine`` with a reason; returns those rows."""
+    return _append_load(spark, folder, warehouse, "quarantine", L.quarantine_bad_payloads)
+
+
+def quality_gate(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Check both marts and store the report; a run with any violation is logged as failed."""
+    open_warehouse(spark, warehouse or scratch_path(spark, "warehouse"), [MARTS])
+    best = M.mart_best_time(*[read_table(spark, folder, t) for t in
+                              ("monthly_weather", "monthly_flight", "monthly_hotel")])
+    hist = M.mart_hist_flight(read_table(spark, folder, "hist_flight"))
+    report = _save(Q.quality_report(best, hist), f"{MARTS}.quality_report")
+    log_run(spark, "quality_gate", Q.failed_checks(report))
+    return report
+
+
 # -- standalone scoring --------------------------------------------------------
 
 def best_time_standalone(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
@@ -476,7 +549,7 @@ def create_raw_tables(spark: SparkSession, warehouse: str,
     open_warehouse(spark, warehouse, [RAW])
     created = []
     for name in tables or list(RAW_SCHEMAS):
-        if name in ("destinations", "gazetteer", "responses") and tables is None:
+        if name in ("destinations", "gazetteer", "responses", "route_fares") and tables is None:
             continue
         qualified = f"{RAW}.{name}"
         if not table_exists(spark, qualified):

@@ -299,6 +299,14 @@ def fare_trend_run_mean(hist_flight: DataFrame) -> DataFrame:
     return mart_hist_flight(runs)
 
 
+def fare_trend_by_origin(route_fares: DataFrame) -> DataFrame:
+    """Fare trend and booking signal per origin, destination and travel dates."""
+    return fare_trend(route_fares.select(
+        F.to_date("fetched_at").alias("fetch_date"), "location", "origin", "outbound_date",
+        "return_date", F.col("price").alias("flight_price")),
+        ("location", "origin", "outbound_date", "return_date"))
+
+
 def fare_trend_daily_low(hist_flight: DataFrame) -> DataFrame:
     """Fare trend on the lowest non-null fare per destination and day."""
     days = (hist_flight.where(F.col("price").isNotNull())

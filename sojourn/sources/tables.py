@@ -104,6 +104,15 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
         T.StructField("price", T.DoubleType()),
         T.StructField("fetched_at", T.TimestampNTZType()),
     ]),
+    "route_fares": T.StructType([
+        T.StructField("location", T.StringType()),
+        T.StructField("origin", T.StringType()),
+        T.StructField("airport", T.StringType()),
+        T.StructField("outbound_date", T.DateType()),
+        T.StructField("return_date", T.DateType()),
+        T.StructField("price", T.DoubleType()),
+        T.StructField("fetched_at", T.TimestampNTZType()),
+    ]),
     "best_time": T.StructType([
         T.StructField("months", T.StringType()),
         T.StructField("weather_score", T.DoubleType()),
@@ -134,19 +143,3 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     if name in RAW_SCHEMAS:
         reader = reader.schema(RAW_SCHEMAS[name])
     return reader.parquet(table_path(folder, name))
-
-
-def balance_partitions(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread rows over at least the cluster's parallelism when the scan yields fewer splits.
-
-    A table stored as a few large row groups is read by a few tasks; before
-    CPU-heavy per-row work (JSON parsing, text casts) a round-robin
-    repartition lets every core take part.  A table that already has enough
-    splits -- the normal case for large data -- is returned unchanged, so no
-    shuffle is added at scale.
-    """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
-

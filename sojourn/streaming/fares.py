@@ -1,16 +1,9 @@
 """The recurring fare tracker: stream landed fares into the history, keep the trend current.
 
-``track_fares`` is the stream: every micro-batch of landed flight-offer
-responses appends one mean-fare row per response to the history (in its own
-batch partition, so a replay rewrites rather than duplicates) and then
-rebuilds the fare-trend mart over the whole history.  Row-based windows are
-not available on streams, and every new fare changes older rows' mean, signal
-and rank, so the affected part of the mart is recomputed in ``foreachBatch``
-from the batch tables; that also absorbs late data without a watermark.
-
-Both keep the stored mart current without full rebuilds (:func:`merge_trend`):
-only the destination buckets that new fares touch are recomputed.
-``incremental_fare_trend`` remembers which history files it has merged.
+Every new fare changes the mean, signals and ranks of its destination's older rows, which streams
+cannot do by themselves.  Each micro-batch therefore rebuilds the trend of the destination buckets
+it touches, from the stored trend (which holds every fare's date and price) and the new rows.  Late
+fares need no watermark, and the history is read only once.
 """
 
 from __future__ import annotations
@@ -19,110 +12,93 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from sojourn.operators.trend import TREND_COLUMNS
+from sojourn.operators import quality as Q
+from sojourn.operators.trend import fare_trend
 from sojourn.plans import loaders as L
-from sojourn.plans import marts as M
+from sojourn.plans.staging import stg_hist_flight
 from sojourn.sources import payloads as P
-from sojourn.sources.tables import RAW_SCHEMAS, balance_partitions
-from sojourn.streaming.landing import _exists, read_batches, read_landing, write_batch
+from sojourn.sources.tables import RAW_SCHEMAS
+from sojourn.streaming.landing import read_landing, run_until_drained, write_batch
+from sojourn.streaming.parts import path_exists, read_parts, update_parts
 
 # Hash buckets of destinations in the stored trend mart: the unit of recomputation.
 BUCKETS = 64
 
-TREND_SCHEMA = ("fetch_date date, location string, flight_price double, rolling_4wk_avg double, "
-                "wow_change double, wow_pct_change double, vs_avg double, price_signal string, "
-                "price_rank bigint")
+TREND_SCHEMA = T.StructType([
+    T.StructField("fetch_date", T.DateType()), T.StructField("location", T.StringType()),
+    T.StructField("flight_price", T.DoubleType()), T.StructField("rolling_4wk_avg", T.DoubleType()),
+    T.StructField("wow_change", T.DoubleType()), T.StructField("wow_pct_change", T.DoubleType()),
+    T.StructField("vs_avg", T.DoubleType()), T.StructField("price_signal", T.StringType()),
+    T.StructField("price_rank", T.LongType())])
 
 
-def merge_trend(spark: SparkSession, history: DataFrame, touched_locations: DataFrame | None,
-                mart_path: str, buckets: int = None) -> None:
-    """Bring the stored trend mart at ``mart_path`` up to date with ``history``.
-
-    The mart is stored partitioned by a hash bucket of the destination.  Only
-    the buckets of ``touched_locations`` (all buckets when it is None or the
-    mart does not exist yet) are recomputed -- over the destinations' full
-    history, since a new fare changes older rows' mean, signal and rank --
-    and only those partitions are overwritten.  The list of touched buckets
-    has at most ``buckets`` entries.
-    """
-    n = buckets or BUCKETS
-    bucket = F.pmod(F.hash("location"), F.lit(n)).cast("int")
-    rows = history.select(*RAW_SCHEMAS["hist_flight"].fieldNames())
-    if touched_locations is not None and _exists(spark, mart_path):
-        touched = [r["b"] for r in touched_locations.select(bucket.alias("b")).distinct().collect()]
-        if not touched:
-            return
-        rows = rows.where(bucket.isin(touched))
-    trend = M.mart_hist_flight(rows).withColumn("bucket", bucket)
-    (trend.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket").parquet(mart_path))
+def merge_trend(new_history: DataFrame, mart_path: str, batch_id: int) -> None:
+    """Add history rows to the stored trend mart; merging a batch again changes nothing."""
+    bucket = F.pmod(F.hash("location"), F.lit(BUCKETS))
+    update_parts(stg_hist_flight(new_history), mart_path, TREND_SCHEMA, bucket, batch_id, fare_trend)
 
 
 def read_trend(spark: SparkSession, mart_path: str) -> DataFrame:
-    if not _exists(spark, mart_path):
-        return spark.createDataFrame([], TREND_SCHEMA)
-    return spark.read.parquet(mart_path).select(*TREND_COLUMNS)
+    return read_parts(spark, mart_path, TREND_SCHEMA)
 
 
 def track_fares(spark: SparkSession, landing: str, base_history: DataFrame, out: str,
-                files_per_batch: int | None = None, pattern: str | None = None) -> DataFrame:
+                files_per_batch: int | None = None, pattern: str | None = None,
+                grain: str = "mean") -> DataFrame:
     """Stream landed fares into the history and bring the trend mart up to date per batch.
 
-    ``base_history`` is the history as it stood before the tracker ran (it is
-    never rewritten).  Appended rows live under ``out/hist_flight_appended``,
-    one partition per micro-batch; the mart lives under
-    ``out/mart_hist_flight``.  After each batch only the destination buckets
-    that received fares are recomputed.  Returns the mart.
+    ``grain`` is ``"mean"`` for one history row per response, its mean fare, or ``"offer"`` for one
+    per kept offer.  ``base_history`` is the history as it stood before the tracker first ran (it
+    is never rewritten).  Appended rows live under ``out/hist_flight_appended``, one partition per
+    micro-batch; the mart lives under ``out/mart_hist_flight``.  Returns the mart.
     """
-    appended = os.path.join(out, "hist_flight_appended")
-    mart_path = os.path.join(out, "mart_hist_flight")
+    grains = {"mean": L.fare_snapshots, "offer": L.flight_rows}
     columns = RAW_SCHEMAS["hist_flight"].fieldNames()
-
-    def history() -> DataFrame:
-        return base_history.select(*columns).unionByName(
-            read_batches(spark, appended, RAW_SCHEMAS["hist_flight"]).select(*columns))
+    mart_path, checkpoint = os.path.join(out, "mart_hist_flight"), os.path.join(out, "_checkpoint")
+    if not path_exists(spark, checkpoint):
+        merge_trend(base_history, mart_path, -1)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = P.parse_flight_offers(
-            balance_partitions(batch.where(F.col("kind") == P.FLIGHT_OFFERS)))
-        fresh = L.fare_snapshots(parsed).persist()
-        write_batch(fresh, appended, batch_id)
-        merge_trend(spark, history(), fresh.select("location"), mart_path)
+        parsed = P.parse_flight_offers(batch.where(F.col("kind") == P.FLIGHT_OFFERS))
+        fresh = grains[grain](parsed).select(*columns).persist()
+        write_batch(fresh, os.path.join(out, "hist_flight_appended"), batch_id)
+        merge_trend(fresh, mart_path, batch_id)
         fresh.unpersist()
 
-    query = (read_landing(spark, landing, files_per_batch, pattern).writeStream
-             .queryName("track_fares")
-             .option("checkpointLocation", os.path.join(out, "_checkpoint"))
-             .trigger(availableNow=True).foreachBatch(handle).start())
-    query.awaitTermination()
-    if not _exists(spark, mart_path):
-        merge_trend(spark, history(), None, mart_path)
+    run_until_drained(read_landing(spark, landing, files_per_batch, pattern), checkpoint, handle,
+                      "track_fares")
     return read_trend(spark, mart_path)
 
 
+def track_fare_offers(spark: SparkSession, landing: str, base_history: DataFrame, out: str,
+                      files_per_batch: int | None = None, pattern: str | None = None) -> DataFrame:
+    """The scheduled tracker: every offered fare joins the history, then the mart is checked.
+
+    Each run adds a row to ``out/run_log``; a run with violations is logged as failed and the mart
+    stays published.  Returns the mart.
+    """
+    trend = track_fares(spark, landing, base_history, out, files_per_batch, pattern, grain="offer")
+    failed = Q.failed_checks(Q.fare_trend_report(trend))
+    Q.run_outcome(spark, "track_fare_offers", failed).write.mode("append").parquet(
+        os.path.join(out, "run_log"))
+    return trend
+
+
 def incremental_fare_trend(spark: SparkSession, history: str, store: str,
-                           buckets: int = BUCKETS) -> DataFrame:
+                           pattern: str | None = None) -> DataFrame:
     """Merge newly appended history files into a stored fare-trend mart.
 
-    ``history`` is a folder of Parquet files that only ever grows.  The
-    store keeps the mart (see :func:`merge_trend`) and a ledger of merged
-    files.  A run reads the new files only to find the destinations they
-    touch and recomputes just their buckets.  With no new files nothing is
-    rewritten.
+    ``history`` is a folder of Parquet files that only ever grows.  The file stream's checkpoint in
+    ``store`` knows the files already merged, so a run reads new files only.
     """
-    mart_path, ledger_path = os.path.join(store, "mart"), os.path.join(store, "ledger")
-    if not _exists(spark, history):
-        return read_trend(spark, mart_path)
-    all_rows = spark.read.schema(RAW_SCHEMAS["hist_flight"]).parquet(history)
-    files = set(all_rows.inputFiles())
-    merged = set()
-    if _exists(spark, ledger_path):
-        merged = {r["file"] for r in spark.read.parquet(ledger_path).collect()}
-    new_files = sorted(files - merged)
-    if new_files:
-        fresh = spark.read.schema(RAW_SCHEMAS["hist_flight"]).parquet(*new_files)
-        merge_trend(spark, all_rows, fresh.select("location"), mart_path, buckets)
-        spark.createDataFrame([(f,) for f in new_files], "file string") \
-            .write.mode("append").parquet(ledger_path)
+    mart_path = os.path.join(store, "mart")
+    if path_exists(spark, history):
+        reader = spark.readStream.schema(RAW_SCHEMAS["hist_flight"])
+        if pattern:
+            reader = reader.option("pathGlobFilter", pattern)
+        run_until_drained(reader.parquet(history), os.path.join(store, "_checkpoint"),
+                          lambda batch, batch_id: merge_trend(batch, mart_path, batch_id),
+                          "incremental_fare_trend")
     return read_trend(spark, mart_path)

@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 
 from sojourn.plans import loaders as L
 from sojourn.plans.reports import latest_hourly_weather
-from sojourn.session import checkpoint_dir
 from sojourn.sources import payloads as P
-from sojourn.sources.tables import RAW_SCHEMAS, balance_partitions
+from sojourn.sources.tables import RAW_SCHEMAS
+from sojourn.streaming.parts import path_exists, read_parts, update_parts
 
 BATCH_COLUMN = "batch_id"
 
@@ -52,17 +52,11 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 def read_batches(spark: SparkSession, path: str, schema) -> DataFrame:
     """All rows written by :func:`write_batch` (without the batch column)."""
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path).drop(BATCH_COLUMN)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def run_until_drained(stream: DataFrame, checkpoint: str, handler, name: str) -> None:
     """Process everything landed so far, then stop (``availableNow`` trigger)."""
     query = (stream.writeStream.queryName(name).option("checkpointLocation", checkpoint)
@@ -81,8 +75,7 @@ def stream_flight_offers(spark: SparkSession, landing: str, out: str,
     flight_path, quarantine_path = os.path.join(out, "flight"), os.path.join(out, "quarantine")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        offers = balance_partitions(batch.where(F.col("kind") == P.FLIGHT_OFFERS))
-        parsed = P.parse_flight_offers(offers).persist()
+        parsed = P.parse_flight_offers(batch.where(F.col("kind") == P.FLIGHT_OFFERS)).persist()
         write_batch(L.flight_rows(parsed), flight_path, batch_id)
         write_batch(P.rows_where(parsed, F.col("reason").isNotNull(), "response_id", "location",
                                  "kind", "fetched_at", "reason"),
@@ -148,31 +141,16 @@ def stream_hourly_weather(spark: SparkSession, landing: str, out: str,
                           pattern: str | None = None) -> DataFrame:
     """Upsert landed hourly weather into a latest-value-per-hour table.
 
-    The table is partitioned by ``hour_date``.  Each batch reduces its own
-    rows to one per (location, hour), merges them with the stored rows of the
-    dates it touches -- keeping the latest fetch, so an older fetch landing
-    late never overwrites a newer one -- and overwrites only those date
-    partitions.  The merged rows are checkpointed before the overwrite, since
-    they were read from the partitions being replaced.
+    Each batch merges its rows with the stored ones of the days it touches, keeping the latest
+    fetch of each hour, so an older fetch landing late never overwrites a newer one.
     """
-    table = os.path.join(out, "latest_weather")
+    table, schema = os.path.join(out, "latest_weather"), RAW_SCHEMAS["weather"]
+    day = F.coalesce(F.col("hour_date").cast("string"), F.lit("none"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         parsed = P.parse_hourly_weather(batch.where(F.col("kind") == P.HOURLY_WEATHER))
-        fresh = latest_hourly_weather(L.hourly_rows(parsed))
-        dates = fresh.select("hour_date").distinct()
-        if _exists(spark, table):
-            stored = spark.read.schema(RAW_SCHEMAS["weather"]).parquet(table).join(dates, "hour_date", "left_semi")
-            merged = latest_hourly_weather(fresh.unionByName(stored.select(*fresh.columns)))
-        else:
-            merged = fresh
-        checkpoint_dir(spark)
-        merged = merged.checkpoint(eager=True)
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("hour_date").parquet(table))
+        update_parts(L.hourly_rows(parsed), table, schema, day, batch_id, latest_hourly_weather)
 
     run_until_drained(read_landing(spark, landing, files_per_batch, pattern),
                       os.path.join(out, "_checkpoint"), handle, "hourly_weather")
-    if not _exists(spark, table):
-        return spark.createDataFrame([], RAW_SCHEMAS["weather"])
-    return spark.read.schema(RAW_SCHEMAS["weather"]).parquet(table).select(*RAW_SCHEMAS["weather"].fieldNames())
+    return read_parts(spark, table, schema)

@@ -17,13 +17,14 @@ from sojourn.sources.tables import read_table, table_path
 from sojourn.streaming import fares, landing
 
 
-def landing_zone(spark: SparkSession, folder: str) -> tuple[str, str | None]:
-    """Folder to stream the responses from, and the file-name filter it needs.
+def landing_zone(spark: SparkSession, folder: str,
+                 name: str = "responses") -> tuple[str, str | None]:
+    """Folder to stream a table's files from, and the file-name filter it needs.
 
     A table of several part files is its own landing zone; a single file is picked out of the folder
     that holds it, as streams read folders only.
     """
-    table = table_path(folder, "responses")
+    table = table_path(folder, name)
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table)
     files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return (table, None) if files.getFileStatus(path).isDirectory() else (folder, path.getName())
@@ -60,6 +61,13 @@ def track_fares(spark: SparkSession, folder: str) -> DataFrame:
                              scratch_path(spark, "fare-tracker"), pattern=pattern)
 
 
+def track_fare_offers(spark: SparkSession, folder: str) -> DataFrame:
+    landed, pattern = landing_zone(spark, folder)
+    return fares.track_fare_offers(spark, landed, read_table(spark, folder, "hist_flight"),
+                                   scratch_path(spark, "offer-tracker"), pattern=pattern)
+
+
 def incremental_fare_trend(spark: SparkSession, folder: str) -> DataFrame:
-    return fares.incremental_fare_trend(spark, table_path(folder, "hist_flight"),
-                                        scratch_path(spark, "fare-trend-store"))
+    history, pattern = landing_zone(spark, folder, "hist_flight")
+    return fares.incremental_fare_trend(spark, history, scratch_path(spark, "fare-trend-store"),
+                                        pattern)

@@ -134,31 +134,6 @@ def test_fare_trend_zero_null_and_same_day(spark):
     assert rows[3]["rolling_4wk_avg"] == 30.0
 
 
-def test_fare_trend_strategies_agree_with_tiny_chunks(spark, monkeypatch):
-    # Tiny chunks force every look-back across chunk boundaries and destinations.
-    import sojourn.operators.ordered as ordered
-    from sojourn.operators import trend
-    hist = _history(spark, [float(x % 7) * 10 for x in range(40)], "A").unionByName(
-        _history(spark, [float(x % 5) * 10 for x in range(30)], "B")).unionByName(
-        _history(spark, [None, 5.0, None], "C"))
-    expected = sorted(map(tuple, M.mart_hist_flight(hist).collect()), key=str)
-    monkeypatch.setattr(trend, "lookback_frame",
-                        lambda df, pos, lookback: ordered.lookback_frame(df, pos, lookback, 4))
-    monkeypatch.setattr(trend, "MAX_WINDOW_ROWS", 0)
-    staged = S.stg_hist_flight(hist)
-    chunked = trend.fare_trend(staged, max_window_rows=0)
-    assert sorted(map(tuple, chunked.collect()), key=str) == expected
-
-
-def test_fare_trend_strategies_agree_on_test_tables(spark, sf001):
-    from sojourn.operators import trend
-    from sojourn.sources.tables import read_table
-    staged = S.stg_hist_flight(read_table(spark, sf001, "hist_flight"))
-    by_window = sorted(map(tuple, trend.fare_trend(staged).collect()), key=str)
-    chunked = sorted(map(tuple, trend.fare_trend(staged, max_window_rows=0).collect()), key=str)
-    assert by_window == chunked
-
-
 @pytest.mark.parametrize("as_of,offset,start,end", [
     ("2026-07-31", 4, dt.date(2026, 11, 30), dt.date(2026, 12, 7)),
     ("2026-07-31", 7, dt.date(2027, 2, 28), dt.date(2027, 3, 7)),

@@ -4,6 +4,7 @@ import csv
 import glob
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from rows import table
@@ -29,13 +30,15 @@ def test_build_marts_layers_and_rebuild(spark, sf001, tmp_folder):
     assert "VIEW" not in tables.values()
     assert {t.name for t in spark.catalog.listTables("MARTS")} >= {
         "mart_best_time", "mart_hist_flight", "quality_report"}
-    first = _rows(mart.drop("best_time_rank"))
+    first = _rows(mart)
     view = spark.table("STAGING.stg_monthly_flight")
     model = S.stg_monthly_flight(read_table(spark, sf001, "monthly_flight"))
     assert _rows(view) == _rows(model)
+    hotels = S.stg_monthly_hotel(read_table(spark, sf001, "monthly_hotel"))
+    assert _rows(spark.table("STAGING.stg_monthly_hotel")) == _rows(hotels)
     assert spark.table("MARTS.quality_report").count() == 25
     again = jobs.build_marts(spark, sf001, tmp_folder)
-    assert _rows(again.drop("best_time_rank")) == first
+    assert _rows(again) == first
 
 
 def test_refresh_replaces_snapshots_and_keeps_history(spark, sf001, tmp_folder):
@@ -49,7 +52,7 @@ def test_refresh_replaces_snapshots_and_keeps_history(spark, sf001, tmp_folder):
         L.load_monthly_hotel(responses).select("location", "months", "price", "fetched_at"))
     expected = M.mart_best_time(L.load_monthly_weather(responses), L.load_monthly_flight(responses),
                                 L.load_monthly_hotel(responses))
-    assert _rows(result.mart_best_time.drop("best_time_rank")) == _rows(expected.drop("best_time_rank"))
+    assert _rows(result.mart_best_time) == _rows(expected)
     assert result.quarantine.count() == L.quarantine_bad_payloads(responses).count()
     assert result.report.count() == 25 and result.ok == (not result.failed)
     log = spark.table("MARTS.run_log").collect()
@@ -124,3 +127,38 @@ def test_standalone_scores_append(spark, sf001, tmp_folder):
     jobs.best_time_standalone(spark, sf001, tmp_folder)
     assert spark.table("RAW.best_time").count() == 2 * first
     assert first == from_folder.best_time_from_responses(spark, sf001).count()
+
+
+def test_loads_append_rows_and_rejects(spark, sf001, tmp_folder):
+    responses = read_table(spark, sf001, "responses")
+    first = jobs.load_flight_offers(spark, sf001, tmp_folder)
+    expected = _rows(L.load_flight_offers(responses))
+    assert _rows(first) == _rows(spark.table("RAW.flight")) == expected
+    rejected = L.quarantine_bad_payloads(responses.where(F.col("kind") == "flight_offers"))
+    assert _rows(spark.table("RAW.quarantine")) == _rows(rejected)
+    jobs.load_flight_offers(spark, sf001, tmp_folder)
+    assert _rows(spark.table("RAW.flight")) == sorted(expected * 2, key=str)
+
+
+def test_fare_snapshots_join_the_history(spark, sf001, tmp_folder):
+    jobs.seed_warehouse(spark, sf001, tmp_folder, ["hist_flight"])
+    before = spark.table("RAW.hist_flight").count()
+    run = jobs.fare_snapshot_run(spark, sf001, tmp_folder)
+    assert spark.table("RAW.hist_flight").count() == before + run.count() > before
+
+
+def test_gate_keeps_its_report_and_logs_failures(spark, odd, tmp_folder):
+    report = jobs.quality_gate(spark, odd, tmp_folder)
+    failed = {r["check_name"] for r in report.where("not passed").collect()}
+    assert failed and spark.table("MARTS.quality_report").count() == 25
+    (run,) = spark.table("MARTS.run_log").collect()
+    assert not run["passed"] and {f.split("=")[0] for f in run["failed_checks"]} == failed
+
+
+def test_other_databases_are_left_alone(spark, tmp_folder):
+    home = os.path.join(tmp_folder, "theirs")
+    spark.sql(f"CREATE DATABASE THEIRS LOCATION '{home}'")
+    spark.range(3).write.option("path", os.path.join(home, "t")).saveAsTable("THEIRS.t")
+    with pytest.raises(RuntimeError, match="not created by this library"):
+        jobs.open_namespace(spark, "THEIRS", os.path.join(tmp_folder, "ours"))
+    assert spark.table("THEIRS.t").count() == 3

@@ -7,7 +7,7 @@ import pytest
 from sojourn.plans import from_folder
 
 QUERIES = ["mart_best_time", "mart_hist_flight", "best_time_neutral", "stg_monthly_flight",
-           "int_monthly_hotel", "load_flight_offers", "load_monthly_weather", "quality_gate",
+           "int_monthly_hotel", "flatten_daily_weather", "check_not_null", "fare_trend_by_origin",
            "top_destinations_per_month", "latest_hourly_weather", "fare_quantiles_approx",
            "number_flight_rows", "cheapest_month"]
 
@@ -19,8 +19,8 @@ def test_plan_is_jvm_only_and_partitioned(spark, sf001, name):
     assert not re.search(r"BatchEvalPython|ArrowEvalPython|FlatMapGroupsInPandas", plan)
     for match in re.finditer(r"Window \[(.*?)\], \[(.*?)\], \[(.*?)\]", plan):
         partition_keys = match.group(2)
-        # The only unpartitioned window runs over one row per Spark partition.
-        assert partition_keys or "_part" in match.group(3), match.group(0)[:200]
+        # Unpartitioned windows run over one row per Spark partition or per file only.
+        assert partition_keys or re.search("_part|_file", match.group(3)), match.group(0)[:200]
 
 
 def test_top_k_is_limited_before_the_shuffle(spark, sf001):

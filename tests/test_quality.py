@@ -7,7 +7,7 @@ import pytest
 
 from sojourn.functions.calendar import MONTH_NAMES
 from sojourn.operators import quality as Q
-from sojourn.plans import from_folder
+from sojourn.plans import from_folder, jobs
 
 BT_SCHEMA = ("location string, months string, avg_temp double, avg_temp_min double, avg_rain double, "
              "avg_sunshine double, avg_flight_price decimal(10,2), avg_hotel_price decimal(10,2), "
@@ -73,7 +73,7 @@ def test_fare_trend_checks_can_fail(spark):
 
 
 def test_single_checks_agree_with_the_gate(spark, sf001):
-    report = _violations(from_folder.quality_gate(spark, sf001))
+    report = _violations(jobs.quality_gate(spark, sf001))
     nulls = {f"not_null:{r['model']}.{r['column_name']}": r["null_rows"]
              for r in from_folder.check_not_null(spark, sf001).collect()}
     assert nulls == {k: v for k, v in report.items() if k.startswith("not_null:") and v}

@@ -1,14 +1,12 @@
 """Each query with reference SQL returns the same rows as DuckDB running that SQL.
 
-Doubles are compared after rounding to six places, and rounded figures may
-differ by one cent where the exact mean is a half cent: DuckDB and Spark add
-floating-point numbers in different orders.
+Doubles are compared after rounding to six places.
 """
 
 import pytest
 
 from compare import duckdb_rows, diff
-from sojourn.plans import from_folder
+from sojourn.plans import from_folder, jobs
 from sojourn.plans.oracle import ORACLE_SQL
 from sojourn.streaming import runs
 
@@ -16,28 +14,9 @@ from sojourn.streaming import runs
 NUMBERS_ALL_ROWS = {"mart_best_time": "best_time_rank", "rescore_with_weights": "best_time_rank"}
 
 
-def _close(a, b) -> bool:
-    if isinstance(a, float) and isinstance(b, float):
-        return abs(a - b) <= 0.0100001
-    return a == b
-
-
-def _approx_equal(spark_rows, oracle_rows) -> str:
-    exact = diff(spark_rows, oracle_rows)
-    if not exact:
-        return ""
-    key = lambda r: tuple((v is None, str(type(v)), v if not isinstance(v, float) else round(v, 1))
-                          for v in r)
-    a, b = sorted(spark_rows, key=key), sorted(oracle_rows, key=key)
-    if len(a) != len(b):
-        return exact
-    bad = [(x, y) for x, y in zip(a, b) if not all(_close(u, v) for u, v in zip(x, y))]
-    return f"{len(bad)} rows differ beyond a cent: {bad[:3]}" if bad else ""
-
-
 @pytest.mark.parametrize("name", sorted(ORACLE_SQL))
 def test_query_matches_reference_sql(spark, sf001, name):
-    query = getattr(from_folder, name, None) or getattr(runs, name)
+    query = next(getattr(m, name) for m in (from_folder, jobs, runs) if hasattr(m, name))
     df = query(spark, sf001)
     columns, oracle_rows = duckdb_rows(sf001, ORACLE_SQL[name])
     assert columns == df.columns
@@ -45,5 +24,5 @@ def test_query_matches_reference_sql(spark, sf001, name):
     if name in NUMBERS_ALL_ROWS:
         idx = df.columns.index(NUMBERS_ALL_ROWS[name])
         assert sorted(r[idx] for r in rows) == list(range(1, len(rows) + 1))
-    problem = _approx_equal(rows, oracle_rows)
+    problem = diff(rows, oracle_rows)
     assert not problem, problem

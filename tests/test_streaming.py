@@ -102,6 +102,30 @@ def test_track_fares_rebuilds_trend(spark, sf001, landed, tmp_folder):
     assert _rows(out) == _rows(expected)
 
 
+def test_offer_tracker_appends_every_offer_once(spark, sf001, landed, tmp_folder):
+    zone = os.path.join(tmp_folder, "zone")
+    _land(landed, zone)
+    history = read_table(spark, sf001, "hist_flight")
+    fares.track_fare_offers(spark, zone, history, tmp_folder, files_per_batch=3)
+    out = fares.track_fare_offers(spark, zone, history, tmp_folder)  # nothing new
+    offers = L.load_flight_offers(read_table(spark, sf001, "responses")).select(*history.columns)
+    assert _rows(out) == _rows(M.mart_hist_flight(history.unionByName(offers)))
+    log = spark.read.parquet(os.path.join(tmp_folder, "run_log")).collect()
+    nulls = out.where("flight_price IS NULL").count()
+    assert [r["passed"] for r in log] == [nulls == 0] * 2
+
+
+def test_replayed_merge_changes_nothing(spark, sf001, tmp_folder):
+    history = read_table(spark, sf001, "hist_flight")
+    old, new = history.where("price < 30000"), history.where("price >= 30000 OR price IS NULL")
+    mart = os.path.join(tmp_folder, "mart")
+    fares.merge_trend(old, mart, 0)
+    fares.merge_trend(new, mart, 1)
+    once = _rows(fares.read_trend(spark, mart))
+    fares.merge_trend(new, mart, 1)
+    assert _rows(fares.read_trend(spark, mart)) == once == _rows(M.mart_hist_flight(history))
+
+
 def test_incremental_trend_equals_full_rebuild(spark, sf001, tmp_folder):
     history = read_table(spark, sf001, "hist_flight")
     folder, store = os.path.join(tmp_folder, "hist"), os.path.join(tmp_folder, "store")
@@ -111,6 +135,9 @@ def test_incremental_trend_equals_full_rebuild(spark, sf001, tmp_folder):
     late.write.mode("append").parquet(folder)
     first = fares.incremental_fare_trend(spark, folder, store)
     assert _rows(first) == _rows(M.mart_hist_flight(late))
+    for name in os.listdir(folder):  # merged files are not read again
+        if name.endswith(".parquet"):
+            os.truncate(os.path.join(folder, name), 0)
     early.write.mode("append").parquet(folder)  # older fetch dates arriving later
     second = fares.incremental_fare_trend(spark, folder, store)
     assert _rows(second) == _rows(M.mart_hist_flight(history))
