@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sojourn.functions.calendar import MONTH_NAMES
 from sojourn.operators import quality as Q
 from sojourn.operators.trend import SIGNALS
+from sojourn.plans import advice as A
 from sojourn.plans import intermediate as I
 from sojourn.plans import loaders as L
 from sojourn.plans import marts as M
@@ -262,3 +263,21 @@ def fare_quantiles_approx(spark, folder):
 
 def distinct_properties_approx(spark, folder):
     return R.distinct_properties_approx(_t(spark, folder, "hotel"))
+
+
+# -- advice ------------------------------------------------------------------
+
+def booking_lead_fares(spark, folder):
+    return A.booking_lead_fares(_t(spark, folder, "route_fares"))
+
+
+def backtest_booking_signal(spark, folder):
+    return A.backtest_booking_signal(_t(spark, folder, "hist_flight"))
+
+
+def trip_quotes(spark, folder):
+    return A.trip_quotes(_responses(spark, folder))
+
+
+def weather_forecast_error(spark, folder):
+    return A.weather_forecast_error(_t(spark, folder, "weather"))

@@ -25,6 +25,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sojourn.functions.text import canonical_place
 from sojourn.operators import quality as Q
 from sojourn.plans import intermediate as I
 from sojourn.plans import loaders as L
@@ -450,6 +451,46 @@ def migrate_tables(spark: SparkSession, folder: str, target: str | None = None,
     return spark.createDataFrame(report, "table_name string, status string, rows_copied bigint")
 
 
+def respelled(table: DataFrame, destinations: DataFrame) -> DataFrame:
+    """``table`` with ``_known`` and ``_listed``: the one listed spelling its location stands for.
+
+    Spellings are alike when they differ in outer white space and case only.  ``_listed`` is NULL
+    where no destination or several fit.
+    """
+    names = destinations.where("location IS NOT NULL").select("location").distinct()
+    alike = names.groupBy(canonical_place("location").alias("_key")).agg(
+        F.min("location").alias("_listed"), F.count(F.lit(1)).alias("_n"))
+    known = names.withColumn("_known", F.lit(True))
+    return (table.join(known, "location", "left").withColumn("_key", canonical_place("location"))
+            .join(alike.where("_n = 1").drop("_n"), "_key", "left").drop("_key")
+            .withColumn("_known", F.coalesce("_known", F.lit(False))))
+
+
+def repair_raw_tables(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Write the raw tables with destinations spelled as listed and repeated rows removed.
+
+    Fare histories keep repeated rows, as two offers of one call may cost the same.  Returns, per
+    table, its rows before and after, the respelled rows and those whose destination is unknown.
+    """
+    open_warehouse(spark, warehouse or scratch_path(spark, "warehouse"), [RAW])
+    destinations = read_table(spark, folder, "destinations")
+    report = []
+    for name in MODEL_INPUTS:
+        table = read_table(spark, folder, name)
+        rows = respelled(table, destinations)
+        stray, listed = ~F.col("_known"), F.col("_listed").isNotNull()
+        before, changed, unknown = rows.agg(
+            F.count(F.lit(1)), F.count_if(stray & listed), F.count_if(stray & ~listed)).first()
+        place = F.when(stray, F.coalesce("_listed", "location")).otherwise(F.col("location"))
+        repaired = rows.withColumn("location", place).select(table.columns)
+        if name not in HISTORY_TABLES:
+            repaired = repaired.distinct()
+        after = save_table(repaired, f"{RAW}.{name}").count()
+        report.append((name, before, changed, unknown, after))
+    return spark.createDataFrame(report, "table_name string, rows_before bigint, respelled bigint, "
+                                         "unknown bigint, rows_after bigint")
+
+
 ORDERS_SCHEMA = ("o_orderkey bigint, o_custkey bigint, o_orderstatus string, o_totalprice double, "
                  "o_orderdate timestamp_ntz, o_orderpriority string")
 EXPORT_ROWS = 50

@@ -202,8 +202,13 @@ SELECT CAST(fetched_at AS DATE) AS fetch_date, location, min(price) AS flight_pr
 FROM hist_flight WHERE price IS NOT NULL GROUP BY location, CAST(fetched_at AS DATE)""")
 
 FARE_TREND_RUN_MEAN = _trend_sql(f"""
-SELECT CAST(fetched_at AS DATE) AS fetch_date, location, {_r2_even('avg(price)')} AS flight_price
-FROM hist_flight GROUP BY location, fetched_at""")
+SELECT CAST(fetched_at AS DATE) AS fetch_date, location,
+  CAST(total // size + CASE WHEN 2 * (total % size) > size
+       OR (2 * (total % size) = size AND (total // size) % 2 = 1) THEN 1 ELSE 0 END AS DOUBLE) / 100
+    AS flight_price
+FROM (SELECT location, fetched_at, sum({_units('price')}) AS total,
+        nullif(count(price), 0) * {TO_CENTS} AS size
+      FROM hist_flight GROUP BY location, fetched_at)""")
 
 LATEST_FARE_SIGNAL = f"""
 WITH s AS (SELECT *, {_units('flight_price')} AS u FROM ({STG_HIST_FLIGHT})),

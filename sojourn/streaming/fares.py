@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -102,3 +102,41 @@ def incremental_fare_trend(spark: SparkSession, history: str, store: str,
                           lambda batch, batch_id: merge_trend(batch, mart_path, batch_id),
                           "incremental_fare_trend")
     return read_trend(spark, mart_path)
+
+
+ALERT_SCHEMA = T.StructType([
+    *[RAW_SCHEMAS["responses"][c] for c in ("response_id", "location", "fetched_at", "landed_at")],
+    T.StructField("price", T.DoubleType()), T.StructField("previous_low", T.DoubleType())])
+
+
+def _with_previous_low(fares: DataFrame) -> DataFrame:
+    """Lowest fare of the responses that landed before: within the day, and on earlier days."""
+    earlier = (Window.unboundedPreceding, -1)
+    dated = fares.withColumn("_day", F.struct("location", F.to_date("landed_at").alias("day")))
+    in_day = Window.partitionBy("_day").orderBy("landed_at", "response_id").rowsBetween(*earlier)
+    by_day = Window.partitionBy("_day.location").orderBy("_day.day").rowsBetween(*earlier)
+    days = dated.groupBy("_day").agg(F.min("price").alias("_low")).select(
+        "_day", F.min("_low").over(by_day).alias("_before"))
+    low = F.least(F.min("price").over(in_day), "_before")
+    return dated.join(days, "_day").withColumn("previous_low", low)
+
+
+def new_low_fare_alerts(spark: SparkSession, landing: str, out: str,
+                        files_per_batch: int | None = None, pattern: str | None = None) -> DataFrame:
+    """Landed flight-offer responses whose lowest fare is below all earlier ones of the destination.
+
+    Landing order decides, however files arrive, so each batch looks again at the destination
+    buckets it touches.  The fares seen so far, with the low before each, live in ``out/fares``.
+    """
+    path, bucket = os.path.join(out, "fares"), F.pmod(F.hash("location"), F.lit(BUCKETS))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        parsed = P.parse_flight_offers(batch.where(F.col("kind") == P.FLIGHT_OFFERS))
+        lowest = F.array_min(F.transform("offers", lambda o: o["price"]))
+        fresh = P.rows_where(parsed, F.col("reason").isNull() & lowest.isNotNull(),
+                             *ALERT_SCHEMA.fieldNames()[:4], lowest.alias("price"))
+        update_parts(fresh, path, ALERT_SCHEMA, bucket, batch_id, _with_previous_low)
+
+    run_until_drained(read_landing(spark, landing, files_per_batch, pattern),
+                      os.path.join(out, "_checkpoint"), handle, "new_low_fare_alerts")
+    return read_parts(spark, path, ALERT_SCHEMA).where("price < previous_low")

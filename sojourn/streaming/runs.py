@@ -71,3 +71,9 @@ def incremental_fare_trend(spark: SparkSession, folder: str) -> DataFrame:
     history, pattern = landing_zone(spark, folder, "hist_flight")
     return fares.incremental_fare_trend(spark, history, scratch_path(spark, "fare-trend-store"),
                                         pattern)
+
+
+def new_low_fare_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    landed, pattern = landing_zone(spark, folder)
+    return fares.new_low_fare_alerts(spark, landed, scratch_path(spark, "fare-alerts"),
+                                     pattern=pattern)
