@@ -6,7 +6,9 @@ deals each shingle to one of a few segments, so that two similar sets, which dif
 must agree on some segment, or all but one shingle of it. Those agreements are the join keys. How
 many segments a band has, and which of them also index their one-deletion neighbourhoods, is chosen
 by cost; so is which segments of a set are searched, as a set needs only its rarest ones. Every
-candidate pair is then verified on the full sets.
+candidate pair is then verified on the full sets, unless their parities show that it cannot link: of
+a fixed number of cells that shingles fall into, each set knows which hold an odd number of its own.
+Two sets differ by at least one shingle for each cell in which they disagree.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sojourn.llm.components import connected_components
@@ -38,6 +40,9 @@ _SAMPLE_ALLOWANCE = math.log(1e9) / 2
 _CANDIDATE_COST = 40.0
 _BANDS = 96
 
+# 64-bit words with the parities of a set's cells.
+_PARITY_WORDS = 8
+
 
 @cache
 def _bands(percent: int) -> np.ndarray:
@@ -116,7 +121,18 @@ def _sampled_bits(size: int, percent: int, log2_bits: int) -> Callable:
     return emit
 
 
-_SETS = "doc_id long, n_shingles long, set_id long, own long, shingles array<long>"
+def _parities(shingles: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """Parities of sets that follow each other with `count` shingles each, _PARITY_WORDS per set."""
+    cells = 64 * _PARITY_WORDS
+    cell = (mix(shingles) >> np.uint64(32)) % np.uint64(cells)
+    place = np.repeat(np.arange(len(count)), count) * cells + cell.astype(np.int64)
+    odd = np.bincount(place, minlength=len(count) * cells) % 2
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
+_SETS = (
+    "doc_id long, n_shingles long, set_id long, own long, parities array<long>, shingles array<long>"
+)
 
 
 def _sets(size: int, percent: int, log2_bits: int, repeated) -> Callable:
@@ -142,18 +158,23 @@ def _sets(size: int, percent: int, log2_bits: int, repeated) -> Callable:
                 np.cumsum(mix(shingles), out=total[1:])
                 identity = mix(total[offsets[1:]] - total[offsets[:-1]] + count.astype(np.uint64))
                 kept = np.where(passes, count, 0)
+                passing = shingles[np.repeat(passes, count)]
+                words = np.concatenate(([0], np.cumsum(passes) * _PARITY_WORDS))
                 yield pa.record_batch(
                     [
                         batch["doc_id"].slice(row, len(count)).cast(pa.int64()),
                         pa.array(count, pa.int64()),
                         pa.array(identity.view(np.int64), mask=count == 0),
                         pa.array(of_set - elsewhere),
+                        pa.ListArray.from_arrays(
+                            pa.array(words, pa.int32()), pa.array(_parities(passing, count[passes]))
+                        ),
                         pa.ListArray.from_arrays(
                             pa.array(np.concatenate(([0], np.cumsum(kept))), pa.int32()),
-                            pa.array(shingles[np.repeat(passes, count)].view(np.int64)),
+                            pa.array(passing.view(np.int64)),
                         ),
                     ],
-                    names=["doc_id", "n_shingles", "set_id", "own", "shingles"],
+                    names=["doc_id", "n_shingles", "set_id", "own", "parities", "shingles"],
                 )
 
     return emit
@@ -259,21 +280,33 @@ def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     )
 
 
-def _possible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs without those that differ too much by the shingles that only one document has."""
-    left, right = (
-        sets.select(F.col("set_id").alias(x), F.col("n_shingles").alias(f"size_{x}"),
-                    F.col("own").alias(f"own_{x}")) for x in "ab"
+def _may_link(a: str, b: str, percent: int) -> Column:
+    """Whether sets a and b are near enough by size, by shingles of their own and by parities."""
+    size_a, size_b = F.col(f"{a}.n_shingles"), F.col(f"{b}.n_shingles")
+    most = (100 - percent) * (size_a + size_b)
+    disagreeing = sum(
+        F.bit_count(F.col(f"{a}.parities")[i].bitwiseXOR(F.col(f"{b}.parities")[i]))
+        for i in range(_PARITY_WORDS)
+    )
+    return (
+        (100 * F.least(size_a, size_b) >= percent * F.greatest(size_a, size_b))
+        & ((100 + percent) * (F.col(f"{a}.own") + F.col(f"{b}.own")) <= most)
+        & ((100 + percent) * disagreeing <= most)
     )
-    differing = (100 + percent) * (F.col("own_a") + F.col("own_b"))
+
+
+def _possible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs(a, b, ...) of set ids without those that cannot link."""
+    facts = F.struct("n_shingles", "own", "parities")
+    left, right = (sets.select(F.col("set_id").alias(x), facts.alias(f"of_{x}")) for x in "ab")
     return (
         pairs.join(left, "a").join(right, "b")
-        .where(differing <= (100 - percent) * (F.col("size_a") + F.col("size_b")))
+        .where(_may_link("of_a", "of_b", percent))
         .select(pairs.columns)
     )
 
 
-def _similar(percent: int) -> F.Column:
+def _similar(percent: int) -> Column:
     return 100 * F.col("shared") >= percent * (F.col("n_a") + F.col("n_b") - F.col("shared"))
 
 
@@ -325,12 +358,11 @@ def _set_links(sets: DataFrame, percent: int) -> DataFrame:
     open_members = store(
         placed.join(several.where("low != high and members > 2").select("key"), "key")
         .where("set_id != centre")
-        .join(sets.select("set_id", "n_shingles", "own"), "set_id")
+        .join(sets.select("set_id", "n_shingles", "own", "parities"), "set_id")
         .where((100 + percent) * F.col("own") <= (100 - percent) * 3 * F.col("n_shingles")),
         "open",
     )
     x, y = open_members.alias("x"), open_members.alias("y")
-    differing = (100 + percent) * (F.col("x.own") + F.col("y.own"))
     rest = (
         x.join(
             y,
@@ -338,9 +370,7 @@ def _set_links(sets: DataFrame, percent: int) -> DataFrame:
             & (F.col("x.set_id") < F.col("y.set_id"))
             & (F.col("x.root") != F.col("y.root"))
             & (F.col("x.searched") | F.col("y.searched"))
-            & (differing <= (100 - percent) * (F.col("x.n_shingles") + F.col("y.n_shingles")))
-            & (100 * F.least("x.n_shingles", "y.n_shingles")
-               >= percent * F.greatest("x.n_shingles", "y.n_shingles")),
+            & _may_link("x", "y", percent),
         )
         .select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b"))
         .distinct()
@@ -369,7 +399,7 @@ def near_duplicate_groups(
     by_doc = store(texts.mapInArrow(_sets(size, percent, log2_bits, repeated), _SETS), "shingle-sets")
     sets = store(
         by_doc.where(F.size("shingles") > 0)
-        .select("set_id", "n_shingles", "own", "shingles")
+        .select("set_id", "n_shingles", "own", "parities", "shingles")
         .dropDuplicates(["set_id"]),
         "distinct-sets",
     )
