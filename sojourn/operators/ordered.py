@@ -10,19 +10,15 @@ the job.  The helpers here avoid that:
   partition count -- give each partition its starting offset.
 * :func:`number_rows` numbers the rows of stored files without sorting them.
 
-The sorted, numbered rows are persisted before the count pass, so the count
-pass and the numbering pass read the same partitions.  If a cached block is
-lost with its executor, Spark rebuilds it from the same shuffle and range
-partitioner, which gives the partition the same rows and so the same count;
-only rows that tie on every sort key can trade places, and those are
-interchangeable.  Callers that need to cut lineage pass ``checkpoint=True``.
+The sorted, numbered rows go to the shared checkpoint folder before the count
+pass, so the count pass and the numbering pass read the same rows even when an
+executor is lost between them.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark import StorageLevel
 
 from sojourn.session import checkpoint_dir
 
@@ -42,26 +38,15 @@ def _attach_offsets(numbered: DataFrame, name: str, start: int) -> DataFrame:
     return joined.withColumn(name, position.cast("long")).drop("_rid", "_part", "_offset")
 
 
-def _fix(numbered: DataFrame, checkpoint: bool) -> DataFrame:
-    if checkpoint:
-        checkpoint_dir(numbered.sparkSession)
-        return numbered.checkpoint(eager=True)
-    return numbered.persist(StorageLevel.MEMORY_AND_DISK)
-
-
 def with_positions(df: DataFrame, order: list[Column], name: str = "position",
-                   start: int = 0, checkpoint: bool = False) -> DataFrame:
+                   start: int = 0) -> DataFrame:
     """Add ``name``: the row's rank in the total order ``order`` (``start``-based).
 
-    Rows equal in every sort key get distinct, consecutive positions.  The
-    sorted rows are kept either in the session cache (default; release them
-    with ``spark.catalog.clearCache()``) or, with ``checkpoint=True``, as a
-    reliable checkpoint in the shared checkpoint folder -- the choice for
-    large inputs.
+    Rows equal in every sort key get distinct, consecutive positions.
     """
-    numbered = _fix(df.orderBy(*order).withColumn("_rid", F.monotonically_increasing_id()),
-                    checkpoint)
-    return _attach_offsets(numbered, name, start)
+    checkpoint_dir(df.sparkSession)
+    numbered = df.orderBy(*order).withColumn("_rid", F.monotonically_increasing_id())
+    return _attach_offsets(numbered.checkpoint(eager=True), name, start)
 
 
 def number_rows(table: DataFrame, name: str = "id", start: int = 1) -> DataFrame:

@@ -182,13 +182,17 @@ def rescore_with_weights(monthly_weather: DataFrame, monthly_flight: DataFrame,
 def best_time_rank_per_location(mart: DataFrame) -> DataFrame:
     """Months ranked within each destination by overall score (ties by month name).
 
-    The window holds one destination's mart rows: twelve months times the
-    repeat factor of its loads.
+    A rank is the row's position in one sort of all rows, counted from its
+    destination's first row, so repeated loads of one destination never meet in
+    one task.
     """
-    w = Window.partitionBy("location").orderBy(F.col("overall_score").desc_nulls_last(),
-                                               F.col("months").asc())
-    return mart.select("location", "months", "overall_score",
-                       F.row_number().over(w).cast("long").alias("rank_in_location"))
+    order = [F.col("location").asc(), F.col("overall_score").desc_nulls_last(),
+             F.col("months").asc()]
+    placed = with_positions(mart.select("location", "months", "overall_score"), order)
+    first = placed.groupBy(F.col("location").alias("_place")).agg(F.min("position").alias("_first"))
+    return (placed.join(first, F.col("location").eqNullSafe(F.col("_place")))
+            .select("location", "months", "overall_score",
+                    (F.col("position") - F.col("_first") + 1).alias("rank_in_location")))
 
 
 def top_destinations_per_month(mart: DataFrame, k: int = 10) -> DataFrame:
