@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sojourn.llm import (
+    archives,
     decontamination,
     language,
     near_duplicates,
@@ -17,6 +18,7 @@ from sojourn.llm import (
     secrets,
     token_counts,
 )
+from sojourn.session import scratch_path
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -114,3 +116,17 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", *(_counted(known, kind) for kind, _, _ in secrets.RULES),
         F.sha2(_listed(known), 256).alias("base_sha256"), _listed(F.col("secrets")).alias("spans"),
     )
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Size, digest and record type of every page, as read back from the archives written of them."""
+    path = scratch_path(spark, "archives")
+    archives.write_archives(_table(spark, folder, "pages"), path)
+    revisit = F.col("record_type") == "revisit"
+    return archives.read_archives(spark, path).select(
+        archives.page_named(F.col("record_id")).alias("page_id"),
+        F.when(revisit, F.col("http_length")).otherwise(F.col("payload_bytes")).alias("payload_bytes"),
+        F.when(revisit, F.col("payload_digest")).otherwise(F.col("payload_sha1"))
+        .alias("payload_digest"),
+        "record_type", archives.page_named(F.col("refers_to")).alias("refers_to"),
+    )

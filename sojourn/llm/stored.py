@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame
 from sojourn.session import scratch_path
 
 
-def store(frame: DataFrame, name: str) -> DataFrame:
+def store(frame: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """Write frame as Parquet under the checkpoint folder and return the written table.
 
     The table outlives lost executors, cuts the lineage and lets later steps read single columns.
     """
     path = scratch_path(frame.sparkSession, name)
-    frame.write.parquet(path)
+    frame.write.parquet(path, compression=compression)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
