@@ -9,6 +9,7 @@ from sojourn.llm import (
     archives,
     decontamination,
     language,
+    lexical_search,
     near_duplicates,
     nearest,
     packing,
@@ -130,3 +131,8 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
         .alias("payload_digest"),
         "record_type", archives.page_named(F.col("refers_to")).alias("refers_to"),
     )
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that share most with each benchmark item."""
+    return lexical_search.search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
