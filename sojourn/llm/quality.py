@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sojourn.llm.stored import store
 from sojourn.llm.words import text_slices
 
 #: Labelled documents of each class that are fitted at most.
@@ -27,6 +28,9 @@ NEIGHBOURS = 25
 SHARPNESS = 16
 THRESHOLD = 0.3
 
+# Texts whose trigram counts are held at once.
+_TEXTS = 512
+
 _CLASSES = 32
 _CLASS = np.full(256, 31, dtype=np.int64)  # control characters and the like
 _CLASS[0x80:] = 30
@@ -69,66 +73,99 @@ class Voters:
         return _unit((shares * self.weights).astype(np.float32) @ self.axes)
 
     def score(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Share of label 1 among the nearest votes; texts without a known trigram get that of all."""
         if not len(self.labels):
             return np.full(len(offsets) - 1, 0.5)
-        scores = []
         vectors = self.embed(data, offsets)
-        for start in range(0, len(vectors), 512):
-            cosines = vectors[start : start + 512] @ self.vectors.T
-            count = min(NEIGHBOURS, cosines.shape[1])
-            nearest = np.argpartition(-cosines, count - 1, axis=1)[:, :count]
-            similar = np.take_along_axis(cosines, nearest, 1).astype(np.float64)
-            votes = np.maximum(similar, 1e-3) ** SHARPNESS
-            scores.append((votes * self.labels[nearest]).sum(axis=1) / votes.sum(axis=1))
-        return np.clip(np.concatenate(scores).astype(float), 0, 1)
-
-
-def fit_voters(texts: list[str], labels: list[int]) -> Voters:
-    """Latent semantic vectors of labelled texts; without any, every score is one half."""
-    column = np.arange(_CLASSES**3)
-    slices = [x[1:] for x in text_slices(pa.array(texts, pa.string()), 1 << 17)]
-    documents = np.zeros(len(column), dtype=np.int64)
-    for data, offsets in slices:
-        documents += (_counts(data, offsets, column, len(column)) > 0).sum(axis=0)
-    used = np.sort(np.argsort(-documents, kind="stable")[:TRIGRAMS])
-    column = np.full(len(column), len(used))
-    column[used] = np.arange(len(used))
-    counts = np.zeros((len(texts), len(used)), dtype=np.float32)
-    row = 0
-    for data, offsets in slices:
-        counts[row : row + len(offsets) - 1] = _counts(data, offsets, column, len(used))
-        row += len(offsets) - 1
-    weights = (np.log((1 + len(texts)) / (1 + documents[used])) + 0.1).astype(np.float32)
-    counts /= np.maximum(counts.sum(axis=1, keepdims=True), 1)
-    weighted = np.sqrt(counts, out=counts)
-    weighted *= weights
+        cosines = vectors @ self.vectors.T
+        count = min(NEIGHBOURS, cosines.shape[1])
+        nearest = np.argpartition(-cosines, count - 1, axis=1)[:, :count]
+        similar = np.take_along_axis(cosines, nearest, 1).astype(np.float64)
+        votes = np.maximum(similar, 1e-3) ** SHARPNESS
+        scores = (votes * self.labels[nearest]).sum(axis=1) / votes.sum(axis=1)
+        return np.clip(np.where(vectors.any(axis=1), scores, self.labels.mean()), 0, 1)
+
+
+def fit_voters(counts: np.ndarray, labels: np.ndarray, column: np.ndarray) -> Voters:
+    """Latent semantic vectors of labelled texts from their trigram counts.
+
+    column maps a trigram to its column of counts. Without texts every score is one half.
+    """
+    held = (counts > 0).sum(axis=0)
+    weights = (np.log((1 + len(counts)) / (1 + held)) + 0.1).astype(np.float32)
+    weighted = np.sqrt(counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)) * weights
     _, axes = np.linalg.eigh(weighted.T @ weighted)
     axes = axes[:, ::-1][:, :DIMENSIONS].astype(np.float32)
     return Voters(column, weights, axes, _unit(weighted @ axes).astype(np.float32),
-                  np.array(labels, dtype=np.float32))
+                  labels.astype(np.float32))
 
 
-def labelled_sample(
-    docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS
-) -> tuple[list[str], list[int]]:
-    """Texts and labels of at most per_class documents of each label, chosen by a hash of the id."""
+def labelled_sample(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS) -> DataFrame:
+    """(text, label) of at most per_class documents of each label, chosen by a hash of the id."""
     known = labels.where("doc_id is not null and label in (0, 1)").select("doc_id", "label")
     chosen = [
         known.where(F.col("label") == value).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class)
         for value in (0, 1)
     ]
     ids = F.broadcast(chosen[0].union(chosen[1]).distinct())
-    rows = (
+    return store(
         docs.select("doc_id", "text").join(ids, "doc_id").where("text is not null")
-        .select("doc_id", "text", "label").orderBy("doc_id", "label", "text").collect()
+        .select("text", F.col("label").cast("int").alias("label")),
+        "labelled",
     )
-    return [row["text"] for row in rows], [row["label"] for row in rows]
+
+
+def _held_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Number of texts that hold each trigram."""
+    every = np.arange(_CLASSES**3)
+    held = np.zeros(len(every), dtype=np.int64)
+    for batch in batches:
+        for _, data, offsets in text_slices(batch["text"], slice_texts=32):
+            held += (_counts(data, offsets, every, len(every)) > 0).sum(axis=0)
+    found = np.flatnonzero(held)
+    yield pa.record_batch({"trigram": pa.array(found, pa.int32()), "n": pa.array(held[found])})
+
+
+def _trigram_rows(column: np.ndarray, width: int) -> Callable:
+    """Counts of the chosen trigrams of each text, as packed 32-bit numbers."""
+
+    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, data, offsets in text_slices(batch["text"], slice_texts=_TEXTS):
+                counts = _counts(data, offsets, column, width).astype("<f4")
+                yield pa.record_batch({
+                    "label": batch["label"].slice(row, len(counts)),
+                    "counts": pa.array([x.tobytes() for x in counts], pa.binary()),
+                })
+
+    return emit
+
+
+def learn_voters(docs: DataFrame, labels: DataFrame) -> Voters:
+    """Voters from a bounded sample of labelled documents.
+
+    The executors count; TRIGRAMS numbers for each text of the sample are what reaches the driver,
+    however long the texts are.
+    """
+    sample = labelled_sample(docs, labels)
+    commonest = (
+        sample.select("text").mapInArrow(_held_trigrams, "trigram int, n long")
+        .groupBy("trigram").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "trigram").limit(TRIGRAMS)
+    )
+    used = np.sort(np.array([row["trigram"] for row in commonest.collect()], dtype=np.int64))
+    column = np.full(_CLASSES**3, len(used))
+    column[used] = np.arange(len(used))
+    rows = sample.mapInArrow(_trigram_rows(column, len(used)), "label int, counts binary")
+    table = rows.orderBy("label", "counts").toArrow()
+    packed = b"".join(x.as_py() for x in table["counts"])
+    counts = np.frombuffer(packed, dtype="<f4").reshape(len(table), len(used))
+    return fit_voters(counts, table["label"].to_numpy(), column)
 
 
 def _score(voters) -> Callable:
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, data, offsets in text_slices(batch["text"]):
+            for row, data, offsets in text_slices(batch["text"], slice_texts=_TEXTS):
                 part = batch.slice(row, len(offsets) - 1)
                 scores = pa.array(voters.value.score(data, offsets), pa.float64())
                 yield pa.RecordBatch.from_arrays(
@@ -142,10 +179,11 @@ def with_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """docs with quality_score, 0 to 1, higher where label 1 is likelier.
 
     labels(doc_id, label) are the documents to learn from; labels other than 0 and 1 are ignored.
-    Only the text decides a score. Null and empty texts are scored like texts without any trigram.
+    Only the text decides a score. Null and empty texts, and others without a trigram that the labelled
+    ones have, get the share of label 1 in the sample.
     A column quality_score that docs has already is replaced.
     """
-    voters = docs.sparkSession.sparkContext.broadcast(fit_voters(*labelled_sample(docs, labels)))
+    voters = docs.sparkSession.sparkContext.broadcast(learn_voters(docs, labels))
     plain = docs.drop("quality_score")
     schema = plain.withColumn("quality_score", F.lit(0.0)).schema
     return plain.mapInArrow(_score(voters), schema)

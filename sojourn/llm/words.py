@@ -90,11 +90,11 @@ def find_words(data: np.ndarray, offsets: np.ndarray, fold_case: bool = False) -
 
 
 def text_slices(
-    column: pa.Array, slice_bytes: int = SLICE_BYTES
+    column: pa.Array, slice_bytes: int = SLICE_BYTES, slice_texts: int | None = None
 ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """(row of the first text, bytes, text offsets) for runs of texts of about slice_bytes.
 
-    Texts are never cut: one longer than slice_bytes forms a slice of its own. Nulls are empty.
+    A run has slice_texts texts at most, if given. Texts are never cut: one longer than slice_bytes forms a slice of its own. Nulls are empty.
     """
     column = pc.fill_null(column, "").cast(pa.large_string())
     offsets = np.frombuffer(column.buffers()[1], dtype=np.int64)[
@@ -105,5 +105,6 @@ def text_slices(
     row = 0
     while row < len(column):
         end = max(row + 1, np.searchsorted(offsets, offsets[row] + slice_bytes, "right") - 1)
+        end = min(end, row + slice_texts) if slice_texts else end
         yield row, data[offsets[row] : offsets[end]], offsets[row : end + 1] - offsets[row]
         row = int(end)
