@@ -8,6 +8,7 @@ language whose prototype has the greatest cosine with its own profile.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -24,10 +25,11 @@ _letters: list[np.ndarray] = []
 
 
 def _letter_codes() -> np.ndarray:
-    """Code of every character of the basic plane: 0 for all but letters."""
+    """Code of every character: 0 for all but letters."""
     if not _letters:
-        letters = np.array([chr(i).isalpha() for i in range(1 << 16)])
-        codes = np.where(letters, np.arange(1 << 16) % (_CODES - 1) + 1, 0)
+        points = np.arange(sys.maxunicode + 1)
+        letters = np.array([chr(i).isalpha() for i in range(len(points))])
+        codes = np.where(letters, points % (_CODES - 1) + 1, 0)
         signs = np.random.default_rng(7).integers(0, 2, (_CODES, DIMENSIONS), dtype=np.int8) * 2 - 1
         _letters.extend([codes, np.roll(signs, 2, axis=1), np.roll(signs, 1, axis=1), signs])
     return _letters[0]
@@ -36,7 +38,7 @@ def _letter_codes() -> np.ndarray:
 def trigrams(text: str) -> tuple[np.ndarray, np.ndarray]:
     """Distinct letter trigrams of the lower-cased text, with a gap between words, and counts."""
     points = np.frombuffer(text.lower().encode("utf-32-le", "replace"), dtype=np.uint32)
-    codes = _letter_codes()[np.minimum(points, 0xFFFF)]
+    codes = _letter_codes()[points]
     codes = np.concatenate(([0], codes, [0]))
     codes = codes[np.concatenate(([True], (codes[1:] != 0) | (codes[:-1] != 0)))]
     if not codes.any():

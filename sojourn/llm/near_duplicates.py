@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sojourn.llm.components import connected_components
+from sojourn.llm.memory import releasing
 from sojourn.llm.repeats import LOG2_BITS, bit_of, bit_rows, look_up, occurrence_maps
 from sojourn.llm.stored import store
 from sojourn.llm.words import find_words, mix, text_slices
@@ -312,7 +313,7 @@ def _similar(percent: int) -> Column:
 
 def _set_links(sets: DataFrame, percent: int) -> DataFrame:
     """Links between different sets, enough of them to connect all that are connected."""
-    keys = sets.mapInArrow(_segment_keys(percent), _KEYS)
+    keys = sets.mapInArrow(releasing(_segment_keys(percent)), _KEYS)
     repeated = keys.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
     found = keys.join(repeated, ["key"])
     # The commonest keys of a set are not searched, as far as its spare weight allows.
@@ -394,9 +395,11 @@ def near_duplicate_groups(
     """
     spark = docs.sparkSession
     texts = docs.select("doc_id", "text")
-    bits = texts.mapInArrow(_sampled_bits(size, percent, log2_bits), "bit long")
+    bits = texts.mapInArrow(releasing(_sampled_bits(size, percent, log2_bits)), "bit long")
     repeated = spark.sparkContext.broadcast(occurrence_maps(bits, log2_bits, ("often",))[0])
-    by_doc = store(texts.mapInArrow(_sets(size, percent, log2_bits, repeated), _SETS), "shingle-sets")
+    found = texts.mapInArrow(releasing(_sets(size, percent, log2_bits, repeated)), _SETS)
+    by_doc = store(found, "shingle-sets")
+    repeated.unpersist()
     sets = store(
         by_doc.where(F.size("shingles") > 0)
         .select("set_id", "n_shingles", "own", "parities", "shingles")

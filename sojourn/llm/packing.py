@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sojourn.llm.memory import releasing
 from sojourn.llm.stored import store
 from sojourn.llm.word_tokens import WordEncoder
 
@@ -110,7 +111,7 @@ def pack_documents(
     types = ", ".join(f"{x} {'binary' if x == 'ids' else 'long'}" for x in _piece_names(with_ids))
     pieces = store(
         docs.select("doc_id", "text").mapInArrow(
-            _pieces(definition, capacity, waste, end_id, with_ids), types
+            releasing(_pieces(definition, capacity, waste, end_id, with_ids)), types
         ),
         "pieces",
     )

@@ -9,7 +9,9 @@ centrally, and one decoding over the joined windows gives the spans.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +21,8 @@ from pyspark.sql import functions as F
 KINDS = ("email", "ip", "card", "phone")
 #: Documents whose labelled spans train the tagger at most.
 TRAINING_DOCUMENTS = 1500
+#: Characters around digits and at signs that each of those documents gives at most.
+TRAINING_CHARACTERS = 2000
 WINDOW = 64
 STRIDE = 32
 HIDDEN = 16
@@ -259,16 +263,18 @@ def training_windows(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return np.array(codes, dtype=np.int64).reshape(shape), np.array(tags, dtype=np.int64).reshape(shape)
 
 
-def train_tagger(docs: DataFrame, documents: int = TRAINING_DOCUMENTS) -> Tagger | None:
+def train_tagger(
+    docs: DataFrame, documents: int = TRAINING_DOCUMENTS, characters: int = TRAINING_CHARACTERS
+) -> Tagger | None:
     """A tagger trained on at most `documents` texts that hold a digit or at sign; None without any.
 
     The texts are chosen by a hash of their content, and of each only the stretches around such
-    characters, 2,000 characters at most, reach the driver.
+    characters, `characters` in all at most, reach the driver. Finding spans reads whole texts.
     """
     near = F.regexp_extract_all("text", F.lit(r"(?s).{0,40}[0-9@].{0,40}"), F.lit(0))
     rows = (
         docs.where(F.col("text").rlike("[0-9@]"))
-        .select(F.substring(F.array_join(near, "\n"), 1, 2000).alias("part"))
+        .select(F.substring(F.array_join(near, "\n"), 1, characters).alias("part"))
         .orderBy(F.xxhash64("part"), "part").limit(documents).collect()
     )
     codes, tags = training_windows([row["part"] for row in rows])
@@ -279,6 +285,15 @@ def train_tagger(docs: DataFrame, documents: int = TRAINING_DOCUMENTS) -> Tagger
     return tagger
 
 
+def apart(
+    spans: list[tuple[int, int, int]], known: list[tuple[int, int, int]]
+) -> list[tuple[int, int, int]]:
+    """The spans that overlap none of the known ones, which are sorted by start."""
+    starts = [start for start, _, _ in known]
+    reach = list(accumulate((end for _, _, end in known), max, initial=-1))
+    return [x for x in spans if reach[bisect_left(starts, x[2])] <= x[0]]
+
+
 _SPANS = "doc_id long, spans array<struct<start:int,end:int,kind:string,source:string>>"
 
 
@@ -296,8 +311,7 @@ def _find(tagger) -> Callable:
                 for text, more in zip(texts, added):
                     known = known_spans(text)
                     spans = [(*x, "pattern") for x in known]
-                    spans += [(*x, "tagger") for x in more
-                              if not any(a < x[2] and x[0] < b for a, _, b in known)]
+                    spans += [(*x, "tagger") for x in apart(more, known)]
                     rows.append([{"start": a, "end": b, "kind": KINDS[k], "source": source}
                                  for a, k, b, source in sorted(spans)])
                 yield pa.record_batch(

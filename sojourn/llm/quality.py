@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sojourn.llm.memory import releasing
 from sojourn.llm.stored import store
 from sojourn.llm.words import text_slices
 
@@ -186,4 +187,4 @@ def with_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     voters = docs.sparkSession.sparkContext.broadcast(learn_voters(docs, labels))
     plain = docs.drop("quality_score")
     schema = plain.withColumn("quality_score", F.lit(0.0)).schema
-    return plain.mapInArrow(_score(voters), schema)
+    return plain.mapInArrow(releasing(_score(voters)), schema)

@@ -24,9 +24,24 @@ RUN = r"([A-Za-z0-9+/_=-]{16,})"
 MIN_LOG_ODDS = math.log(1000)
 
 _ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_=-"
+# Columns in passing, under names that tables do not use.
+_KNOWN, _RUNS = "__known_secrets", "__key_runs"
+_BLOCK = 256
 _SPAN = "array<struct<start:int,rank:int,end:int,kind:string,value:string>>"
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """use(value), with value computed once however often and deep in other functions it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _in_blocks(values: Column) -> Column:
+    """An array cut into arrays of _BLOCK elements."""
+    return _once(values, lambda values: F.transform(
+        F.filter(F.sequence(F.lit(1), F.size(values) + 1, F.lit(_BLOCK)), lambda x: x <= F.size(values)),
+        lambda first: F.slice(values, first, _BLOCK)))
+
+
 def _matches(text: Column, pattern: str, kind: str, rank: int) -> Column:
     """All matches with their places in code points; value is the pattern's group."""
     between = F.split(text, pattern, -1)
@@ -39,26 +54,28 @@ def _matches(text: Column, pattern: str, kind: str, rank: int) -> Column:
         F.slice(between, 1, F.size(between) - 1), pairs,
         lambda gap, hit: F.struct(F.length(gap).alias("gap"), hit.alias("hit")),
     )
-    placed = F.aggregate(
-        steps,
-        F.struct(F.lit(0).alias("at"), F.array().cast(_SPAN).alias("spans")),
+    # Matches are placed within blocks first, so that no array is copied once for every match.
+    blocks = F.transform(_in_blocks(steps), lambda block: F.aggregate(
+        block, F.struct(F.lit(0).alias("at"), F.array().cast(_SPAN).alias("spans")),
         lambda done, step: F.struct(
             (done.at + step.gap + step.hit.size).alias("at"),
-            F.concat(
-                done.spans,
-                F.array(
-                    F.struct(
-                        (done.at + step.gap).alias("start"),
-                        F.lit(rank).alias("rank"),
-                        (done.at + step.gap + step.hit.size).alias("end"),
-                        F.lit(kind).alias("kind"),
-                        step.hit.value.alias("value"),
-                    )
-                ),
-            ).alias("spans"),
+            F.concat(done.spans, F.array(F.struct(
+                (done.at + step.gap).alias("start"), F.lit(rank).alias("rank"),
+                (done.at + step.gap + step.hit.size).alias("end"), F.lit(kind).alias("kind"),
+                step.hit.value.alias("value"),
+            ))).alias("spans"),
         ),
-        lambda done: done.spans,
+    ))
+    starts = lambda blocks: F.aggregate(
+        blocks, F.array(F.lit(0)),
+        lambda done, block: F.concat(done, F.array(F.element_at(done, -1) + block.at)),
     )
+    placed = _once(blocks, lambda blocks: F.flatten(F.zip_with(
+        blocks, F.slice(starts(blocks), 1, F.size(blocks)),
+        lambda block, at: F.transform(block.spans, lambda x: F.struct(
+            (at + x.start).alias("start"), x["rank"].alias("rank"), (at + x.end).alias("end"),
+            x.kind.alias("kind"), x.value.alias("value"))),
+    )))
     return F.when(text.rlike(pattern), placed).otherwise(F.array().cast(_SPAN))
 
 
@@ -67,7 +84,7 @@ def _at_least(length: int) -> Callable[[Column], Column]:
 
 
 def _scanned(docs: DataFrame) -> DataFrame:
-    """docs with `known`, the spans of RULES, and `runs`, the other long runs of key characters."""
+    """docs with the spans of RULES, sorted, and with all long runs of key characters."""
     text = F.coalesce(F.col("text"), F.lit(""))
     known = F.concat(
         *(
@@ -75,23 +92,32 @@ def _scanned(docs: DataFrame) -> DataFrame:
             for rank, (kind, pattern, least) in enumerate(RULES)
         )
     )
-    return docs.withColumn("known", F.array_sort(known)).withColumn(
-        "runs", _matches(text, RUN, "random", len(RULES))
+    return docs.withColumn(_KNOWN, F.array_sort(known)).withColumn(
+        _RUNS, _matches(text, RUN, "random", len(RULES))
     )
 
 
-def _overlaps(run: Column, spans: Column) -> Column:
-    return F.exists(spans, lambda x: (x.start < run.end) & (run.start < x.end))
+def _apart(runs: Column, known: Column, apart: bool) -> Column:
+    """The runs that overlap none of the known spans, or else those that overlap some."""
+    # Spans are sorted by start; of their blocks, only those that reach a run are looked at closely.
+    blocks = F.transform(_in_blocks(known), lambda block: F.struct(
+        block[0].start.alias("start"), F.array_max(F.transform(block, lambda x: x.end)).alias("end"),
+        block.alias("spans")))
+    meet = lambda x, y: (x.start < y.end) & (y.start < x.end)
+    return _once(blocks, lambda blocks: F.filter(runs, lambda run: F.exists(
+        blocks, lambda block: meet(block, run) & F.exists(block.spans, lambda x: meet(x, run))
+    ) != F.lit(apart)))
 
 
 def labelled_runs(docs: DataFrame) -> DataFrame:
     """Samples (value, is_secret): every long run, labelled by whether a known form covers it."""
-    return _scanned(docs.select("text")).select(
-        F.explode(
-            F.transform("runs", lambda x: F.struct(x.value.alias("value"),
-                                                   _overlaps(x, F.col("known")).alias("is_secret")))
-        ).alias("run")
-    ).select("run.*")
+    scanned = _scanned(docs.select("text"))
+    labelled = [
+        F.transform(_apart(F.col(_RUNS), F.col(_KNOWN), not secret), lambda run: F.struct(
+            run.value.alias("value"), F.lit(secret).alias("is_secret")))
+        for secret in (True, False)
+    ]
+    return scanned.select(F.explode(F.concat(*labelled)).alias("run")).select("run.*")
 
 
 def _pair(value: str, place: str) -> str:
@@ -135,21 +161,20 @@ def with_secrets(
     """docs with `secrets`: array of (start, rank, end, kind, value), by start and then kind.
 
     Places count code points and ends are exclusive. Spans of the known kinds are always kept;
-    kind `random` adds runs that overlap none of them. A null or empty text has none.
+    kind `random` adds runs that overlap none of them. A null or empty text has none. A column
+    secrets that docs has already is replaced.
     """
     table = ",".join(f"{x:.4f}" for x in log_odds)
     score = (
         f"aggregate(sequence(2, length(x.value)), 0D, (s, i) -> s + element_at("
         f"cast(split('{table}', ',') as array<double>), {_pair('x.value', 'i')} + 1))"
     )
-    added = F.expr(
-        f"filter(runs, x -> not exists(known, k -> k.start < x.end and x.start < k.end)"
-        f" and {score} >= {min_log_odds})"
-    )
+    likely = F.expr(f"filter({_RUNS}, x -> {score} >= {min_log_odds})")
+    added = _apart(likely, F.col(_KNOWN), True)
     return (
         _scanned(docs)
-        .withColumn("secrets", F.array_sort(F.concat("known", added)))
-        .drop("known", "runs")
+        .withColumn("secrets", F.array_sort(F.concat(_KNOWN, added)))
+        .drop(_KNOWN, _RUNS)
     )
 
 

@@ -8,11 +8,12 @@ letters and signs go straight to the merge model, all others through the complet
 from __future__ import annotations
 
 import re
+import unicodedata
 
 import numpy as np
 from tokenizers import Tokenizer
 
-CACHED_WORDS = 800_000
+CACHED_WORDS = 250_000
 
 _LETTERS = "a-zßà-öø-ÿ"
 _SIGNS = r"!-&(-/:;=-@\[-`{-~"
@@ -44,6 +45,8 @@ class WordEncoder:
         if "<|" in text:  # may hold a special token, which is matched before folding case
             ids = self._tokenizer.encode(text, add_special_tokens=False).ids
             return np.array(ids, dtype="<u4").tobytes()
+        if not text.isascii():
+            text = unicodedata.normalize("NFC", text)
         # One letter has a lower-case form that depends on its neighbours; tokenizers ignore them.
         lower = text.replace("Σ", "σ").lower()
         words = lower.replace("\n", " ").split(" ")
