@@ -42,7 +42,9 @@ class WordEncoder:
         return np.array(ids, dtype="<u4").tobytes()
 
     def encode(self, text: str) -> bytes:
-        if "<|" in text:  # may hold a special token, which is matched before folding case
+        # Special tokens are matched before folding case; a dotted capital I becomes two characters,
+        # which must not be normalised once more.
+        if "<|" in text or "İ" in text:
             ids = self._tokenizer.encode(text, add_special_tokens=False).ids
             return np.array(ids, dtype="<u4").tobytes()
         if not text.isascii():
