@@ -2,18 +2,20 @@
 
 Such a vocabulary encodes every word by itself, so the ids of a text are those of its words in
 order. Each worker remembers the ids of words it has met and encodes only new ones. Words of plain
-letters and signs go straight to the merge model, all others through the complete tokenizer.
+letters and signs go straight to the merge model, all others through the tokenizer as well.
 """
 
 from __future__ import annotations
 
+import json
 import re
 import unicodedata
+from functools import cached_property
 
 import numpy as np
 from tokenizers import Tokenizer
 
-CACHED_WORDS = 250_000
+CACHED_WORDS = 800_000
 
 _LETTERS = "a-zßà-öø-ÿ"
 _SIGNS = r"!-&(-/:;=-@\[-`{-~"
@@ -25,13 +27,19 @@ class WordEncoder:
     """Encodes texts as little-endian unsigned 32-bit ids, equal to those of the tokenizer."""
 
     def __init__(self, definition: str, cached_words: int = CACHED_WORDS) -> None:
-        self._tokenizer = Tokenizer.from_str(definition)
+        self._definition = definition
+        # Texts are normalised before they are cut into words; doing it twice would change some.
+        self._tokenizer = Tokenizer.from_str(json.dumps(json.loads(definition) | {"normalizer": None}))
         self._limit = cached_words
         self._ids: dict[str, bytes] = {}
         split = self._tokenizer.pre_tokenizer.pre_tokenize_str
         letters = "ß" + "".join(map(chr, [*range(0xE0, 0xF7), *range(0xF8, 0x100)]))
         self._letters = str.maketrans({x: split(x)[0][0] for x in letters})
 
+    @cached_property
+    def _complete(self) -> Tokenizer:
+        return Tokenizer.from_str(self._definition)
+
     def _encode_word(self, word: str) -> bytes:
         if _PLAIN.fullmatch(word):
             model = self._tokenizer.model
@@ -42,10 +50,8 @@ class WordEncoder:
         return np.array(ids, dtype="<u4").tobytes()
 
     def encode(self, text: str) -> bytes:
-        # Special tokens are matched before folding case; a dotted capital I becomes two characters,
-        # which must not be normalised once more.
-        if "<|" in text or "İ" in text:
-            ids = self._tokenizer.encode(text, add_special_tokens=False).ids
+        if "<|" in text:  # may hold a special token, which is matched before folding case
+            ids = self._complete.encode(text, add_special_tokens=False).ids
             return np.array(ids, dtype="<u4").tobytes()
         if not text.isascii():
             text = unicodedata.normalize("NFC", text)
