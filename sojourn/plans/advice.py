@@ -44,7 +44,7 @@ def backtest_booking_signal(hist_flight: DataFrame, horizon: int = 28) -> DataFr
     known, ahead = by_day.rowsBetween(Window.unboundedPreceding, 0), by_day.rangeBetween(1, horizon)
     signals = days.select(
         "location", "low",
-        price_signal(F.col("low"), F.sum("total").over(known) / F.sum("n").over(known))
+        price_signal(F.col("low"), F.sum("total").over(known), F.sum("n").over(known))
         .alias("price_signal"),
         F.try_divide(F.sum("low").over(ahead), F.count("low").over(ahead)).alias("later"))
     return signals.where("later IS NOT NULL").groupBy("location", "price_signal").agg(

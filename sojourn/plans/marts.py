@@ -335,12 +335,11 @@ def latest_fare_signal(history: DataFrame) -> DataFrame:
                     F.count("flight_price").alias("_n")))
     latest = per_day.groupBy("location").agg(
         F.max(F.struct("fetch_date", "n_fares", "lowest_fare")).alias("last"),
-        F.try_divide(F.sum("_sum"), F.sum("_n")).alias("_mean"))
-    mean = F.col("_mean")
+        F.sum("_sum").alias("_total"), F.sum("_n").alias("_known"))
     low = F.col("last.lowest_fare")
     return latest.select(
         "location", F.col("last.fetch_date").alias("fetch_date"),
         F.col("last.n_fares").cast("long").alias("n_fares"),
         low.alias("lowest_fare"),
-        rounded(mean).alias("location_mean"),
-        price_signal(exact(low), mean).alias("price_signal"))
+        rounded(F.try_divide("_total", "_known")).alias("location_mean"),
+        price_signal(exact(low), F.col("_total"), F.col("_known")).alias("price_signal"))

@@ -157,38 +157,13 @@ def hourly_weather_daily_summary(weather: DataFrame) -> DataFrame:
 def fare_quantiles_approx(hist_flight: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate median and 90th percentile of each destination's fares.
 
-    ``percentile_approx`` gives, per destination, an actual price whose rank
-    is within 1/accuracy of the target; its sketch is bounded and merges
-    before the shuffle.  With many equal prices that value can hold far more
-    than its share of rows, so one exact pass counts the prices below and up
-    to it and takes the largest price below it when that one's count is
-    closer to the target.
+    Each is an actual price whose rank is within 1/``accuracy`` of the target.  The sketches have
+    bounded size and merge before the shuffle.
     """
-    priced = hist_flight.select("location", "price").where(F.col("price").isNotNull())
-    quantiles = {"p50": 0.5, "p90": 0.9}
-    sketch = (priced.groupBy("location")
-              .agg(F.count(F.lit(1)).alias("n_fares"),
-                   F.percentile_approx("price", list(quantiles.values()), accuracy).alias("_q"))
-              .select("location", "n_fares",
-                      *[F.col("_q")[i].alias(f"_{k}") for i, k in enumerate(quantiles)]))
-    price = F.col("price")
-    counts = []
-    for k in quantiles:
-        v = F.col(f"_{k}")
-        counts += [F.count_if(price < v).alias(f"_{k}_lt"), F.count_if(price <= v).alias(f"_{k}_le"),
-                   F.max(F.when(price < v, price)).alias(f"_{k}_prev")]
-    exact_counts = (priced.join(sketch, "location")
-                    .groupBy("location", "n_fares", *[f"_{k}" for k in quantiles]).agg(*counts))
-    n = F.col("n_fares")
-
-    def pick(k: str, q: float) -> Column:
-        below, at = F.col(f"_{k}_lt"), F.col(f"_{k}_le")
-        closer = F.abs(below - F.lit(q) * n) < F.abs(at - F.lit(q) * n)
-        return F.when(F.col(f"_{k}_prev").isNotNull() & closer, F.col(f"_{k}_prev")) \
-            .otherwise(F.col(f"_{k}"))
-
-    return exact_counts.select("location", "n_fares",
-                               *[pick(k, q).alias(k) for k, q in quantiles.items()])
+    return hist_flight.where(F.col("price").isNotNull()).groupBy("location").agg(
+        F.count(F.lit(1)).alias("n_fares"),
+        F.percentile_approx("price", [0.5, 0.9], accuracy).alias("_q")).select(
+        "location", "n_fares", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"))
 
 
 def distinct_properties_approx(hotel: DataFrame, rsd: float | None = None) -> DataFrame:

@@ -1,9 +1,9 @@
 """The recurring fare tracker: stream landed fares into the history, keep the trend current.
 
-Every new fare changes the mean, signals and ranks of its destination's older rows, which streams
-cannot do by themselves.  Each micro-batch therefore rebuilds the trend of the destination buckets
-it touches, from the stored trend (which holds every fare's date and price) and the new rows.  Late
-fares need no watermark, and the history is read only once.
+Every new fare changes the mean, signals and ranks of its destination's older rows.  The stored trend
+therefore keeps what does not change: the fares themselves and how often each price occurs, both as
+each micro-batch brought them.  A batch writes its own rows only, however long the history is, and
+reading the trend adds the parts up.  Late fares need no watermark.
 """
 
 from __future__ import annotations
@@ -15,33 +15,36 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sojourn.operators import quality as Q
-from sojourn.operators.trend import fare_trend
+from sojourn.operators.trend import fare_trend, price_counts
 from sojourn.plans import loaders as L
 from sojourn.plans.staging import stg_hist_flight
 from sojourn.sources import payloads as P
 from sojourn.sources.tables import RAW_SCHEMAS
-from sojourn.streaming.landing import read_landing, run_until_drained, write_batch
+from sojourn.streaming.landing import (BATCH_COLUMN, read_batches, read_landing, run_until_drained,
+                                       write_batch)
 from sojourn.streaming.parts import path_exists, read_parts, update_parts
 
-# Hash buckets of destinations in the stored trend mart: the unit of recomputation.
+# Hash buckets of destinations in the stored fare alerts: the unit of recomputation.
 BUCKETS = 64
 
-TREND_SCHEMA = T.StructType([
-    T.StructField("fetch_date", T.DateType()), T.StructField("location", T.StringType()),
-    T.StructField("flight_price", T.DoubleType()), T.StructField("rolling_4wk_avg", T.DoubleType()),
-    T.StructField("wow_change", T.DoubleType()), T.StructField("wow_pct_change", T.DoubleType()),
-    T.StructField("vs_avg", T.DoubleType()), T.StructField("price_signal", T.StringType()),
-    T.StructField("price_rank", T.LongType())])
+FARE_SCHEMA = "fetch_date date, location string, flight_price double"
+COUNT_SCHEMA = "location string, flight_price double, fares long"
 
 
 def merge_trend(new_history: DataFrame, mart_path: str, batch_id: int) -> None:
-    """Add history rows to the stored trend mart; merging a batch again changes nothing."""
-    bucket = F.pmod(F.hash("location"), F.lit(BUCKETS))
-    update_parts(stg_hist_flight(new_history), mart_path, TREND_SCHEMA, bucket, batch_id, fare_trend)
+    """Add history rows to the stored trend; merging a batch again changes nothing."""
+    fares = stg_hist_flight(new_history)
+    # The fares come last: a batch counts once they are there.
+    write_batch(price_counts(fares), os.path.join(mart_path, "price_counts"), batch_id)
+    write_batch(fares, os.path.join(mart_path, "fares"), batch_id)
 
 
 def read_trend(spark: SparkSession, mart_path: str) -> DataFrame:
-    return read_parts(spark, mart_path, TREND_SCHEMA)
+    """The fare trend over all merged history rows."""
+    fares = read_batches(spark, os.path.join(mart_path, "fares"), FARE_SCHEMA, keep_batch=True)
+    counts = read_batches(spark, os.path.join(mart_path, "price_counts"), COUNT_SCHEMA, keep_batch=True)
+    complete = fares.select(BATCH_COLUMN).distinct()
+    return fare_trend(fares.drop(BATCH_COLUMN), counts=counts.join(complete, BATCH_COLUMN, "left_semi"))
 
 
 def track_fares(spark: SparkSession, landing: str, base_history: DataFrame, out: str,

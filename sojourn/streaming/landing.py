@@ -50,11 +50,16 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
        .partitionBy(BATCH_COLUMN).parquet(path))
 
 
-def read_batches(spark: SparkSession, path: str, schema) -> DataFrame:
-    """All rows written by :func:`write_batch` (without the batch column)."""
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path).drop(BATCH_COLUMN)
+def read_batches(spark: SparkSession, path: str, schema, keep_batch: bool = False) -> DataFrame:
+    """All rows written by :func:`write_batch`, with the batch's number only if asked for."""
+    if path_exists(spark, path):
+        rows = spark.read.schema(schema).parquet(path)
+    else:
+        rows = spark.createDataFrame([], schema)
+    if not keep_batch:
+        return rows.drop(BATCH_COLUMN)
+    known = F.col(BATCH_COLUMN) if BATCH_COLUMN in rows.columns else F.lit(None)
+    return rows.withColumn(BATCH_COLUMN, known.cast("long"))
 
 
 def run_until_drained(stream: DataFrame, checkpoint: str, handler, name: str) -> None:

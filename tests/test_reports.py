@@ -26,17 +26,15 @@ def test_fare_quantiles_within_bound(spark, scale, sf001):
         assert got[loc]["n_fares"] == n
         for q, v in ((0.5, got[loc]["p50"]), (0.9, got[loc]["p90"])):
             assert v in ps
-            assert abs(sum(x <= v for x in ps) - q * n) <= 0.01 * n + 1
+            assert sum(x < v for x in ps) <= q * n + 0.01 * n + 1
+            assert sum(x <= v for x in ps) >= q * n - 0.01 * n - 1
 
 
-def test_fare_quantiles_prefer_the_closer_of_tied_values(spark):
-    # Two equal top prices: the rank-based pick (20) counts 13 of 13 rows for p90,
-    # the price below it (11) counts 11, which is closer to 0.9 * 13 = 11.7.
-    df = spark.createDataFrame([("X", float(p)) for p in list(range(1, 12)) + [20] * 2],
-                               "location string, price double").withColumn(
-        "fetched_at", F.lit(None).cast("timestamp_ntz"))
-    row = from_folder.R.fare_quantiles_approx(df).collect()[0]
-    assert row["p90"] == 11.0 and row["p50"] == 7.0
+def test_fare_quantiles_of_tied_fares(spark):
+    fares = [("X", 1.0)] * 30 + [("X", 2.0)] * 70 + [("Y", 1.0)] * 4 + [("Y", 2.0)]
+    rows = from_folder.R.fare_quantiles_approx(
+        spark.createDataFrame(fares, "location string, price double")).collect()
+    assert sorted(map(tuple, rows)) == [("X", 100, 2.0, 2.0), ("Y", 5, 1.0, 2.0)]
 
 
 def test_number_flight_rows_ids_are_dense(spark, sf001):

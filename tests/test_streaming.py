@@ -142,3 +142,28 @@ def test_incremental_trend_equals_full_rebuild(spark, sf001, tmp_folder):
     second = fares.incremental_fare_trend(spark, folder, store)
     assert _rows(second) == _rows(M.mart_hist_flight(history))
     assert _rows(fares.incremental_fare_trend(spark, folder, store)) == _rows(second)
+
+
+def _size(folder):
+    return sum(os.path.getsize(os.path.join(d, f)) for d, _, names in os.walk(folder) for f in names)
+
+
+def test_a_merge_writes_no_more_for_a_longer_history(spark, sf001, tmp_folder):
+    history = read_table(spark, sf001, "hist_flight")
+    new, written = history.where("price < 9000").coalesce(1), []
+    for old in (history.limit(10), history):
+        mart = os.path.join(tmp_folder, str(len(written)))
+        fares.merge_trend(old, mart, 0)
+        before = _size(mart)
+        fares.merge_trend(new, mart, 1)
+        written.append(_size(mart) - before)
+    assert abs(written[0] - written[1]) < 1000
+    assert _rows(fares.read_trend(spark, mart)) == _rows(M.mart_hist_flight(history.union(new)))
+
+
+def test_a_half_written_merge_does_not_count(spark, sf001, tmp_folder):
+    history = read_table(spark, sf001, "hist_flight")
+    fares.merge_trend(history, tmp_folder, 0)
+    counts = fares.price_counts(fares.stg_hist_flight(history))
+    landing.write_batch(counts, os.path.join(tmp_folder, "price_counts"), 1)  # then the run stopped
+    assert _rows(fares.read_trend(spark, tmp_folder)) == _rows(M.mart_hist_flight(history))
