@@ -3,10 +3,12 @@
 A *warehouse* is a folder that holds one sub-folder per namespace (``RAW``,
 ``STAGING``, ``INTERMEDIATE``, ``MARTS``).  Each namespace is a catalog
 database located there.  Every table is written as an external table at
-``<warehouse>/<NAMESPACE>/<table>``, so its files belong to the warehouse and
-not to the catalog: :func:`open_warehouse` can point the namespaces at another
-warehouse (unregistering, never deleting, what they held) and registers the
-table folders it finds, so tables survive the session.
+``<warehouse>/<NAMESPACE>/<table>`` or, once replaced, in a version folder, so
+its files belong to the warehouse and not to the catalog: :func:`open_warehouse`
+can point the namespaces at another warehouse (unregistering, never deleting,
+what they held) and registers the tables it finds, so tables survive the
+session.  Jobs that replace several tables do so in one release: a run that
+stops half-way leaves the complete old state (see ``releases``).
 
 Layers follow the usual split: staging models are views (no storage, always
 current), intermediate and mart models are tables (written once per build and
@@ -18,8 +20,9 @@ from __future__ import annotations
 import datetime as _dt
 import os
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +33,7 @@ from sojourn.operators import quality as Q
 from sojourn.plans import intermediate as I
 from sojourn.plans import loaders as L
 from sojourn.plans import marts as M
+from sojourn.plans import releases as R
 from sojourn.plans import staging as S
 from sojourn.session import checkpoint_dir, scratch_path
 from sojourn.sources import payloads as P
@@ -92,7 +96,30 @@ def open_namespace(spark: SparkSession, db: str, location: str) -> None:
     _register_stored(spark, db, location)
 
 
+def _point(spark: SparkSession, name: str, folder: str, schema=None) -> None:
+    """Let the catalog's external table ``name`` stand for ``folder``; no files are touched."""
+    if table_exists(spark, name):
+        if spark.catalog.getTable(name).tableType == "MANAGED":
+            raise RuntimeError(f"{name} is a managed table; not replacing it")
+        spark.sql(f"DROP TABLE {name}")
+    spark.catalog.createTable(name, path=folder, source="parquet", schema=schema)
+
+
 def _register_stored(spark: SparkSession, db: str, location: str) -> None:
+    warehouse = os.path.dirname(_plain(location))
+    versions = os.path.join(warehouse, R.VERSIONS)
+    current = {name: folder for name, folder in R.visible_folders(spark, warehouse).items()
+               if name.startswith(f"{db}.")}
+    for t in spark.catalog.listTables(db):
+        name = f"{db}.{t.name}"
+        listed = next((x for x in current if x.lower() == name.lower()), name)
+        if t.tableType == "EXTERNAL" and listed not in current and versions in _table_path_of(spark, name):
+            spark.sql(f"DROP TABLE {name}")  # from a release that did not end
+    for name, folder in current.items():
+        # Tables that were pointed at other folders on purpose stay there.
+        if not table_exists(spark, name) or (
+                versions in (now := _table_path_of(spark, name)) and now != _plain(folder)):
+            _point(spark, name, folder)
     path, fs = _hadoop_fs(spark, location)
     if not fs.exists(path):
         return
@@ -111,13 +138,38 @@ def table_location(spark: SparkSession, name: str) -> str:
 
 
 def save_table(df: DataFrame, name: str, mode: str = "overwrite") -> DataFrame:
-    """Write ``df`` as the external table ``name`` in its warehouse folder and read it back."""
+    """Write ``df`` as the external table ``name`` of its warehouse and read it back.
+
+    Overwriting writes a new version, which replaces the old one only when it is complete.
+    """
     spark = df.sparkSession
-    df.write.mode(mode).format("parquet").option("path", table_location(spark, name)) \
-        .saveAsTable(name)
+    if mode == "overwrite":
+        warehouse = os.path.dirname(os.path.dirname(table_location(spark, name)))
+        folder = R.new_folder(warehouse, name)
+        df.write.parquet(folder)
+        _point(spark, name, folder, df.schema)
+        R.written(spark, warehouse, name, folder)
+        return spark.table(name)
+    writer = df.write.mode(mode).format("parquet")
+    if not table_exists(spark, name):
+        writer = writer.option("path", table_location(spark, name))
+    writer.saveAsTable(name)
     return spark.table(name)
 
 
+@contextmanager
+def replacing_tables(spark: SparkSession, warehouse: str) -> Iterator[None]:
+    """Replace tables of the warehouse together: all at the end, or none after an error."""
+    try:
+        with R.release(spark, _plain(warehouse)):
+            yield
+    except BaseException:
+        for layer in LAYERS:
+            if spark.catalog.databaseExists(namespace(layer)):
+                _register_stored(spark, namespace(layer), os.path.join(_plain(warehouse), namespace(layer)))
+        raise
+
+
 def _table_path_of(spark: SparkSession, name: str) -> str:
     rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()
     for r in rows:
@@ -212,9 +264,14 @@ def build_models(spark: SparkSession, warehouse: str) -> BuildResult:
     prices become tables in ``INTERMEDIATE``; both marts and the check report
     become tables in ``MARTS``.  Each table is read back from storage by the
     next layer.  Failed checks are returned (and stored in the report); the
-    marts stay published either way.
+    marts stay published either way.  All tables are replaced together.
     """
     open_warehouse(spark, warehouse)
+    with replacing_tables(spark, warehouse):
+        return _build_models(spark, warehouse)
+
+
+def _build_models(spark: SparkSession, warehouse: str) -> BuildResult:
     publish_staging(spark, warehouse)
     raw = {t: spark.table(f"{RAW}.{t}") for t in MODEL_INPUTS if table_exists(spark, f"{RAW}.{t}")}
     spine = _save(I.month_spine(raw["monthly_weather"]), f"{INTERMEDIATE}.month_spine")
@@ -268,10 +325,18 @@ def refresh_from_responses(spark: SparkSession, responses: DataFrame,
     """Full load: responses to replaced snapshot tables, models, marts and the gate.
 
     Rejected responses go to ``RAW.quarantine`` with a reason and never stop
-    the others.  The six snapshot tables are replaced; the fare history is
-    left as it is (an empty one is created if the warehouse has none).
+    the others.  The six snapshot tables are replaced, together with the models
+    built from them; the fare history is left as it is (an empty one is created
+    if the warehouse has none).
     """
     open_warehouse(spark, warehouse)
+    with replacing_tables(spark, warehouse):
+        result = _refresh(spark, responses, warehouse)
+    log_run(spark, "refresh", result.failed)
+    return result
+
+
+def _refresh(spark: SparkSession, responses: DataFrame, warehouse: str) -> RefreshResult:
     # Stored by kind, so each loader reads only its own responses.
     landed = scratch_path(spark, "responses")
     responses.write.partitionBy("kind").parquet(landed)
@@ -291,7 +356,6 @@ def refresh_from_responses(spark: SparkSession, responses: DataFrame,
         if not table_exists(spark, f"{RAW}.{name}"):
             save_table(spark.createDataFrame([], RAW_SCHEMAS[name]), f"{RAW}.{name}", "append")
     built = build_models(spark, warehouse)
-    log_run(spark, "refresh", built.failed)
     return RefreshResult(built.mart_best_time, built.report, quarantine, built.failed)
 
 
@@ -405,18 +469,16 @@ def full_refresh(spark: SparkSession, warehouse: str) -> DataFrame:
     """
     open_warehouse(spark, warehouse, [RAW])
     report = []
-    for name in REFRESH_TABLES:
-        qualified = f"{RAW}.{name}"
-        if not table_exists(spark, qualified):
-            continue
-        before = spark.table(qualified).count()
-        if name in SNAPSHOT_TABLES:
-            # An empty overwrite keeps the table, its location and its schema.
-            spark.createDataFrame([], spark.table(qualified).schema) \
-                .write.insertInto(qualified, overwrite=True)
-        spark.catalog.refreshTable(qualified)
-        after = spark.table(qualified).count()
-        report.append((name, before, after))
+    with replacing_tables(spark, warehouse):
+        for name in REFRESH_TABLES:
+            qualified = f"{RAW}.{name}"
+            if not table_exists(spark, qualified):
+                continue
+            table = spark.table(qualified)
+            before = table.count()
+            if name in SNAPSHOT_TABLES:
+                table = save_table(spark.createDataFrame([], table.schema), qualified)
+            report.append((name, before, table.count()))
     return spark.createDataFrame(report, "table_name string, rows_before bigint, rows_after bigint")
 
 
@@ -534,51 +596,28 @@ def evolve_schema(spark: SparkSession, warehouse: str) -> DataFrame:
     * ``hist_flight`` and ``monthly_hotel`` gain a string ``location`` if missing;
     * ``hotel.airport`` is renamed ``close_to_airport`` where present.
 
-    Each evolved table is written completely under a new name first; only
-    then is the old table renamed aside (kept, not deleted) and the new one
-    renamed into place.  Returns the evolved ``hist_flight``.
+    The evolved tables are complete before they replace the old ones, all at once; the old rows stay
+    in their folders.  Returns the evolved ``hist_flight``.
     """
     open_warehouse(spark, warehouse, [RAW])
-    run = uuid.uuid4().hex[:8]
-
-    def swap(name: str, evolved: DataFrame) -> None:
-        qualified, staged = f"{RAW}.{name}", f"{RAW}.{name}_evolved_{run}"
-        aside = f"{name}_before_{run}"
-        current = _table_path_of(spark, qualified)
-        save_table(evolved, staged, "errorifexists")
-        home = table_location(spark, qualified)
-        managed = spark.catalog.getTable(qualified).tableType == "MANAGED"
-        if managed or _plain(current) != _plain(home):
-            # A managed table, or one stored outside the warehouse: swap the
-            # catalog entries only (the catalog moves a managed table's files).
-            spark.sql(f"ALTER TABLE {qualified} RENAME TO {RAW}.{aside}")
-            spark.sql(f"ALTER TABLE {staged} RENAME TO {qualified}")
-            return
-        # Stored in the warehouse: move folders so that names and folders agree
-        # in later sessions; the old folder is kept aside, not deleted.
-        spark.sql(f"DROP TABLE {qualified}")
-        spark.sql(f"DROP TABLE {staged}")
-        old, fs = _hadoop_fs(spark, home)
-        jvm = spark.sparkContext._jvm
-        fs.rename(old, jvm.org.apache.hadoop.fs.Path(table_location(spark, f"{RAW}.{aside}")))
-        fs.rename(jvm.org.apache.hadoop.fs.Path(table_location(spark, staged)), old)
-        _register_stored(spark, RAW, os.path.dirname(home))
-
-    hist = spark.table(f"{RAW}.hist_flight")
-    if "location" not in hist.columns:
-        hist = hist.withColumn("location", F.lit(None).cast("string"))
-    swap("hist_flight", hist.select(
-        "location", F.round(F.col("price").cast("decimal(20,10)"), 1).cast("decimal(10,1)").alias("price"),
-        *[c for c in hist.columns if c not in ("location", "price")]))
-    if table_exists(spark, f"{RAW}.monthly_hotel"):
-        mh = spark.table(f"{RAW}.monthly_hotel")
-        if "location" not in mh.columns:
-            swap("monthly_hotel", mh.withColumn("location", F.lit(None).cast("string")))
-    if table_exists(spark, f"{RAW}.hotel"):
-        hotel = spark.table(f"{RAW}.hotel")
-        if "airport" in hotel.columns and "close_to_airport" not in hotel.columns:
-            swap("hotel", hotel.withColumnRenamed("airport", "close_to_airport"))
-    return spark.table(f"{RAW}.hist_flight").select("location", "price", "fetched_at")
+    hist, monthly_hotel, hotel = (f"{RAW}.{t}" for t in ("hist_flight", "monthly_hotel", "hotel"))
+
+    def located(table: DataFrame) -> DataFrame:
+        missing = "location" not in table.columns
+        return table.withColumn("location", F.lit(None).cast("string")) if missing else table
+
+    with replacing_tables(spark, warehouse):
+        fares = located(spark.table(hist))
+        price = F.round(F.col("price").cast("decimal(20,10)"), 1).cast("decimal(10,1)")
+        save_table(fares.select("location", price.alias("price"),
+                                *[c for c in fares.columns if c not in ("location", "price")]), hist)
+        if table_exists(spark, monthly_hotel) and "location" not in spark.table(monthly_hotel).columns:
+            save_table(located(spark.table(monthly_hotel)), monthly_hotel)
+        if table_exists(spark, hotel):
+            columns = spark.table(hotel).columns
+            if "airport" in columns and "close_to_airport" not in columns:
+                save_table(spark.table(hotel).withColumnRenamed("airport", "close_to_airport"), hotel)
+    return spark.table(hist).select("location", "price", "fetched_at")
 
 
 def create_raw_tables(spark: SparkSession, warehouse: str,

@@ -115,11 +115,63 @@ def test_evolve_schema_swaps_tables(spark, sf001, tmp_folder):
                              .cast("decimal(10,1)").alias("price"), "fetched_at")
     assert _rows(evolved) == _rows(expected)
     assert "close_to_airport" in spark.table("RAW.hotel").columns
-    kept_aside = [t.name for t in spark.catalog.listTables("RAW") if "_before_" in t.name]
-    assert len(kept_aside) == 2
-    # A new session sees the evolved tables under their own names.
-    assert sorted(os.listdir(os.path.join(tmp_folder, "RAW"))) == sorted(
-        ["hist_flight", "monthly_hotel", "hotel"] + kept_aside)
+    # A later session finds the evolved tables, and only those.
+    for name in ("hist_flight", "hotel"):
+        spark.sql(f"DROP TABLE RAW.{name}")
+    jobs.open_warehouse(spark, tmp_folder)
+    assert _rows(spark.table("RAW.hist_flight").select(evolved.columns)) == _rows(expected)
+    assert sorted(t.name for t in spark.catalog.listTables("RAW")) == ["hist_flight", "hotel", "monthly_hotel"]
+
+
+def _state(spark, warehouse):
+    """Rows of all tables as a later session finds them."""
+    for layer in ("RAW", "MARTS", "INTERMEDIATE"):
+        for t in spark.catalog.listTables(layer):
+            spark.sql(f"DROP TABLE {layer}.{t.name}")
+    jobs.open_warehouse(spark, warehouse)
+    return {f"{layer}.{t.name}": _rows(spark.table(f"{layer}.{t.name}"))
+            for layer in ("RAW", "MARTS", "INTERMEDIATE") for t in spark.catalog.listTables(layer)}
+
+
+@pytest.mark.parametrize("crash", [False, True])
+def test_a_refresh_that_stops_half_way_leaves_the_old_state(spark, sf001, tmp_folder, monkeypatch, crash):
+    responses = read_table(spark, sf001, "responses")
+    jobs.refresh_from_responses(spark, responses.limit(400), tmp_folder)
+    before = _state(spark, tmp_folder)
+    save = jobs._save
+
+    def stops(df, name):
+        if name == "MARTS.mart_best_time":
+            raise KeyboardInterrupt
+        return save(df, name)
+
+    monkeypatch.setattr(jobs, "_save", stops)
+    if crash:  # a killed process cannot put anything in order
+        monkeypatch.setattr(jobs, "_register_stored", lambda *_: None)
+    with pytest.raises(KeyboardInterrupt):
+        jobs.refresh_from_responses(spark, responses, tmp_folder)
+    monkeypatch.undo()
+    if crash:
+        jobs.open_warehouse(spark, tmp_folder)
+    assert _rows(spark.table("RAW.flight")) == before["RAW.flight"]
+    assert _state(spark, tmp_folder) == before
+
+
+def test_evolution_that_stops_half_way_leaves_the_old_tables(spark, sf001, tmp_folder, monkeypatch):
+    jobs.seed_warehouse(spark, sf001, tmp_folder, ["hist_flight"])
+    jobs.save_table(read_table(spark, sf001, "hotel").withColumnRenamed("close_to_airport", "airport"), "RAW.hotel")
+    before, save = _state(spark, tmp_folder), jobs.save_table
+
+    def stops(df, name, mode="overwrite"):
+        if name == "RAW.hotel":
+            raise OSError("stopped")
+        return save(df, name, mode)
+
+    monkeypatch.setattr(jobs, "save_table", stops)
+    with pytest.raises(OSError):
+        jobs.evolve_schema(spark, tmp_folder)
+    assert dict(spark.table("RAW.hist_flight").dtypes)["price"] == "double"
+    assert _state(spark, tmp_folder) == before
 
 
 def test_standalone_scores_append(spark, sf001, tmp_folder):
