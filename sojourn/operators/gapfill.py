@@ -20,14 +20,54 @@ destination:
 Both forward and backward searches use running frames (``unboundedPreceding``
 to ``-1``), the backward one over the reversed order; a frame that ends at
 ``unboundedFollowing`` is recomputed per row and is quadratic.
+
+The rules are SQL text, so that published views and DataFrame models share them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def neighbours_sql(source: str, columns: list[str], value: str, order_key: str,
+                   tie_key: str = "fetched_at", group: str = "location") -> str:
+    """Query for ``columns`` of ``source`` with ``prev_value`` and ``next_value``.
+
+    See :func:`neighbour_values` for what they hold.  Loads are numbered 1, 2, ... in time order;
+    range frames over that number reach exactly the strictly earlier (or later) loads.
+    """
+    month, load = f"PARTITION BY {group}, {order_key}", f"PARTITION BY {group}, {order_key}, {tie_key}"
+    stamp = f"CASE WHEN {value} IS NOT NULL THEN struct({tie_key}, {value}) END"
+    before = "BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    kept = ", ".join(f"r.{c}" for c in columns)
+    return f"""
+      WITH numbered AS (
+        SELECT *, dense_rank() OVER ({month} ORDER BY {tie_key} ASC NULLS FIRST) AS _load,
+          max({value}) OVER ({load}) AS _load_max, min({value}) OVER ({load}) AS _load_min
+        FROM {source}
+      ),
+      in_month AS (
+        SELECT *, last(_load_max, true) OVER ({month} ORDER BY _load RANGE {before}) AS _prev_in,
+          last(_load_min, true) OVER ({month} ORDER BY _load DESC RANGE {before}) AS _next_in
+        FROM numbered
+      ),
+      months AS (
+        SELECT {group} AS _group, {order_key} AS _month, max_by({value}, {stamp}) AS _last,
+          min_by({value}, {stamp}) AS _first
+        FROM in_month GROUP BY {group}, {order_key}
+      ),
+      carried AS (
+        SELECT _group, _month,
+          last(_last, true) OVER (PARTITION BY _group ORDER BY _month ROWS {before}) AS _prev_out,
+          last(_first, true) OVER (PARTITION BY _group ORDER BY _month DESC ROWS {before}) AS _next_out
+        FROM months
+      )
+      SELECT {kept}, coalesce(r._prev_in, c._prev_out) AS prev_value,
+        coalesce(r._next_in, c._next_out) AS next_value
+      FROM in_month r LEFT JOIN carried c ON r.{group} = c._group AND r.{order_key} = c._month"""
+
+
 def neighbour_values(df: DataFrame, value: str, order_key: str | Column, tie_key: str = "fetched_at",
                      group: str = "location") -> DataFrame:
     """Add ``prev_value`` and ``next_value``: nearest earlier/later non-null ``value``.
@@ -41,49 +81,21 @@ def neighbour_values(df: DataFrame, value: str, order_key: str | Column, tie_key
     everything within a month is a window over that partitioning, and only
     one summary row per month travels further.
     """
-    keyed = df if isinstance(order_key, str) else df.withColumn("_okey", order_key)
-    okey = order_key if isinstance(order_key, str) else "_okey"
-    v, t = F.col(value), F.col(tie_key)
-    within = Window.partitionBy(group, okey)
-    load = Window.partitionBy(group, okey, tie_key)
-    # Loads numbered 1, 2, ... in time order; range frames over that number
-    # reach exactly the strictly earlier (or later) loads.
-    numbered = keyed.select(
-        "*", F.dense_rank().over(within.orderBy(t.asc_nulls_first())).alias("_load"),
-        F.max(v).over(load).alias("_load_max"), F.min(v).over(load).alias("_load_min"))
-    earlier = within.orderBy(F.col("_load").asc()).rangeBetween(Window.unboundedPreceding, -1)
-    later = within.orderBy(F.col("_load").desc()).rangeBetween(Window.unboundedPreceding, -1)
-    inner = numbered.select(
-        "*", F.last("_load_max", ignorenulls=True).over(earlier).alias("_prev_in"),
-        F.last("_load_min", ignorenulls=True).over(later).alias("_next_in"))
-    stamp = F.when(v.isNotNull(), F.struct(t.alias("t"), v.alias("v")))
-    months = (inner.groupBy(group, okey)
-              .agg(F.max_by(v, stamp).alias("_last_nn"), F.min_by(v, stamp).alias("_first_nn")))
-    across = Window.partitionBy(group)
-    before = across.orderBy(F.col(okey).asc()).rowsBetween(Window.unboundedPreceding, -1)
-    after = across.orderBy(F.col(okey).desc()).rowsBetween(Window.unboundedPreceding, -1)
-    carried = months.select(
-        group, okey,
-        F.last("_last_nn", ignorenulls=True).over(before).alias("_prev_out"),
-        F.last("_first_nn", ignorenulls=True).over(after).alias("_next_out"))
-    out = (inner.join(carried, [group, okey], "left")
-           .withColumn("prev_value", F.coalesce("_prev_in", "_prev_out"))
-           .withColumn("next_value", F.coalesce("_next_in", "_next_out")))
-    return out.drop("_load", "_load_max", "_load_min", "_prev_in", "_next_in", "_prev_out",
-                    "_next_out", *(["_okey"] if okey == "_okey" else []))
-
-
-def midpoint(prev: Column, nxt: Column, precision: int = 10) -> Column:
-    """Rounded midpoint of two money values (half away from zero)."""
-    return F.round((prev + nxt) / F.lit(2), 2).cast(f"decimal({precision},2)")
-
-
-def tiered_fill(value: Column, prev: Column, nxt: Column, group_mean: Column,
-                precision: int = 10) -> Column:
-    """Value; else rounded midpoint of both neighbours; else previous; else next;
+    key = order_key if isinstance(order_key, str) else "_order_key"
+    keyed = df if isinstance(order_key, str) else df.withColumn(key, order_key)
+    return df.sparkSession.sql(neighbours_sql("{rows}", df.columns, value, key, tie_key, group), rows=keyed)
+
+
+def midpoint(prev: str, nxt: str, precision: int = 10) -> str:
+    """SQL for the rounded midpoint of two money values (half away from zero)."""
+    return f"cast(round(({prev} + {nxt}) / 2, 2) AS decimal({precision},2))"
+
+
+def tiered_fill(value: str, prev: str, nxt: str, group_mean: str, precision: int = 10) -> str:
+    """SQL for the value; else the rounded midpoint of both neighbours; else previous; else next;
     else the rounded group mean."""
-    return F.coalesce(value, midpoint(prev, nxt, precision), prev, nxt,
-                      F.round(group_mean, 2).cast(f"decimal({precision},2)"))
+    return (f"coalesce({value}, {midpoint(prev, nxt, precision)}, {prev}, {nxt}, "
+            f"cast(round({group_mean}, 2) AS decimal({precision},2)))")
 
 
 def group_mean(df: DataFrame, value: str, group: str = "location", name: str = "_group_mean") -> DataFrame:

@@ -39,8 +39,8 @@ def densify_on_spine(spine: DataFrame, staged: DataFrame, filled_name: str) -> D
             .select("location", "months", "imputed_price", "prev_value", "next_value",
                     F.col("imputed_price").isNull().alias("is_int_imputed"),
                     "is_stg_imputed",
-                    tiered_fill(F.col("imputed_price"), F.col("prev_value"), F.col("next_value"),
-                                F.col("_group_mean")).alias(filled_name)))
+                    F.expr(tiered_fill("imputed_price", "prev_value", "next_value", "_group_mean"))
+                    .alias(filled_name)))
 
 
 def int_monthly_flight(spine: DataFrame, staged_flight: DataFrame) -> DataFrame:

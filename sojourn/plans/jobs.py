@@ -198,45 +198,12 @@ def register_raw_folder(spark: SparkSession, folder: str, warehouse: str,
 
 # -- staging views -----------------------------------------------------------
 
-def _gap_fill_view_sql(table: str, extra: str) -> str:
-    """Spark SQL for a gap-filled monthly staging view over ``RAW.<table>``."""
-    money = S._money("price", 10, 2)
-    return f"""
-    WITH staged AS (
-      SELECT months, {money} AS price, {extra} location, fetched_at FROM {RAW}.{table}
-    ),
-    loads AS (
-      SELECT location, months, fetched_at, max(price) AS high, min(price) AS low FROM staged
-      GROUP BY location, months, fetched_at
-    ),
-    neighbours AS (
-      SELECT location, months, fetched_at,
-        last(high, true) OVER (PARTITION BY location ORDER BY months, fetched_at
-          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_value,
-        last(low, true) OVER (PARTITION BY location ORDER BY months DESC, fetched_at DESC
-          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS next_value
-      FROM loads
-    ),
-    means AS (
-      SELECT location, try_divide(sum(price), count(price)) AS m FROM staged GROUP BY location
-    )
-    SELECT s.months, s.price, {('s.' + extra) if extra else ''} s.location, s.fetched_at,
-      n.prev_value, n.next_value, s.price IS NULL AS is_stg_imputed,
-      coalesce(s.price,
-               cast(round((n.prev_value + n.next_value) / 2, 2) AS decimal(10,2)),
-               n.prev_value, n.next_value, cast(round(m.m, 2) AS decimal(10,2))) AS imputed_price
-    FROM staged s
-    LEFT JOIN neighbours n
-      ON s.location = n.location AND s.months = n.months AND s.fetched_at <=> n.fetched_at
-    LEFT JOIN means m ON s.location = m.location"""
-
-
 def staging_view_sql() -> dict[str, str]:
     """View text of every staging model, reading the ``RAW`` namespace."""
     views = {name: f"SELECT {', '.join(cols)} FROM {RAW}.{table}"
              for name, (table, cols) in S.PROJECTION_MODELS.items()}
-    views["stg_monthly_flight"] = _gap_fill_view_sql("monthly_flight", "price_range,")
-    views["stg_monthly_hotel"] = _gap_fill_view_sql("monthly_hotel", "")
+    views["stg_monthly_flight"] = S.gap_filled_sql(f"{RAW}.monthly_flight", ["price_range"])
+    views["stg_monthly_hotel"] = S.gap_filled_sql(f"{RAW}.monthly_hotel", [])
     return views
 
 

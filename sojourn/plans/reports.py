@@ -188,8 +188,8 @@ def fill_price_gaps_calendar(spine: DataFrame, monthly_flight: DataFrame) -> Dat
                         ["location", "months"], "left")
     staged = joined.select("location", "months", to_money("price").alias("price"), "fetched_at")
     filled = neighbour_values(staged, "price", month_order("calendar"))
-    prev, nxt = F.col("prev_value"), F.col("next_value")
     return filled.select(
         "location", "months", "price",
-        F.coalesce(F.col("price"), midpoint(prev, nxt), prev, nxt).alias("avg_flight_price"),
+        F.coalesce("price", F.expr(midpoint("prev_value", "next_value")), "prev_value", "next_value")
+        .alias("avg_flight_price"),
         F.col("price").isNull().alias("is_imputed"))

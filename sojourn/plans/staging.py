@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sojourn.functions.calendar import calendar_index
-from sojourn.operators.gapfill import group_mean, neighbour_values, tiered_fill
+from sojourn.operators.gapfill import neighbours_sql, tiered_fill
 
 
 def _time_of_day(c: str) -> str:
@@ -149,18 +149,28 @@ def month_order(order: str) -> Column | str:
     raise ValueError(f"unknown month order {order!r}")
 
 
+def gap_filled_sql(source: str, extra: list[str], order_key: str = "months") -> str:
+    """Query for the gap-filled monthly prices of ``source``; the staging views publish its text."""
+    columns = ["months", "price", *extra, "location", "fetched_at"]
+    listed = ", ".join(f"n.{c}" for c in columns)
+    carried = ", ".join(["months", *extra, "location", "fetched_at", *{order_key} - {"months"}])
+    return f"""
+    WITH staged AS (SELECT {_money('price', 10, 2)} AS price, {carried} FROM {source}),
+    means AS (
+      SELECT location, try_divide(sum(price), count(price)) AS group_mean FROM staged GROUP BY location
+    ),
+    neighbours AS ({neighbours_sql('staged', columns, 'price', order_key)})
+    SELECT {listed}, n.prev_value, n.next_value, n.price IS NULL AS is_stg_imputed,
+      {tiered_fill('n.price', 'n.prev_value', 'n.next_value', 'm.group_mean')} AS imputed_price
+    FROM neighbours n LEFT JOIN means m ON n.location = m.location"""
+
+
 def _gap_filled(df: DataFrame, extra: list[str], order: str) -> DataFrame:
-    staged = df.select("months", F.expr(_money("price", 10, 2)).alias("price"), *extra,
-                       "location", "fetched_at")
-    with_neighbours = neighbour_values(staged, "price", month_order(order))
-    means = group_mean(staged, "price")
-    filled = with_neighbours.join(means, "location", "left")
-    return filled.select(
-        "months", "price", *extra, "location", "fetched_at", "prev_value", "next_value",
-        F.col("price").isNull().alias("is_stg_imputed"),
-        tiered_fill(F.col("price"), F.col("prev_value"), F.col("next_value"),
-                    F.col("_group_mean")).alias("imputed_price"),
-    )
+    key = month_order(order)
+    if isinstance(key, str):
+        return df.sparkSession.sql(gap_filled_sql("{raw}", extra, key), raw=df)
+    keyed = df.withColumn("month_number", key)
+    return df.sparkSession.sql(gap_filled_sql("{raw}", extra, "month_number"), raw=keyed)
 
 
 def stg_monthly_flight(monthly_flight: DataFrame, order: str = "name") -> DataFrame:

@@ -4,7 +4,8 @@ import re
 
 import pytest
 
-from sojourn.plans import from_folder
+from sojourn.plans import from_folder, jobs
+from sojourn.plans import staging as S
 
 QUERIES = ["mart_best_time", "mart_hist_flight", "best_time_neutral", "stg_monthly_flight",
            "int_monthly_hotel", "flatten_daily_weather", "check_not_null", "fare_trend_by_origin",
@@ -32,3 +33,12 @@ def test_scans_read_only_needed_columns(spark, sf001):
     df = from_folder.latest_fare_signal(spark, sf001)
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<location:string,price:double,fetched_at:timestamp_ntz>" in plan
+
+
+def test_published_views_equal_the_models(spark, sf001, tmp_folder):
+    jobs.register_raw_folder(spark, sf001, tmp_folder)
+    jobs.publish_staging(spark, tmp_folder)
+    for name, model in (("monthly_flight", S.stg_monthly_flight), ("monthly_hotel", S.stg_monthly_hotel)):
+        found, want = spark.table(f"STAGING.stg_{name}"), model(spark.table(f"RAW.{name}"))
+        assert found.schema == want.schema
+        assert found.exceptAll(want).isEmpty() and want.exceptAll(found).isEmpty()
