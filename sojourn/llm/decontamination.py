@@ -4,8 +4,10 @@ A random walk over words (the CGK embedding) repeats or skips along a text as ha
 tell it. Walks over two texts that differ by few edits soon fall into step again, so edit distance
 turns into Hamming distance between the words they pass. Sampling a few places of a walk then gives
 hash keys that similar texts often share; several walks and samples reach the wanted recall. Walks
-start at every word of every document and at several words of each item. Each shared key proposes
-an item-sized window, whose edit distance to the item is then computed exactly.
+start at every word of every document and at several words of each item. Items too short for a walk
+are cut into one segment more than they may have edits, so that one segment stays whole and serves as
+a key. Each shared key proposes an item-sized window, whose edit distance to the item is then computed
+exactly.
 """
 
 from __future__ import annotations
@@ -29,7 +31,9 @@ ITEM_STRIDE = 3
 #: Words of benchmark items that one pass over the documents broadcasts at most.
 BLOCK_WORDS = 1_000_000
 
+# Words of the shortest items that are found edited, and of the shortest that are found by walks.
 _SHORTEST = 9
+_WALKED = 18
 _FILTER_BITS = 22
 
 # Words are compared without case and ASCII punctuation, so a copied item that was capitalised,
@@ -47,16 +51,15 @@ def _words(data: np.ndarray, offsets: np.ndarray):
     return find_words(plain, offsets)
 
 
-def _walk_keys(hashes: np.ndarray, starts: np.ndarray) -> Iterator[np.ndarray]:
-    """One key per start for each table; a walk that would leave the words waits at the last."""
+def _walk_keys(hashes: np.ndarray, starts: np.ndarray, last: np.ndarray) -> Iterator[np.ndarray]:
+    """One key per start for each table; a walk that would leave its text waits at the last word."""
     for walk in range(WALKS):
         coins = mix(hashes + np.uint64(walk + 1))
         at = starts.copy()
         visited = []
         for step in range(STEPS):
             visited.append(at)
-            at = np.minimum(at + ((coins[at] >> np.uint64(step)) & np.uint64(1)).astype(np.int64),
-                            len(hashes) - 1)
+            at = np.minimum(at + ((coins[at] >> np.uint64(step)) & np.uint64(1)).astype(np.int64), last)
         for number, sample in enumerate(SAMPLES):
             key = np.full(len(starts), walk * len(SAMPLES) + number, dtype=np.uint64)
             for place in sample:
@@ -75,10 +78,11 @@ class ItemIndex:
     item: np.ndarray
     offset: np.ndarray
     filled: np.ndarray
+    segments: tuple[int, ...]
     short: dict[int, dict[int, list[int]]]
 
 
-def index_items(items: list[tuple[int, str]]) -> ItemIndex:
+def index_items(items: list[tuple[int, str]], max_distance: float = MAX_DISTANCE) -> ItemIndex:
     texts = pa.array([text for _, text in items], pa.string())
     lengths, hashes = [], []
     for _, data, offsets in text_slices(texts):
@@ -90,14 +94,22 @@ def index_items(items: list[tuple[int, str]]) -> ItemIndex:
     first = np.concatenate(([0], np.cumsum(lengths)))
     keys, item, offset = [], [], []
     short: dict[int, dict[int, list[int]]] = {}
+    segments = set()
     for number, length in enumerate(lengths):
         own = hashes[first[number] : first[number + 1]]
         if 0 < length < _SHORTEST:
             key = int(_sequence_hash(own, np.zeros(1, dtype=np.int64), length)[0])
             short.setdefault(int(length), {}).setdefault(key, []).append(number)
+        elif length and length < _WALKED:
+            edges = np.arange(int(length * max_distance) + 2) * length // (int(length * max_distance) + 1)
+            for start, end in zip(edges[:-1], edges[1:]):
+                segments.add(int(end - start))
+                keys.append(_sequence_hash(own, np.array([start]), end - start))
+                item.append(np.array([number]))
+                offset.append(np.array([start]))
         elif length:
             starts = np.arange(0, length - STEPS // 2, ITEM_STRIDE)
-            for table in _walk_keys(own, starts):
+            for table in _walk_keys(own, starts, length - 1):
                 keys.append(table)
                 item.append(np.full(len(starts), number))
                 offset.append(starts)
@@ -108,7 +120,7 @@ def index_items(items: list[tuple[int, str]]) -> ItemIndex:
     filled[joined[0] >> np.uint64(64 - _FILTER_BITS)] = True
     return ItemIndex(
         np.array([i for i, _ in items], dtype=np.int64), first, hashes,
-        *(x[order] for x in joined), filled, short,
+        *(x[order] for x in joined), filled, tuple(sorted(segments)), short,
     )
 
 
@@ -143,11 +155,17 @@ def _distances(
     return result
 
 
-def _candidates(hashes: np.ndarray, index: ItemIndex) -> np.ndarray:
+def _text_keys(hashes: np.ndarray, last: np.ndarray, index: ItemIndex) -> Iterator[np.ndarray]:
+    """Keys of walks and segments that start at each word; last has the last word of its text."""
+    yield from _walk_keys(hashes, np.arange(len(hashes)), last)
+    for size in index.segments:
+        yield _sequence_hash(hashes, np.arange(len(hashes) - size + 1), size)
+
+
+def _candidates(hashes: np.ndarray, last: np.ndarray, index: ItemIndex) -> np.ndarray:
     """Distinct (item, place of its first word in the text) that share a key."""
     found = []
-    starts = np.arange(len(hashes))
-    for keys in _walk_keys(hashes, starts):
+    for keys in _text_keys(hashes, last, index):
         near = np.flatnonzero(index.filled[keys >> np.uint64(64 - _FILTER_BITS)])
         low = np.searchsorted(index.keys, keys[near], "left")
         count = np.searchsorted(index.keys, keys[near], "right") - low
@@ -169,7 +187,7 @@ def _find(index, max_distance: float) -> Callable:
                 if not len(words.hashes):
                     continue
                 text_of = np.repeat(np.arange(len(offsets) - 1), np.diff(words.first))
-                item, place = _candidates(words.hashes, items)
+                item, place = _candidates(words.hashes, words.first[text_of + 1] - 1, items)
                 # The place may fall before the text's first word when its start was cut off.
                 margin = (length[item] * max_distance).astype(np.int64)
                 text = text_of[np.clip(place + length[item] // 2, 0, len(text_of) - 1)]
@@ -230,7 +248,7 @@ def find_benchmark_items(
     """(doc_id, item_id, distance, item_words, position) of benchmark items held by documents.
 
     An item is held where some stretch of the text differs from it by at most max_distance of its
-    words, counted as inserted, deleted or replaced words; items of under 8 words must occur
+    words, counted as inserted, deleted or replaced words; items of up to 8 words must occur
     unchanged. One row per document row and item, for its closest and then first occurrence;
     position counts the words before it. Null texts, null ids of items and items without words match
     nothing. Repeated rows of docs are each returned; further columns are ignored.
@@ -240,7 +258,7 @@ def find_benchmark_items(
     nothing = spark.sparkContext.broadcast(index_items([]))
     found = texts.where("false").mapInArrow(_find(nothing, max_distance), _MATCHES)
     for block in _blocks(benchmark):
-        index = spark.sparkContext.broadcast(index_items(block))
+        index = spark.sparkContext.broadcast(index_items(block, max_distance))
         found = found.union(texts.mapInArrow(_find(index, max_distance), _MATCHES))
     return found
 
