@@ -41,6 +41,7 @@ PROPERTY_SCHEMA = (
     "struct<name:string,type:string,location_rating:double,"
     "total_rate:struct<extracted_lowest:double>,essential_info:array<string>,"
     "check_in_time:string,check_out_time:string,nearby_places:array<struct<name:string>>>")
+HOURLY_ARRAYS = ["time", "temperature_2m", "precipitation"]
 HOURLY_SCHEMA = (
     "struct<latitude:double,longitude:double,elevation:double,hourly:struct<time:array<string>,"
     "temperature_2m:array<double>,precipitation:array<double>>>")
@@ -110,6 +111,39 @@ def _prefix(items: Column, cut: Column) -> Column:
     return F.when(cut == 0, items).otherwise(F.slice(items, F.lit(1), cut - F.lit(1)))
 
 
+def _parsed_offers(raw: Column, cut: Column) -> Column:
+    return F.transform(_prefix(raw, cut), lambda o: F.from_json(o, OFFER_SCHEMA))
+
+
+def _flight_reason(raw: Column, offers: Column) -> Column:
+    """Why parsed flight offers cannot be used; NULL when they can."""
+    def no_legs(o: Column) -> Column:
+        return F.coalesce(F.array_size(o["flights"]), F.lit(0)) < 1
+
+    def no_times(o: Column) -> Column:
+        leg = F.get(o["flights"], 0)
+        return leg["departure_airport"]["time"].isNull() | leg["arrival_airport"]["time"].isNull()
+
+    return (F.when(raw.isNull(), F.lit("no_offers"))
+            .when(F.coalesce(F.exists(offers, no_legs), F.lit(False)), F.lit("empty_legs"))
+            .when(F.coalesce(F.exists(offers, no_times), F.lit(False)), F.lit("missing_leg_time")))
+
+
+def _hotel_reason(raw: Column) -> Column:
+    """Why a list of hotel properties cannot be used; NULL when it can."""
+    return F.when(raw.isNull(), F.lit("no_properties"))
+
+
+def _series_reason(series: Column, names: list[str], missing: str) -> Column:
+    """Why parallel weather arrays cannot be used; NULL when they can."""
+    absent, first = series.isNull(), F.array_size(series[names[0]])
+    equal = F.lit(True)
+    for name in names:
+        absent = absent | series[name].isNull()
+        equal = equal & (F.array_size(series[name]) == first)
+    return F.when(absent, F.lit(missing)).when(~equal, F.lit("unequal_arrays"))
+
+
 def parse_flight_offers(responses: DataFrame) -> DataFrame:
     """Flight-offer responses with ``offers`` (kept, parsed), ``listed``, ``cut_at``, ``reason``.
 
@@ -122,21 +156,9 @@ def parse_flight_offers(responses: DataFrame) -> DataFrame:
         *RESPONSE_KEYS, generic_reason().alias("_generic"), raw.alias("_raw"))
     cut = _cut_position(F.col("_raw"), ["price", "flights"])
     staged = base.select(*RESPONSE_KEYS, "_generic", "_raw", cut.alias("_cut"))
-    offers = F.transform(_prefix(F.col("_raw"), F.col("_cut")),
-                         lambda o: F.from_json(o, OFFER_SCHEMA))
+    offers = _parsed_offers(F.col("_raw"), F.col("_cut"))
     parsed = staged.select(*RESPONSE_KEYS, "_generic", "_raw", "_cut", offers.alias("offers"))
-
-    def no_legs(o: Column) -> Column:
-        return F.coalesce(F.array_size(o["flights"]), F.lit(0)) < 1
-
-    def no_times(o: Column) -> Column:
-        leg = F.get(o["flights"], 0)
-        return leg["departure_airport"]["time"].isNull() | leg["arrival_airport"]["time"].isNull()
-
-    reason = (F.when(F.col("_generic").isNotNull(), F.col("_generic"))
-              .when(F.col("_raw").isNull(), F.lit("no_offers"))
-              .when(F.coalesce(F.exists("offers", no_legs), F.lit(False)), F.lit("empty_legs"))
-              .when(F.coalesce(F.exists("offers", no_times), F.lit(False)), F.lit("missing_leg_time")))
+    reason = F.coalesce("_generic", _flight_reason(F.col("_raw"), F.col("offers")))
     return parsed.select(
         *RESPONSE_KEYS, "offers",
         F.coalesce(F.array_size("_raw"), F.lit(0)).cast("int").alias("listed"),
@@ -158,8 +180,7 @@ def parse_hotel_offers(responses: DataFrame, kind: str = HOTEL_OFFERS) -> DataFr
     typed = F.filter(_prefix(F.col("_raw"), F.col("_cut")),
                      lambda p: _has_key(F.json_object_keys(p), "type"))
     props = F.transform(typed, lambda p: F.from_json(p, PROPERTY_SCHEMA))
-    reason = (F.when(F.col("_generic").isNotNull(), F.col("_generic"))
-              .when(F.col("_raw").isNull(), F.lit("no_properties")))
+    reason = F.coalesce("_generic", _hotel_reason(F.col("_raw")))
     return staged.select(
         *RESPONSE_KEYS, props.alias("properties"),
         F.coalesce(F.array_size("_raw"), F.lit(0)).cast("int").alias("listed"),
@@ -167,27 +188,12 @@ def parse_hotel_offers(responses: DataFrame, kind: str = HOTEL_OFFERS) -> DataFr
         reason.alias("reason"))
 
 
-def _equal_lengths(arrays: list[Column]) -> Column:
-    first = F.array_size(arrays[0])
-    cond = F.lit(True)
-    for a in arrays[1:]:
-        cond = cond & (F.array_size(a) == first)
-    return cond
-
-
 def parse_hourly_weather(responses: DataFrame) -> DataFrame:
     """Hourly-weather responses with the parsed ``doc`` and a ``reason``."""
     doc = F.from_json(F.col("body"), HOURLY_SCHEMA)
     base = responses.where(F.col("kind") == HOURLY_WEATHER).select(
         *RESPONSE_KEYS, generic_reason().alias("_generic"), doc.alias("doc"))
-    hourly = F.col("doc.hourly")
-    arrays = [hourly["time"], hourly["temperature_2m"], hourly["precipitation"]]
-    missing = hourly.isNull()
-    for a in arrays:
-        missing = missing | a.isNull()
-    reason = (F.when(F.col("_generic").isNotNull(), F.col("_generic"))
-              .when(missing, F.lit("no_hourly"))
-              .when(~_equal_lengths(arrays), F.lit("unequal_arrays")))
+    reason = F.coalesce("_generic", _series_reason(F.col("doc.hourly"), HOURLY_ARRAYS, "no_hourly"))
     return base.select(*RESPONSE_KEYS, "doc", reason.alias("reason"))
 
 
@@ -196,14 +202,7 @@ def parse_daily_weather(responses: DataFrame) -> DataFrame:
     doc = F.from_json(F.col("body"), DAILY_SCHEMA)
     base = responses.where(F.col("kind") == DAILY_WEATHER).select(
         *RESPONSE_KEYS, generic_reason().alias("_generic"), doc.alias("doc"))
-    daily = F.col("doc.daily")
-    arrays = [daily[a] for a in DAILY_ARRAYS]
-    missing = daily.isNull()
-    for a in arrays:
-        missing = missing | a.isNull()
-    reason = (F.when(F.col("_generic").isNotNull(), F.col("_generic"))
-              .when(missing, F.lit("no_daily"))
-              .when(~_equal_lengths(arrays), F.lit("unequal_arrays")))
+    reason = F.coalesce("_generic", _series_reason(F.col("doc.daily"), DAILY_ARRAYS, "no_daily"))
     return base.select(*RESPONSE_KEYS, "doc", reason.alias("reason"))
 
 
@@ -240,40 +239,15 @@ def rejection_reason() -> Column:
     hotel offers, hourly and daily weather add their own.  Because this is a
     single expression over one row it serves batch jobs and streams alike.
     """
-    kind = F.col("kind")
-    flights = F.from_json(F.col("body"), "struct<other_flights:array<string>>")["other_flights"]
-    cut = _cut_position(flights, ["price", "flights"])
-    offers = F.transform(_prefix(flights, cut), lambda o: F.from_json(o, OFFER_SCHEMA))
-
-    def no_legs(o: Column) -> Column:
-        return F.coalesce(F.array_size(o["flights"]), F.lit(0)) < 1
-
-    def no_times(o: Column) -> Column:
-        leg = F.get(o["flights"], 0)
-        return leg["departure_airport"]["time"].isNull() | leg["arrival_airport"]["time"].isNull()
-
-    props = F.from_json(F.col("body"), "struct<properties:array<string>>")["properties"]
-    hourly = F.from_json(F.col("body"), HOURLY_SCHEMA)["hourly"]
-    hourly_arrays = [hourly["time"], hourly["temperature_2m"], hourly["precipitation"]]
-    daily = F.from_json(F.col("body"), DAILY_SCHEMA)["daily"]
-    daily_arrays = [daily[a] for a in DAILY_ARRAYS]
-
-    def any_missing(parent: Column, arrays: list[Column]) -> Column:
-        cond = parent.isNull()
-        for a in arrays:
-            cond = cond | a.isNull()
-        return cond
-
-    return (F.when(F.col("body").isNull(), F.lit("null_body"))
-            .when(body_keys().isNull(), F.lit("unparseable"))
-            .when(_has_key(body_keys(), "error"), F.lit("error"))
-            .when((kind == FLIGHT_OFFERS) & flights.isNull(), F.lit("no_offers"))
-            .when((kind == FLIGHT_OFFERS) & F.coalesce(F.exists(offers, no_legs), F.lit(False)),
-                  F.lit("empty_legs"))
-            .when((kind == FLIGHT_OFFERS) & F.coalesce(F.exists(offers, no_times), F.lit(False)),
-                  F.lit("missing_leg_time"))
-            .when((kind == HOTEL_OFFERS) & props.isNull(), F.lit("no_properties"))
-            .when((kind == HOURLY_WEATHER) & any_missing(hourly, hourly_arrays), F.lit("no_hourly"))
-            .when((kind == HOURLY_WEATHER) & ~_equal_lengths(hourly_arrays), F.lit("unequal_arrays"))
-            .when((kind == DAILY_WEATHER) & any_missing(daily, daily_arrays), F.lit("no_daily"))
-            .when((kind == DAILY_WEATHER) & ~_equal_lengths(daily_arrays), F.lit("unequal_arrays")))
+    kind, body = F.col("kind"), F.col("body")
+    flights = F.from_json(body, "struct<other_flights:array<string>>")["other_flights"]
+    offers = _parsed_offers(flights, _cut_position(flights, ["price", "flights"]))
+    props = F.from_json(body, "struct<properties:array<string>>")["properties"]
+    hourly = F.from_json(body, HOURLY_SCHEMA)["hourly"]
+    daily = F.from_json(body, DAILY_SCHEMA)["daily"]
+    return F.coalesce(
+        generic_reason(),
+        F.when(kind == FLIGHT_OFFERS, _flight_reason(flights, offers))
+        .when(kind == HOTEL_OFFERS, _hotel_reason(props))
+        .when(kind == HOURLY_WEATHER, _series_reason(hourly, HOURLY_ARRAYS, "no_hourly"))
+        .when(kind == DAILY_WEATHER, _series_reason(daily, DAILY_ARRAYS, "no_daily")))
