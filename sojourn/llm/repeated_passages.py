@@ -22,6 +22,9 @@ from sojourn.llm.words import Words, find_words, text_slices
 
 WINDOW_WORDS = 50
 BLOCK_WORDS = 12
+#: Windows that hold more than one in so many of all rows are spread over several tasks.
+COMMON_SHARE = 1000
+_TRACKED = 4 * COMMON_SHARE
 
 
 def _text_of(words: Words, positions: np.ndarray) -> np.ndarray:
@@ -151,6 +154,20 @@ def _remove(window: int) -> Callable:
     return emit
 
 
+def _common_windows(windows: DataFrame) -> DataFrame:
+    """(window_hash, parts): windows so common that one task should not hold all their rows.
+
+    A frequent-items sketch of fixed size sees every row and misses none of this share. There are
+    fewer than COMMON_SHARE of them whatever the size of the corpus. They only guide the shuffle.
+    """
+    total, top = windows.agg(
+        F.count("*"), F.expr(f"approx_top_k(window_hash, {COMMON_SHARE}, {_TRACKED})")
+    ).first()
+    common = [(r["item"], r["count"] * COMMON_SHARE // total + 1) for r in top or []
+              if r["count"] * COMMON_SHARE > total]
+    return windows.sparkSession.createDataFrame(common, "window_hash long, parts long")
+
+
 def remove_repeated_passages(
     docs: DataFrame,
     window: int = WINDOW_WORDS,
@@ -174,10 +191,17 @@ def remove_repeated_passages(
     windows = texts.where("doc_id is not null").mapInArrow(
         _candidate_windows(window, block, log2_bits, maps), _WINDOWS
     )
+    common = F.broadcast(_common_windows(windows))
     first = windows.groupBy("window_hash").agg(F.min("doc_id").alias("first_doc"),
                                                F.max("doc_id").alias("last_doc"))
+    in_each_part = first.where("first_doc < last_doc").join(common, "window_hash", "left").select(
+        "window_hash", "first_doc", F.expr("explode(sequence(0L, coalesce(parts, 1L) - 1))").alias("part")
+    )
+    in_one_part = windows.join(common, "window_hash", "left").withColumn(
+        "part", F.expr("pmod(xxhash64(doc_id, position), coalesce(parts, 1L))")
+    )
     repeated = (
-        windows.join(first.where("first_doc < last_doc"), "window_hash")
+        in_one_part.join(in_each_part, ["window_hash", "part"])
         .where("doc_id > first_doc")
         .groupBy("doc_id", "text_hash")
         .agg(F.collect_set("position").alias("positions"))
