@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sojourn.functions.numeric import exact, rounded
+from sojourn.functions.text import canonical_place
 from sojourn.operators.trend import price_signal
 from sojourn.sources import payloads as P
 
@@ -108,3 +109,40 @@ def weather_forecast_error(weather: DataFrame) -> DataFrame:
     return compared.groupBy("location", "lead_days").agg(
         F.count("temp").alias("temp_hours"), F.avg("temp").alias("temp_error"),
         F.count("rain").alias("rain_hours"), F.avg("rain").alias("rain_error"))
+
+
+# Climate measures of the best-time mart by which destinations are alike.
+CLIMATE = ["avg_temp", "avg_rain", "avg_sunshine"]
+
+
+def cheaper_alternatives(best_time: DataFrame, k: int = 3, temp_gap: float = 2.0,
+                         rain_gap: float = 1.0, sun_gap: float = 1.0) -> DataFrame:
+    """Per destination and month, the ``k`` cheapest other destinations with a similar climate.
+
+    Measures are compared as fractions of whole hundredths, without float error.  Destinations are
+    laid out on a grid whose cells are as wide as the gaps, so each meets those of its own and the
+    adjacent cells only.
+    """
+    hundredths = lambda c: (F.round(exact(F.col(c)), 2) * 100).cast("long")
+    gaps = dict(zip(CLIMATE, [round(100 * g) for g in (temp_gap, rain_gap, sun_gap)]))
+    price = (F.col("avg_flight_price") + F.col("avg_hotel_price")).cast("decimal(11,2)")
+    places = best_time.groupBy(canonical_place("location").alias("place"), "months").agg(
+        F.min(price).alias("total_price"),
+        *[F.struct(F.sum(hundredths(c)).alias("total"), F.count(c).alias("n")).alias(c) for c in CLIMATE]
+    ).where(" AND ".join(["total_price IS NOT NULL", *[f"{c}.n > 0" for c in CLIMATE]]))
+    cell = {c: F.floor(F.col(f"{c}.total") / (F.col(f"{c}.n") * max(gap, 1))) for c, gap in gaps.items()}
+    others = places.select("months", *[cell[c].alias(f"cell_{c}") for c in CLIMATE],
+                           F.struct("total_price", "place", *CLIMATE).alias("other"))
+    own = places
+    for c in CLIMATE:
+        own = own.withColumn(f"cell_{c}", F.explode(F.array(*[cell[c] + step for step in (-1, 0, 1)])))
+    alike = F.col("other.total_price") < F.col("total_price")
+    for c, gap in gaps.items():
+        total, n, other_total, other_n = (F.col(x) for x in (f"{c}.total", f"{c}.n", f"other.{c}.total",
+                                                             f"other.{c}.n"))
+        alike &= F.abs(total * other_n - other_total * n) <= gap * n * other_n
+    cheapest = Window.partitionBy("place", "months").orderBy("other.total_price", "other.place")
+    return (own.join(others, ["months", *[f"cell_{c}" for c in CLIMATE]]).where(alike)
+            .withColumn("position", F.row_number().over(cheapest)).where(F.col("position") <= k)
+            .select("place", "months", "position", F.col("other.place").alias("alternative"),
+                    "total_price", F.col("other.total_price").alias("alternative_price")))

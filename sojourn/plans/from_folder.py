@@ -14,6 +14,7 @@ from sojourn.functions.calendar import MONTH_NAMES
 from sojourn.operators import quality as Q
 from sojourn.operators.trend import SIGNALS
 from sojourn.plans import advice as A
+from sojourn.plans import forecast, monitoring
 from sojourn.plans import intermediate as I
 from sojourn.plans import loaders as L
 from sojourn.plans import marts as M
@@ -281,3 +282,17 @@ def trip_quotes(spark, folder):
 
 def weather_forecast_error(spark, folder):
     return A.weather_forecast_error(_t(spark, folder, "weather"))
+
+
+def cheaper_alternatives(spark, folder, **gaps):
+    return A.cheaper_alternatives(mart_best_time(spark, folder), **gaps)
+
+
+def fare_forecast(spark, folder, cutoff=None):
+    return forecast.fare_forecast(_t(spark, folder, "route_fares"), cutoff)
+
+
+# -- monitoring --------------------------------------------------------------
+
+def tracker_run_sla(spark, folder, window_days: int = 8):
+    return monitoring.tracker_run_sla(_responses(spark, folder), window_days)

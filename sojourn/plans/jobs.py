@@ -24,6 +24,7 @@ from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,8 +34,10 @@ from sojourn.operators import quality as Q
 from sojourn.plans import intermediate as I
 from sojourn.plans import loaders as L
 from sojourn.plans import marts as M
+from sojourn.plans import monitoring
 from sojourn.plans import releases as R
 from sojourn.plans import staging as S
+from sojourn.plans import validation as V
 from sojourn.session import checkpoint_dir, scratch_path
 from sojourn.sources import payloads as P
 from sojourn.sources.tables import (HISTORY_TABLES, MODEL_INPUTS, RAW_SCHEMAS, SNAPSHOT_TABLES,
@@ -303,22 +306,28 @@ def refresh_from_responses(spark: SparkSession, responses: DataFrame,
     return result
 
 
-def _refresh(spark: SparkSession, responses: DataFrame, warehouse: str) -> RefreshResult:
-    # Stored by kind, so each loader reads only its own responses.
+LOADERS = {
+    "weather": L.load_hourly_weather,
+    "flight": L.load_flight_offers,
+    "hotel": L.load_hotel_offers,
+    "monthly_weather": L.load_monthly_weather,
+    "monthly_flight": L.load_monthly_flight,
+    "monthly_hotel": L.load_monthly_hotel,
+}
+
+
+def _stored_by_kind(spark: SparkSession, responses: DataFrame) -> DataFrame:
+    """The responses stored by kind, so each loader reads only its own."""
     landed = scratch_path(spark, "responses")
     responses.write.partitionBy("kind").parquet(landed)
-    responses = spark.read.schema(RAW_SCHEMAS["responses"]).parquet(landed)
+    return spark.read.schema(RAW_SCHEMAS["responses"]).parquet(landed)
+
+
+def _refresh(spark: SparkSession, responses: DataFrame, warehouse: str) -> RefreshResult:
+    responses = _stored_by_kind(spark, responses)
     quarantine = _save(L.quarantine_bad_payloads(responses), f"{RAW}.quarantine")
-    loads = {
-        "weather": L.load_hourly_weather(responses),
-        "flight": L.load_flight_offers(responses),
-        "hotel": L.load_hotel_offers(responses),
-        "monthly_weather": L.load_monthly_weather(responses),
-        "monthly_flight": L.load_monthly_flight(responses),
-        "monthly_hotel": L.load_monthly_hotel(responses),
-    }
-    for name, df in loads.items():
-        _save(df.select(*RAW_SCHEMAS[name].fieldNames()), f"{RAW}.{name}")
+    for name, load in LOADERS.items():
+        _save(load(responses).select(*RAW_SCHEMAS[name].fieldNames()), f"{RAW}.{name}")
     for name in HISTORY_TABLES:
         if not table_exists(spark, f"{RAW}.{name}"):
             save_table(spark.createDataFrame([], RAW_SCHEMAS[name]), f"{RAW}.{name}", "append")
@@ -392,6 +401,36 @@ def quarantine_bad_payloads(spark: SparkSession, folder: str,
     return _append_load(spark, folder, warehouse, "quarantine", L.quarantine_bad_payloads)
 
 
+def validate_before_load(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Append the valid rows of all responses to the raw tables, and the others to ``RAW.rejects``.
+
+    Unusable responses go to ``RAW.quarantine``.  Returns, per response, table, column and rule, how
+    many of this run's rows break it.
+    """
+    open_warehouse(spark, warehouse or scratch_path(spark, "warehouse"), [RAW])
+    responses = _stored_by_kind(spark, read_table(spark, folder, "responses"))
+    save_table(L.quarantine_bad_payloads(responses), f"{RAW}.quarantine", "append")
+    rejected = []
+    for name, load in LOADERS.items():
+        stored = scratch_path(spark, f"checked-{name}")
+        V.with_broken_rules(load(responses, "response_id"), name).write.parquet(stored)
+        checked = spark.read.parquet(stored)
+        valid = checked.where(F.size("broken") == 0).select(*RAW_SCHEMAS[name].fieldNames())
+        save_table(valid, f"{RAW}.{name}", "append")
+        rejected.append(V.rejected_rows(checked, name))
+    run = reduce(DataFrame.unionByName, rejected)
+    save_table(run, f"{RAW}.rejects", "append")
+    return V.broken_rules(run)
+
+
+def unanswered_requests(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Replace ``RAW.unanswered_requests``, the list of requests to call again, and return it."""
+    open_warehouse(spark, warehouse or scratch_path(spark, "warehouse"), [RAW])
+    requests = monitoring.unanswered_requests(read_table(spark, folder, "responses"),
+                                              read_table(spark, folder, "destinations"))
+    return save_table(requests, f"{RAW}.unanswered_requests")
+
+
 def quality_gate(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Check both marts and store the report; a run with any violation is logged as failed."""
     open_warehouse(spark, warehouse or scratch_path(spark, "warehouse"), [MARTS])

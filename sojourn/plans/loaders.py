@@ -5,7 +5,8 @@ Each loader reads the ``responses`` table, parses bodies with
 work happens inside each response row (explode, higher-order functions), so
 the loaders never shuffle.  Rejected responses produce no rows and appear in
 :func:`quarantine_bad_payloads` with a reason, so one bad payload never stops
-the others.
+the others.  ``carried`` names response columns that a loader passes on beside
+the table's own, such as ``response_id``.
 """
 
 from __future__ import annotations
@@ -31,9 +32,9 @@ MONTHLY_WEATHER_COLUMNS = ["latitude", "longitude", "location", "months", "tempe
                            "sunshine_duration", "fetched_at"]
 
 
-def flight_rows(parsed: DataFrame) -> DataFrame:
+def flight_rows(parsed: DataFrame, *carried: str) -> DataFrame:
     """Rows of the flight table from :func:`payloads.parse_flight_offers` output."""
-    offers = parsed.select("location", "fetched_at",
+    offers = parsed.select("location", "fetched_at", *carried,
                            F.explode(F.when(F.col("reason").isNull(), F.col("offers"))).alias("o"))
     leg = F.get(F.col("o.flights"), 0)
     dep_date, dep_time = split_date_time(leg["departure_airport"]["time"])
@@ -43,17 +44,17 @@ def flight_rows(parsed: DataFrame) -> DataFrame:
         leg["airplane"].alias("airplane"), dep_date.alias("departure_date"),
         dep_time.alias("departure_time"), arr_date.alias("arrival_date"),
         arr_time.alias("arrival_time"), F.col("o.total_duration").alias("duration"),
-        leg["legroom"].alias("leg_room"), F.col("o.price").alias("price"), "fetched_at")
+        leg["legroom"].alias("leg_room"), F.col("o.price").alias("price"), "fetched_at", *carried)
 
 
-def load_flight_offers(responses: DataFrame) -> DataFrame:
+def load_flight_offers(responses: DataFrame, *carried: str) -> DataFrame:
     """One flight row per kept offer, first leg only."""
-    return flight_rows(P.parse_flight_offers(responses))
+    return flight_rows(P.parse_flight_offers(responses), *carried)
 
 
-def hotel_rows(parsed: DataFrame) -> DataFrame:
+def hotel_rows(parsed: DataFrame, *carried: str) -> DataFrame:
     """Rows of the hotel table from :func:`payloads.parse_hotel_offers` output."""
-    props = parsed.select("location", "fetched_at",
+    props = parsed.select("location", "fetched_at", *carried,
                           F.explode(F.when(F.col("reason").isNull(), F.col("properties"))).alias("p"))
     info = F.coalesce(F.col("p.essential_info"), F.array().cast("array<string>"))
     return props.select(
@@ -66,21 +67,21 @@ def hotel_rows(parsed: DataFrame) -> DataFrame:
         leading_int(last_item_of_class(info, "bathroom")).alias("bathroom"),
         check_in_out(F.col("p.check_in_time"), F.col("p.check_out_time")).alias("check_in_out"),
         near_airport(F.col("p.nearby_places")).alias("close_to_airport"),
-        "fetched_at")
+        "fetched_at", *carried)
 
 
-def load_hotel_offers(responses: DataFrame) -> DataFrame:
+def load_hotel_offers(responses: DataFrame, *carried: str) -> DataFrame:
     """One hotel row per listed, typed property before the first unpriced one."""
-    return hotel_rows(P.parse_hotel_offers(responses))
+    return hotel_rows(P.parse_hotel_offers(responses), *carried)
 
 
-def hourly_rows(parsed: DataFrame) -> DataFrame:
+def hourly_rows(parsed: DataFrame, *carried: str) -> DataFrame:
     """Rows of the weather table from :func:`payloads.parse_hourly_weather` output."""
     hourly = F.col("doc.hourly")
     zipped = F.arrays_zip(hourly["time"].alias("t"), hourly["temperature_2m"].alias("temp"),
                           hourly["precipitation"].alias("rain"))
     hours = parsed.select(
-        "location", "fetched_at", F.col("doc.latitude").alias("lat"),
+        "location", "fetched_at", *carried, F.col("doc.latitude").alias("lat"),
         F.col("doc.longitude").alias("lon"), F.col("doc.elevation").alias("elevation"),
         F.explode(F.when(F.col("reason").isNull(), zipped)).alias("h"))
     ts = F.col("h.t").try_cast("timestamp_ntz")
@@ -89,12 +90,12 @@ def hourly_rows(parsed: DataFrame) -> DataFrame:
         round_half_even("lon").alias("longitude"), "elevation",
         F.to_date(ts).alias("hour_date"), F.substring(ts.cast("string"), 12, 8).alias("hour_time"),
         F.col("h.temp").alias("hour_temp"), F.col("h.rain").alias("hour_precipitation"),
-        "fetched_at")
+        "fetched_at", *carried)
 
 
-def load_hourly_weather(responses: DataFrame) -> DataFrame:
+def load_hourly_weather(responses: DataFrame, *carried: str) -> DataFrame:
     """One weather row per hour of each usable hourly response."""
-    return hourly_rows(P.parse_hourly_weather(responses))
+    return hourly_rows(P.parse_hourly_weather(responses), *carried)
 
 
 def _daily_zip() -> Column:
@@ -125,7 +126,7 @@ MEASURES = ["temperature_2m", "temperature_2m_max", "temperature_2m_min", "preci
             "sunshine_duration"]
 
 
-def monthly_weather_rows(parsed: DataFrame) -> DataFrame:
+def monthly_weather_rows(parsed: DataFrame, *carried: str) -> DataFrame:
     """Monthly climate means per response, densified from its first to last month.
 
     Each usable response explodes into one row per day plus one marker row
@@ -134,6 +135,7 @@ def monthly_weather_rows(parsed: DataFrame) -> DataFrame:
     per (response, month) follows; partial aggregation reduces each
     response's days to one row per month before the shuffle.  Numbers round
     half to even to 2 places; sunshine is converted from seconds to hours.
+    ``carried`` may name ``response_id`` and ``month``, the month's first day.
     """
     usable = parsed.withColumn("doc", F.when(F.col("reason").isNull(), F.col("doc")))
     days = F.filter(_daily_zip(), lambda d: d["day"].isNotNull())
@@ -165,26 +167,27 @@ def monthly_weather_rows(parsed: DataFrame) -> DataFrame:
         round_half_even("longitude").alias("longitude"),
         "location", month_name(F.col("month")).alias("months"),
         *MEASURES,
-        "fetched_at")
+        "fetched_at", *carried)
 
 
-def load_monthly_weather(responses: DataFrame) -> DataFrame:
+def load_monthly_weather(responses: DataFrame, *carried: str) -> DataFrame:
     """Monthly climate rows from daily-weather responses."""
-    return monthly_weather_rows(P.parse_daily_weather(responses))
+    return monthly_weather_rows(P.parse_daily_weather(responses), *carried)
 
 
-def load_monthly_flight(responses: DataFrame) -> DataFrame:
+def load_monthly_flight(responses: DataFrame, *carried: str) -> DataFrame:
     """One sampled-month fare row per price-insight response, failures included."""
     pi = P.parse_price_insights(responses)
     return pi.select("location", month_name("start_date").alias("months"),
                      round_half_even("lowest_price").alias("price"),
-                     F.col("price_level").alias("price_range"), "fetched_at")
+                     F.col("price_level").alias("price_range"), "fetched_at", *carried)
 
 
-def load_monthly_hotel(responses: DataFrame) -> DataFrame:
+def load_monthly_hotel(responses: DataFrame, *carried: str) -> DataFrame:
     """One sampled-month hotel row per monthly hotel search, failures included."""
     hm = P.parse_hotel_monthly(responses)
-    return hm.select("location", month_name("start_date").alias("months"), "price", "fetched_at")
+    return hm.select("location", month_name("start_date").alias("months"), "price", "fetched_at",
+                     *carried)
 
 
 def fare_snapshots(parsed: DataFrame) -> DataFrame:

@@ -95,6 +95,8 @@ STG_HIST_FLIGHT_COLUMNS = [
     "to_date(fetched_at) as fetch_date", "location", "cast(price as double) as flight_price",
 ]
 
+MONTHLY_PRICE = _money("price", 10, 2)  # of both monthly price tables
+
 # Model name -> (raw table, select expressions) for the projection models.
 PROJECTION_MODELS = {
     "stg_flight": ("flight", STG_FLIGHT_COLUMNS),
@@ -155,7 +157,7 @@ def gap_filled_sql(source: str, extra: list[str], order_key: str = "months") ->
     listed = ", ".join(f"n.{c}" for c in columns)
     carried = ", ".join(["months", *extra, "location", "fetched_at", *{order_key} - {"months"}])
     return f"""
-    WITH staged AS (SELECT {_money('price', 10, 2)} AS price, {carried} FROM {source}),
+    WITH staged AS (SELECT {MONTHLY_PRICE} AS price, {carried} FROM {source}),
     means AS (
       SELECT location, try_divide(sum(price), count(price)) AS group_mean FROM staged GROUP BY location
     ),

@@ -55,6 +55,8 @@ DAILY_SCHEMA = (
 INSIGHTS_SCHEMA = (
     "struct<price_insights:struct<lowest_price:double,price_level:string,"
     "typical_price_range:array<double>>>")
+MONTHLY_STAYS_SCHEMA = (
+    "struct<properties:array<struct<total_rate:struct<extracted_lowest:double>>>>")
 
 RESPONSE_KEYS = ["response_id", "location", "kind", "start_date", "end_date", "fetched_at",
                  "landed_at"]
@@ -222,8 +224,7 @@ def parse_price_insights(responses: DataFrame) -> DataFrame:
 
 def parse_hotel_monthly(responses: DataFrame) -> DataFrame:
     """Monthly hotel searches with the mean priced stay per response (``price``)."""
-    doc = F.from_json(F.col("body"),
-                      "struct<properties:array<struct<total_rate:struct<extracted_lowest:double>>>>")
+    doc = F.from_json(F.col("body"), MONTHLY_STAYS_SCHEMA)
     base = responses.where(F.col("kind") == HOTEL_MONTHLY).select(
         *RESPONSE_KEYS, generic_reason().alias("_generic"), doc["properties"].alias("_props"))
     ok = F.col("_generic").isNull() & F.col("_props").isNotNull()
@@ -251,3 +252,15 @@ def rejection_reason() -> Column:
         .when(kind == HOTEL_OFFERS, _hotel_reason(props))
         .when(kind == HOURLY_WEATHER, _series_reason(hourly, HOURLY_ARRAYS, "no_hourly"))
         .when(kind == DAILY_WEATHER, _series_reason(daily, DAILY_ARRAYS, "no_daily")))
+
+
+def answers_request() -> Column:
+    """Whether a response is usable and, for the monthly price searches, holds a price."""
+    kind, body = F.col("kind"), F.col("body")
+    fare = F.from_json(body, INSIGHTS_SCHEMA)["price_insights"]["lowest_price"]
+    stays = F.from_json(body, MONTHLY_STAYS_SCHEMA)["properties"]
+    priced = F.exists(stays, lambda p: p["total_rate"]["extracted_lowest"].isNotNull())
+    return rejection_reason().isNull() & (
+        F.when(kind == PRICE_INSIGHTS, fare.isNotNull())
+        .when(kind == HOTEL_MONTHLY, F.coalesce(priced, F.lit(False)))
+        .otherwise(F.lit(True)))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sojourn.session import scratch_path
 from sojourn.sources.tables import read_table, table_path
-from sojourn.streaming import fares, landing
+from sojourn.streaming import best_time, fares, landing
 
 
 def landing_zone(spark: SparkSession, folder: str,
@@ -77,3 +77,9 @@ def new_low_fare_alerts(spark: SparkSession, folder: str) -> DataFrame:
     landed, pattern = landing_zone(spark, folder)
     return fares.new_low_fare_alerts(spark, landed, scratch_path(spark, "fare-alerts"),
                                      pattern=pattern)
+
+
+def live_best_time(spark: SparkSession, folder: str) -> DataFrame:
+    landed, pattern = landing_zone(spark, folder)
+    return best_time.live_best_time(spark, landed, scratch_path(spark, "live-best-time"),
+                                    pattern=pattern)
