@@ -13,13 +13,18 @@ from sojourn.llm import decontamination, near_duplicates, packing, quality, secr
 from sojourn.llm.stored import store
 
 
+OWN = "_own_column"  # holds a column of the documents that has the name of an operator's result
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
     labels = spark.read.parquet(f"{folder}/labels.parquet")
     scored = quality.with_quality(
-        docs, labels.select("doc_id", F.col("quality").alias("label"))
+        docs.withColumnRenamed("quality_score", OWN),
+        labels.select("doc_id", F.col("quality").alias("label")),
     )
-    return scored.where(F.col("quality_score") >= quality.THRESHOLD).select(docs.columns)
+    good = scored.where(F.col("quality_score") >= quality.THRESHOLD).drop("quality_score")
+    return good.withColumnRenamed(OWN, "quality_score").select(docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -35,12 +40,13 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace secrets in the texts by a mask; n_chars follows."""
-    found = secrets.with_secrets(docs, secrets.train_log_odds(secrets.labelled_runs(docs)))
+    log_odds = secrets.train_log_odds(secrets.labelled_runs(docs))
+    found = secrets.with_secrets(docs.withColumnRenamed("secrets", OWN), log_odds)
     masked = found.withColumn("text", secrets.redacted(F.col("text"), F.col("secrets")))
     if "n_chars" in docs.columns:
         changed = F.when(F.size("secrets") > 0, F.length("text").cast("long"))
         masked = masked.withColumn("n_chars", F.coalesce(changed, "n_chars"))
-    return masked.select(docs.columns)
+    return masked.drop("secrets").withColumnRenamed(OWN, "secrets").select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
