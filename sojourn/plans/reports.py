@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from sojourn.functions.calendar import sampling_calendar
 from sojourn.functions.numeric import exact, rounded, to_money
 from sojourn.functions.text import canonical_place
+from sojourn.operators.dealing import dealt
 from sojourn.operators.gapfill import midpoint, neighbour_values
 from sojourn.plans.staging import month_order
 
@@ -86,7 +87,7 @@ def repeated_loads(tables: dict[str, DataFrame]) -> DataFrame:
     for name, df in tables.items():
         # One grouping over all columns gives both figures: the group count is
         # the distinct count and the summed group sizes are the total.
-        groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+        groups = dealt(df).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
         parts.append(groups.agg(
             F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("total_rows"),
             F.count(F.lit(1)).alias("distinct_rows"))
