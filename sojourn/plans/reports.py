@@ -121,15 +121,23 @@ def latest_load_per_destination(monthly_weather: DataFrame, monthly_flight: Data
             .unionByName(latest_load(monthly_hotel, "monthly_hotel")))
 
 
+HOUR = ["location", "hour_date", "hour_time"]
+
+
 def latest_hourly_weather(weather: DataFrame) -> DataFrame:
-    """One row per (location, hour_date, hour_time): the latest fetch's value.
+    """One row per (location, hour_date, hour_time): the latest fetch's value."""
+    return latest_of_hours(dealt(weather, HOUR))
+
+
+def latest_of_hours(weather: DataFrame) -> DataFrame:
+    """:func:`latest_hourly_weather` for few rows, such as those that have just landed.
 
     A ``max`` over a struct ordered (fetched_at, hour_temp, hour_precipitation)
     is a plain grouped aggregate; NULLs sort lowest inside the struct.
     """
     pick = F.max(F.struct("fetched_at", "hour_temp", "hour_precipitation", "latitude",
                           "longitude", "elevation")).alias("w")
-    return (weather.groupBy("location", "hour_date", "hour_time").agg(pick)
+    return (weather.groupBy(*HOUR).agg(pick)
             .select("location", "w.latitude", "w.longitude", "w.elevation", "hour_date",
                     "hour_time", "w.hour_temp", "w.hour_precipitation", "w.fetched_at"))
 

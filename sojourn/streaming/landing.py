@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sojourn.plans import loaders as L
-from sojourn.plans.reports import latest_hourly_weather
+from sojourn.plans.reports import latest_of_hours
 from sojourn.sources import payloads as P
 from sojourn.sources.tables import RAW_SCHEMAS
 from sojourn.streaming.parts import path_exists, read_parts, update_parts
@@ -154,7 +154,7 @@ def stream_hourly_weather(spark: SparkSession, landing: str, out: str,
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         parsed = P.parse_hourly_weather(batch.where(F.col("kind") == P.HOURLY_WEATHER))
-        update_parts(L.hourly_rows(parsed), table, schema, day, batch_id, latest_hourly_weather)
+        update_parts(L.hourly_rows(parsed), table, schema, day, batch_id, latest_of_hours)
 
     run_until_drained(read_landing(spark, landing, files_per_batch, pattern),
                       os.path.join(out, "_checkpoint"), handle, "hourly_weather")

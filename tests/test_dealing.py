@@ -28,3 +28,9 @@ def test_repeated_rows_are_counted_once_dealt(weather):
     found = reports.repeated_loads({"weather": weather})
     assert not grouped_before_dealt(found)
     assert [tuple(r) for r in found.collect()] == [("weather", 96, 48, 48)]
+
+
+def test_hours_are_reduced_once_dealt(weather):
+    found = reports.latest_hourly_weather(weather)
+    assert not grouped_before_dealt(found)
+    assert sorted(r.hour_temp for r in found.collect()) == [float(i) for i in range(24, 48)]
