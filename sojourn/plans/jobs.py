@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from sojourn.functions.text import canonical_place
 from sojourn.operators import quality as Q
+from sojourn.operators.dealing import dealt
 from sojourn.plans import intermediate as I
 from sojourn.plans import loaders as L
 from sojourn.plans import marts as M
@@ -552,7 +553,7 @@ def repair_raw_tables(spark: SparkSession, folder: str, warehouse: str | None =
         place = F.when(stray, F.coalesce("_listed", "location")).otherwise(F.col("location"))
         repaired = rows.withColumn("location", place).select(table.columns)
         if name not in HISTORY_TABLES:
-            repaired = repaired.distinct()
+            repaired = dealt(repaired, rows=before).distinct()
         after = save_table(repaired, f"{RAW}.{name}").count()
         report.append((name, before, changed, unknown, after))
     return spark.createDataFrame(report, "table_name string, rows_before bigint, respelled bigint, "

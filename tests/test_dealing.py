@@ -6,7 +6,7 @@ import pytest
 from rows import T0, table
 
 from sojourn.operators import dealing
-from sojourn.plans import reports
+from sojourn.plans import jobs, reports
 
 
 @pytest.fixture()
@@ -34,3 +34,16 @@ def test_hours_are_reduced_once_dealt(weather):
     found = reports.latest_hourly_weather(weather)
     assert not grouped_before_dealt(found)
     assert sorted(r.hour_temp for r in found.collect()) == [float(i) for i in range(24, 48)]
+
+
+def test_repaired_tables_drop_repeats_once_dealt(spark, weather, tmp_folder, monkeypatch):
+    for name in ["destinations", *jobs.MODEL_INPUTS]:
+        rows = weather if name == "weather" else table(spark, name, [])
+        rows.write.parquet(f"{tmp_folder}/{name}.parquet")
+    saved, save = {}, jobs.save_table
+    monkeypatch.setattr(jobs, "save_table", lambda df, name: saved.update({name: df}) or save(df, name))
+    report = {r.table_name: r for r in jobs.repair_raw_tables(spark, tmp_folder).collect()}
+    above, step, _ = (saved["RAW.weather"]._jdf.queryExecution().executedPlan().toString()
+                      .partition("REPARTITION_BY_NUM"))
+    assert step and above.count("Exchange") == 1
+    assert (report["weather"].rows_before, report["weather"].rows_after) == (96, 48)
