@@ -36,6 +36,12 @@ def test_hours_are_reduced_once_dealt(weather):
     assert sorted(r.hour_temp for r in found.collect()) == [float(i) for i in range(24, 48)]
 
 
+def test_days_are_summarized_from_dealt_hours(weather):
+    found = reports.hourly_weather_daily_summary(weather)
+    assert not grouped_before_dealt(found)
+    assert [(r.hours, r.min_temp, r.max_temp) for r in found.collect()] == [(24, 24.0, 47.0)]
+
+
 def test_repaired_tables_drop_repeats_once_dealt(spark, weather, tmp_folder, monkeypatch):
     for name in ["destinations", *jobs.MODEL_INPUTS]:
         rows = weather if name == "weather" else table(spark, name, [])
