@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from sojourn.llm.components import connected_components
 from sojourn.llm.memory import releasing
-from sojourn.llm.repeats import LOG2_BITS, bit_of, bit_rows, look_up, occurrence_maps
+from sojourn.llm.repeats import BITS, LOG2_BITS, bit_of, bit_rows, look_up, occurrence_maps
 from sojourn.llm.stored import store
 from sojourn.llm.words import find_words, mix, text_slices
 
@@ -32,9 +32,9 @@ SHINGLE_WORDS = 5
 PERCENT = 80
 
 # A set with a partner has at least `percent` of its shingles elsewhere in the corpus, which screens
-# most sets out. Small sets are judged by all their shingles, others by a sample of one in eight; the
-# allowance for the sample is such that a set with a partner fails by a chance below 1e-9.
-_SMALL = 256
+# most sets out. Small sets are judged by all their shingles, others by a sample of _SAMPLE to twice as
+# many; the allowance for the sample is such that a set with a partner fails by a chance below 1e-9.
+_SAMPLE = 32
 _SAMPLE_ALLOWANCE = math.log(1e9) / 2
 
 # What a false candidate costs in join keys, in choosing the segments of a band.
@@ -106,18 +106,20 @@ def _shingle_sets(
         yield row, shingles, np.searchsorted(text, np.arange(len(offsets)))
 
 
-def _sampled(shingles: np.ndarray, count: np.ndarray, small: int) -> np.ndarray:
-    return shingles % np.repeat(np.where(count < small, 1, 8), count).astype(np.uint64) == 0
+def _sampled(shingles: np.ndarray, count: np.ndarray, percent: int = 100) -> np.ndarray:
+    """Which shingles are in the sample of their set, or of a partner that is as small as percent allows."""
+    smallest = np.maximum(count * percent // 100, 1)
+    one_in = 1 << np.log2(np.maximum(smallest / _SAMPLE, 1)).astype(np.int64)
+    return shingles & np.repeat(one_in - 1, count).astype(np.uint64) == 0
 
 
 def _sampled_bits(size: int, percent: int, log2_bits: int) -> Callable:
-    largest_partner = _SMALL * 100 // percent + 1
-
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, shingles, offsets in _shingle_sets(batch, size):
-                sampled = _sampled(shingles, np.diff(offsets), largest_partner)
-                yield from bit_rows(bit_of(shingles[sampled], log2_bits))
+        yield from bit_rows(
+            bit_of(shingles[_sampled(shingles, np.diff(offsets), percent)], log2_bits)
+            for batch in batches
+            for _, shingles, offsets in _shingle_sets(batch, size)
+        )
 
     return emit
 
@@ -146,13 +148,13 @@ def _sets(size: int, percent: int, log2_bits: int, repeated) -> Callable:
         for batch in batches:
             for row, shingles, offsets in _shingle_sets(batch, size):
                 count = np.diff(offsets)
-                sampled = _sampled(shingles, count, _SMALL)
+                sampled = _sampled(shingles, count)
                 seen = np.zeros(len(shingles), dtype=np.int64)
                 seen[sampled] = look_up(repeated.value, bit_of(shingles[sampled], log2_bits))
                 sums = [np.concatenate(([0], np.cumsum(x))) for x in (sampled, seen)]
                 of_set, elsewhere = (x[offsets[1:]] - x[offsets[:-1]] for x in sums)
                 allowance = np.where(
-                    count < _SMALL, 0, np.sqrt(_SAMPLE_ALLOWANCE * np.maximum(of_set, 1))
+                    count < 2 * _SAMPLE, 0, np.sqrt(_SAMPLE_ALLOWANCE * np.maximum(of_set, 1))
                 )
                 passes = (count > 0) & (elsewhere >= percent / 100 * of_set - allowance - 1e-9)
                 total = np.zeros(len(shingles) + 1, dtype=np.uint64)
@@ -232,7 +234,7 @@ def _scheme_keys(
 
 
 def _segment_keys(percent: int) -> Callable:
-    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
         edges, table = _bands(percent), _allocation(percent)
         for batch in batches:
             for start in range(0, len(batch), 500):
@@ -250,14 +252,30 @@ def _segment_keys(percent: int) -> Callable:
                     keys, sets, spare, weight = _scheme_keys(
                         shingles[np.repeat(chosen, size)], owner, scheme[chosen], table
                     )
-                    yield pa.record_batch(
-                        {
-                            "key": keys.view(np.int64),
-                            "set_id": ids[chosen][sets],
-                            "spare": spare.astype(np.int32),
-                            "weight": weight.astype(np.int32),
-                        }
-                    )
+                    yield keys, ids[chosen][sets], spare, weight
+
+    return emit
+
+
+def _key_bits(percent: int, log2_bits: int) -> Callable:
+    emit = _segment_keys(percent)
+    return lambda batches: bit_rows(bit_of(keys, log2_bits) for keys, *_ in emit(batches))
+
+
+def _shared_keys(percent: int, log2_bits: int, repeated) -> Callable:
+    """The keys that more than one set may have."""
+
+    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for keys, sets, spare, weight in _segment_keys(percent)(batches):
+            shared = look_up(repeated.value, bit_of(keys, log2_bits))
+            yield pa.record_batch(
+                {
+                    "key": keys[shared].view(np.int64),
+                    "set_id": sets[shared],
+                    "spare": spare[shared].astype(np.int32),
+                    "weight": weight[shared].astype(np.int32),
+                }
+            )
 
     return emit
 
@@ -311,9 +329,11 @@ def _similar(percent: int) -> Column:
     return 100 * F.col("shared") >= percent * (F.col("n_a") + F.col("n_b") - F.col("shared"))
 
 
-def _set_links(sets: DataFrame, percent: int) -> DataFrame:
+def _set_links(sets: DataFrame, percent: int, log2_bits: int) -> DataFrame:
     """Links between different sets, enough of them to connect all that are connected."""
-    keys = sets.mapInArrow(releasing(_segment_keys(percent)), _KEYS)
+    bits = sets.mapInArrow(releasing(_key_bits(percent, log2_bits)), BITS)
+    seen = sets.sparkSession.sparkContext.broadcast(occurrence_maps(bits, log2_bits, ("often",))[0])
+    keys = sets.mapInArrow(releasing(_shared_keys(percent, log2_bits, seen)), _KEYS)
     repeated = keys.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
     found = keys.join(repeated, ["key"])
     # The commonest keys of a set are not searched, as far as its spare weight allows.
@@ -327,6 +347,7 @@ def _set_links(sets: DataFrame, percent: int) -> DataFrame:
         .withColumn("searched", (F.col("weight") == 0) | (skipped > F.col("spare"))),
         "keys",
     )
+    seen.unpersist()
     live = found.groupBy("key").agg(
         F.max(F.struct(F.col("shared_keys").alias("standing"), F.col("set_id").alias("centre")))
         .alias("best"),
@@ -383,7 +404,7 @@ def near_duplicate_groups(
     docs: DataFrame,
     size: int = SHINGLE_WORDS,
     percent: int = PERCENT,
-    log2_bits: int = LOG2_BITS + 1,
+    log2_bits: int | None = None,
 ) -> DataFrame:
     """(doc_id, n_shingles, component_id) for every row of docs(doc_id, text).
 
@@ -395,7 +416,8 @@ def near_duplicate_groups(
     """
     spark = docs.sparkSession
     texts = docs.select("doc_id", "text")
-    bits = texts.mapInArrow(releasing(_sampled_bits(size, percent, log2_bits)), "bit long")
+    log2_bits = log2_bits or LOG2_BITS + 1
+    bits = texts.mapInArrow(releasing(_sampled_bits(size, percent, log2_bits)), BITS)
     repeated = spark.sparkContext.broadcast(occurrence_maps(bits, log2_bits, ("often",))[0])
     found = texts.mapInArrow(releasing(_sets(size, percent, log2_bits, repeated)), _SETS)
     by_doc = store(found, "shingle-sets")
@@ -406,7 +428,7 @@ def near_duplicate_groups(
         .dropDuplicates(["set_id"]),
         "distinct-sets",
     )
-    roots = connected_components(_set_links(sets, percent))
+    roots = connected_components(_set_links(sets, percent, log2_bits))
     rooted = (
         by_doc.select("doc_id", "n_shingles", "set_id")
         .join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sojourn.llm.repeats import LOG2_BITS, bit_of, bit_rows, look_up, occurrence_maps
+from sojourn.llm.repeats import BITS, LOG2_BITS, bit_of, bit_rows, look_up, occurrence_maps
 from sojourn.llm.words import Words, find_words, text_slices
 
 WINDOW_WORDS = 50
@@ -32,15 +32,15 @@ def _text_of(words: Words, positions: np.ndarray) -> np.ndarray:
 
 
 def _anchor_bits(block: int, log2_bits: int) -> Callable:
-    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for batch in batches:
             for _, data, offsets in text_slices(batch["text"]):
                 words = find_words(data, offsets)
                 begin, hashes = words.shingles(block)
                 fixed = (begin - words.first[_text_of(words, begin)]) % block == 0
-                yield from bit_rows(bit_of(hashes[fixed], log2_bits))
+                yield bit_of(hashes[fixed], log2_bits)
 
-    return emit
+    return lambda batches: bit_rows(anchors(batches))
 
 
 def _windows_with_anchors(
@@ -186,7 +186,7 @@ def remove_repeated_passages(
     spark = docs.sparkSession
     texts = docs.select("doc_id", "text")
     maps = spark.sparkContext.broadcast(
-        occurrence_maps(texts.mapInArrow(_anchor_bits(block, log2_bits), "bit long"), log2_bits)
+        occurrence_maps(texts.mapInArrow(_anchor_bits(block, log2_bits), BITS), log2_bits)
     )
     windows = texts.where("doc_id is not null").mapInArrow(
         _candidate_windows(window, block, log2_bits, maps), _WINDOWS

@@ -6,16 +6,20 @@ and the shuffle behind it carries more rows; results stay the same.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 LOG2_BITS = 27
 _LOG2_CHUNK = 20
 
+BITS = "prefix long, places binary"
+_HELD = 1 << 21  # positions that a task collects before it emits them
+
 
 def bit_of(hashes: np.ndarray, log2_bits: int) -> np.ndarray:
     return (hashes >> np.uint64(64 - log2_bits)).astype(np.int64)
@@ -27,18 +31,17 @@ def look_up(bits: np.ndarray, positions: np.ndarray) -> np.ndarray:
 
 
 def _pack(table: pa.Table) -> pa.Table:
-    positions = table["bit"].to_numpy()
-    often = table["count"].to_numpy() > 1
-    maps = []
-    for chosen in (positions, positions[often]):
-        bits = np.zeros(1 << _LOG2_CHUNK, dtype=np.uint8)
-        bits[chosen & ((1 << _LOG2_CHUNK) - 1)] = 1
-        maps.append(np.packbits(bits, bitorder="little").tobytes())
+    prefix = table["prefix"].to_numpy()
+    places = np.frombuffer(b"".join(table["places"].to_pylist()), dtype=np.uint16)
+    length = pc.binary_length(table["places"]).to_numpy() // 2
+    within = (prefix & ((1 << (_LOG2_CHUNK - 16)) - 1)) << 16
+    count = np.bincount(np.repeat(within, length) + places, minlength=1 << _LOG2_CHUNK)
+    once, often = (np.packbits(count > least, bitorder="little").tobytes() for least in (0, 1))
     return pa.table(
         {
-            "chunk": pa.array([int(positions[0]) >> _LOG2_CHUNK], pa.int64()),
-            "once": pa.array([maps[0]], pa.binary()),
-            "often": pa.array([maps[1]], pa.binary()),
+            "chunk": pa.array([int(prefix[0]) >> (_LOG2_CHUNK - 16)], pa.int64()),
+            "once": pa.array([once], pa.binary()),
+            "often": pa.array([often], pa.binary()),
         }
     )
 
@@ -46,13 +49,12 @@ def _pack(table: pa.Table) -> pa.Table:
 def occurrence_maps(
     bits: DataFrame, log2_bits: int = LOG2_BITS, wanted: tuple[str, ...] = ("once", "often")
 ) -> tuple[np.ndarray, ...]:
-    """Packed maps of the values of column `bit` that occur at all, and more than once.
+    """Packed maps of the positions in bits, rows of BITS, that occur at all, and more than once.
 
     Counting and packing run on the executors; the wanted maps, 2 ** log2_bits bits each whatever the
     size of the corpus, are what reaches the driver.
     """
-    counted = bits.groupBy("bit").count()
-    packed = counted.groupBy(F.shiftright("bit", _LOG2_CHUNK)).applyInArrow(
+    packed = bits.groupBy(F.shiftright("prefix", _LOG2_CHUNK - 16)).applyInArrow(
         _pack, "chunk long, once binary, often binary"
     )
     size = max(1 << log2_bits, 1 << _LOG2_CHUNK) >> 3
@@ -65,6 +67,33 @@ def occurrence_maps(
     return maps
 
 
-def bit_rows(positions: np.ndarray) -> Iterator[pa.RecordBatch]:
-    if len(positions):
-        yield pa.record_batch({"bit": pa.array(positions, pa.int64())})
+def _bit_batch(positions: np.ndarray) -> pa.RecordBatch:
+    positions = np.sort(positions)
+    needed = np.ones(len(positions), dtype=bool)
+    needed[2:] = positions[2:] != positions[:-2]  # a third occurrence tells nothing new
+    positions = positions[needed]
+    prefix = positions >> 16
+    begin = np.flatnonzero(np.diff(prefix, prepend=-1))
+    offsets = 2 * np.append(begin, len(positions)).astype(np.int32)
+    places = pa.py_buffer((positions & 0xFFFF).astype(np.uint16))
+    return pa.record_batch(
+        {
+            "prefix": pa.array(prefix[begin], pa.int64()),
+            "places": pa.BinaryArray.from_buffers(
+                pa.binary(), len(begin), [None, pa.py_buffer(offsets), places]
+            ),
+        }
+    )
+
+
+def bit_rows(positions: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """Rows of BITS: the positions that share all but their last 16 bits take two bytes each."""
+    held, count = [], 0
+    for some in positions:
+        held.append(some)
+        count += len(some)
+        if count >= _HELD:
+            yield _bit_batch(np.concatenate(held))
+            held, count = [], 0
+    if count:
+        yield _bit_batch(np.concatenate(held))
