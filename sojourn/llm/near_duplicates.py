@@ -113,6 +113,11 @@ def _sampled(shingles: np.ndarray, count: np.ndarray, percent: int = 100) -> np.
     return shingles & np.repeat(one_in - 1, count).astype(np.uint64) == 0
 
 
+def _map_size(documents: int) -> int:
+    """log2 of the bits that keep chance hits rare among so many samples; at most 128 MB of them."""
+    return min(max(LOG2_BITS + 1, (1000 * documents).bit_length()), 30)
+
+
 def _sampled_bits(size: int, percent: int, log2_bits: int) -> Callable:
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from bit_rows(
@@ -416,7 +421,7 @@ def near_duplicate_groups(
     """
     spark = docs.sparkSession
     texts = docs.select("doc_id", "text")
-    log2_bits = log2_bits or LOG2_BITS + 1
+    log2_bits = log2_bits or _map_size(texts.count())
     bits = texts.mapInArrow(releasing(_sampled_bits(size, percent, log2_bits)), BITS)
     repeated = spark.sparkContext.broadcast(occurrence_maps(bits, log2_bits, ("often",))[0])
     found = texts.mapInArrow(releasing(_sets(size, percent, log2_bits, repeated)), _SETS)

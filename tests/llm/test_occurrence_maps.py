@@ -2,6 +2,7 @@
 
 import numpy as np
 
+from sojourn.llm import near_duplicates
 from sojourn.llm.repeats import BITS, bit_rows, look_up, occurrence_maps
 
 
@@ -19,3 +20,7 @@ def test_maps_know_what_occurs_once_and_more_often(spark):
 def test_a_position_takes_about_two_bytes():
     positions = np.random.default_rng(5).integers(0, 1 << 28, 4_000_000)
     assert sum(batch.nbytes for batch in bit_rows([positions])) < 3 * len(positions)
+
+
+def test_map_grows_with_the_corpus():
+    assert near_duplicates._map_size(3_000_000) > near_duplicates._map_size(250_000)
