@@ -121,7 +121,8 @@ def latest_load_per_destination(monthly_weather: DataFrame, monthly_flight: Data
             .unionByName(latest_load(monthly_hotel, "monthly_hotel")))
 
 
-HOUR = ["location", "hour_date", "hour_time"]
+DAY = ["location", "hour_date"]
+HOUR = [*DAY, "hour_time"]
 
 
 def latest_hourly_weather(weather: DataFrame) -> DataFrame:
@@ -146,13 +147,14 @@ def hourly_weather_daily_summary(weather: DataFrame) -> DataFrame:
     """Per destination and day: the day's weather from the latest fetch of each hour.
 
     Overlapping fetches are first reduced to one value per hour
-    (:func:`latest_hourly_weather`), then each day is summarized: hours
+    (:func:`latest_of_hours`), then each day is summarized: hours
     observed, minimum, maximum and mean temperature (NULLs ignored) and total
-    precipitation.  Both steps are grouped aggregates.
+    precipitation.  Both steps are grouped aggregates; all rows of a day are
+    in one task, which therefore holds a sum per day and not one per hour.
     """
-    latest = latest_hourly_weather(weather)
+    latest = latest_of_hours(dealt(weather, DAY))
     temp, rain = exact(F.col("hour_temp")), exact(F.col("hour_precipitation"))
-    return (latest.groupBy("location", "hour_date")
+    return (latest.groupBy(*DAY)
             .agg(F.count(F.lit(1)).alias("hours"),
                  F.min("hour_temp").alias("min_temp"),
                  F.max("hour_temp").alias("max_temp"),

@@ -42,6 +42,11 @@ def test_days_are_summarized_from_dealt_hours(weather):
     assert [(r.hours, r.min_temp, r.max_temp) for r in found.collect()] == [(24, 24.0, 47.0)]
 
 
+def test_days_are_summarized_where_their_hours_are_reduced(weather):
+    plan = reports.hourly_weather_daily_summary(weather)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+
+
 def test_repaired_tables_drop_repeats_once_dealt(spark, weather, tmp_folder, monkeypatch):
     for name in ["destinations", *jobs.MODEL_INPUTS]:
         rows = weather if name == "weather" else table(spark, name, [])
