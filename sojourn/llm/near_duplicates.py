@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from sojourn.llm.components import connected_components
 from sojourn.llm.memory import releasing
 from sojourn.llm.repeats import BITS, LOG2_BITS, bit_of, bit_rows, look_up, occurrence_maps
-from sojourn.llm.stored import store
+from sojourn.llm.stored import discard, store
 from sojourn.llm.words import find_words, mix, text_slices
 
 SHINGLE_WORDS = 5
@@ -363,6 +363,7 @@ def _set_links(sets: DataFrame, percent: int, log2_bits: int) -> DataFrame:
         .select("key", "set_id", "centre", "standing", "searched"),
         "members",
     )
+    discard(found)
     star = members.where("set_id != centre").select(
         F.col("centre").alias("a"), F.col("set_id").alias("b"), "standing"
     )
@@ -389,6 +390,7 @@ def _set_links(sets: DataFrame, percent: int, log2_bits: int) -> DataFrame:
         .where((100 + percent) * F.col("own") <= (100 - percent) * 3 * F.col("n_shingles")),
         "open",
     )
+    discard(members)
     x, y = open_members.alias("x"), open_members.alias("y")
     rest = (
         x.join(
@@ -402,7 +404,11 @@ def _set_links(sets: DataFrame, percent: int, log2_bits: int) -> DataFrame:
         .select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b"))
         .distinct()
     )
-    return links.union(_verified(rest, sets).where(_similar(percent)).select("a", "b"))
+    links = store(
+        links.union(_verified(rest, sets).where(_similar(percent)).select("a", "b")), "set-links"
+    )
+    discard(spokes, open_members)
+    return links
 
 
 def near_duplicate_groups(
@@ -433,10 +439,13 @@ def near_duplicate_groups(
         .dropDuplicates(["set_id"]),
         "distinct-sets",
     )
-    roots = connected_components(_set_links(sets, percent, log2_bits))
+    owners = store(by_doc.select("doc_id", "n_shingles", "set_id"), "owners")
+    discard(by_doc)
+    links = _set_links(sets, percent, log2_bits)
+    discard(sets)
+    roots = connected_components(links)
     rooted = (
-        by_doc.select("doc_id", "n_shingles", "set_id")
-        .join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
+        owners.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
         .withColumn("root", F.coalesce("root", "set_id"))
     )
     least = rooted.groupBy("root").agg(F.min("doc_id").alias("component_id")).where("root is not null")
