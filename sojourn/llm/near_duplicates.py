@@ -43,6 +43,9 @@ _BANDS = 96
 
 # 64-bit words with the parities of a set's cells.
 _PARITY_WORDS = 8
+# Sets of more than _LARGE shingles fill so few cells; they have these words of finer cells as well.
+_LARGE = 512
+_FINE_WORDS = 64
 
 
 @cache
@@ -129,9 +132,9 @@ def _sampled_bits(size: int, percent: int, log2_bits: int) -> Callable:
     return emit
 
 
-def _parities(shingles: np.ndarray, count: np.ndarray) -> np.ndarray:
-    """Parities of sets that follow each other with `count` shingles each, _PARITY_WORDS per set."""
-    cells = 64 * _PARITY_WORDS
+def _parities(shingles: np.ndarray, count: np.ndarray, words: int = _PARITY_WORDS) -> np.ndarray:
+    """Parities of sets that follow each other with `count` shingles each, so many words per set."""
+    cells = 64 * words
     cell = (mix(shingles) >> np.uint64(32)) % np.uint64(cells)
     place = np.repeat(np.arange(len(count)), count) * cells + cell.astype(np.int64)
     odd = np.bincount(place, minlength=len(count) * cells) % 2
@@ -139,8 +142,10 @@ def _parities(shingles: np.ndarray, count: np.ndarray) -> np.ndarray:
 
 
 _SETS = (
-    "doc_id long, n_shingles long, set_id long, own long, parities array<long>, shingles array<long>"
+    "doc_id long, n_shingles long, set_id long, own long, parities array<long>, "
+    "fine_parities array<long>, shingles array<long>"
 )
+_SETS_COLUMNS = [column.split()[0] for column in _SETS.split(", ")]
 
 
 def _sets(size: int, percent: int, log2_bits: int, repeated) -> Callable:
@@ -168,6 +173,9 @@ def _sets(size: int, percent: int, log2_bits: int, repeated) -> Callable:
                 kept = np.where(passes, count, 0)
                 passing = shingles[np.repeat(passes, count)]
                 words = np.concatenate(([0], np.cumsum(passes) * _PARITY_WORDS))
+                large = passes & (count > _LARGE)
+                fine = _parities(shingles[np.repeat(large, count)], count[large], _FINE_WORDS)
+                fine_words = np.concatenate(([0], np.cumsum(large) * _FINE_WORDS))
                 yield pa.record_batch(
                     [
                         batch["doc_id"].slice(row, len(count)).cast(pa.int64()),
@@ -177,12 +185,13 @@ def _sets(size: int, percent: int, log2_bits: int, repeated) -> Callable:
                         pa.ListArray.from_arrays(
                             pa.array(words, pa.int32()), pa.array(_parities(passing, count[passes]))
                         ),
+                        pa.ListArray.from_arrays(pa.array(fine_words, pa.int32()), pa.array(fine)),
                         pa.ListArray.from_arrays(
                             pa.array(np.concatenate(([0], np.cumsum(kept))), pa.int32()),
                             pa.array(passing.view(np.int64)),
                         ),
                     ],
-                    names=["doc_id", "n_shingles", "set_id", "own", "parities", "shingles"],
+                    names=_SETS_COLUMNS,
                 )
 
     return emit
@@ -319,13 +328,23 @@ def _may_link(a: str, b: str, percent: int) -> Column:
     )
 
 
+def _may_link_finely(a: str, b: str, percent: int) -> Column:
+    """Whether sets a and b are near enough by their finer cells; true unless both have them."""
+    differences = F.zip_with(
+        f"{a}.fine_parities", f"{b}.fine_parities", lambda x, y: F.bit_count(x.bitwiseXOR(y))
+    )
+    disagreeing = F.aggregate(differences, F.lit(0), lambda total, n: total + n)
+    most = (100 - percent) * (F.col(f"{a}.n_shingles") + F.col(f"{b}.n_shingles"))
+    return F.coalesce((100 + percent) * disagreeing <= most, F.lit(True))
+
+
 def _possible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs(a, b, ...) of set ids without those that cannot link."""
-    facts = F.struct("n_shingles", "own", "parities")
+    facts = F.struct("n_shingles", "own", "parities", "fine_parities")
     left, right = (sets.select(F.col("set_id").alias(x), facts.alias(f"of_{x}")) for x in "ab")
     return (
         pairs.join(left, "a").join(right, "b")
-        .where(_may_link("of_a", "of_b", percent))
+        .where(_may_link("of_a", "of_b", percent) & _may_link_finely("of_a", "of_b", percent))
         .select(pairs.columns)
     )
 
@@ -405,7 +424,7 @@ def _set_links(sets: DataFrame, percent: int, log2_bits: int) -> DataFrame:
         .distinct()
     )
     links = store(
-        links.union(_verified(rest, sets).where(_similar(percent)).select("a", "b")), "set-links"
+        links.union(_verified(_possible(rest, sets, percent), sets).where(_similar(percent)).select("a", "b")), "set-links"
     )
     discard(spokes, open_members)
     return links
@@ -435,7 +454,7 @@ def near_duplicate_groups(
     repeated.unpersist()
     sets = store(
         by_doc.where(F.size("shingles") > 0)
-        .select("set_id", "n_shingles", "own", "parities", "shingles")
+        .select("set_id", "n_shingles", "own", "parities", "fine_parities", "shingles")
         .dropDuplicates(["set_id"]),
         "distinct-sets",
     )
