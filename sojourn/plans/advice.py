weather_forecast_error: compare forecasts with their truth in one shuffle

Symptom: the query shuffled 365 MB for 10.8 million weather rows that take 17 MB as Parquet.
Evidence: the plan read the table twice, sent forecasts once to drop repeats and again to join them, and sent the observations apart; the join task used the most memory, 134 MB.
Fix: rows are dealt once by destination and day and sorted there; windows over each hour find its truth and mark repeated rows, so the join and two shuffles are gone.
Effect: at 1 GB of input CPU 855 -> 664 s, shuffle 5.67 -> 1.88 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.21 GB, longest task 23 -> 26 s, peak JVM execution memory of a task 604 -> 151 MB; at 6 GB of input CPU 3594 -> 2422 s, shuffle 34.28 -> 11.27 GB, spill 0.00 -> 0.00 GB, read 2.13 -> 1.24 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 604 -> 638 MB; with hot keys, at 1 GB of input CPU 788 -> 580 s, shuffle 5.36 -> 2.07 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.24 GB, longest task 19 -> 12 s, peak JVM execution memory of a task 570 -> 151 MB.

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sojourn.functions.numeric import exact, rounded
 from sojourn.functions.text import canonical_place
+from sojourn.operators.dealing import dealt
 from sojourn.operators.trend import price_signal
 from sojourn.sources import payloads as P
 
@@ -90,23 +91,30 @@ def weather_forecast_error(weather: DataFrame) -> DataFrame:
     """Mean absolute forecast error per destination and whole days of lead.
 
     Rows fetched before their hour are forecasts; the latest later fetch of that hour is the truth.
+    The rows of a destination's day are sorted in one task, where each hour's forecasts meet their truth
+    and repeated rows each other, so no row is sent twice.
     """
     hour = F.concat_ws(" ", F.col("hour_date").cast("string"), "hour_time").try_cast("timestamp_ntz")
-    rows = weather.withColumn("hour", hour)
-
-    def latest(measure: str) -> Column:
-        newest = F.max(F.when(F.col(measure).isNotNull(), F.struct("fetched_at", measure)))
-        return newest[measure].alias(f"true_{measure}")
-
-    truth = rows.where(F.col("hour") <= F.col("fetched_at")).groupBy("location", "hour").agg(
-        latest("hour_temp"), latest("hour_precipitation"))
-    forecasts = rows.where(F.col("hour") > F.col("fetched_at")).distinct()
-    temp, rain = [F.abs(F.col(m) - F.col(f"true_{m}")) for m in ("hour_temp", "hour_precipitation")]
-    compared = forecasts.join(truth, ["location", "hour"]).select(
-        "location",
-        F.extract(F.lit("DAY"), F.col("hour") - F.col("fetched_at")).cast("int").alias("lead_days"),
-        temp.alias("temp"), rain.alias("rain")).where("temp IS NOT NULL OR rain IS NOT NULL")
-    return compared.groupBy("location", "lead_days").agg(
+    day = F.coalesce("hour_date", F.to_date(hour))  # a time without a date may still name its day
+    keys, others = ["location", "day", "hour"], [c for c in weather.columns if c != "location"]
+    # Sorted before the windows add their columns, which the sort would hold in memory too.
+    rows = (dealt(weather.where("location IS NOT NULL").withColumn("day", day), keys[:2])
+            .withColumn("hour", hour).sortWithinPartitions(*keys, *others))
+    in_order = Window.partitionBy(*keys).orderBy(*others)
+    same_hour = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+    def error(measure: str) -> Column:
+        observed = (F.col("hour") <= F.col("fetched_at")) & F.col(measure).isNotNull()
+        newest = F.max(F.when(observed, F.struct("fetched_at", measure))).over(same_hour)
+        return F.abs(F.col(measure) - newest[measure])
+
+    row = F.struct(*others)
+    compared = rows.select(
+        "location", "hour", "fetched_at", F.lag(row).over(in_order).eqNullSafe(row).alias("repeated"),
+        error("hour_temp").alias("temp"), error("hour_precipitation").alias("rain")
+    ).where("hour > fetched_at AND NOT repeated AND (temp IS NOT NULL OR rain IS NOT NULL)")
+    lead_days = F.extract(F.lit("DAY"), F.col("hour") - F.col("fetched_at")).cast("int")
+    return compared.groupBy("location", lead_days.alias("lead_days")).agg(
         F.count("temp").alias("temp_hours"), F.avg("temp").alias("temp_error"),
         F.count("rain").alias("rain_hours"), F.avg("rain").alias("rain_error"))
 

@@ -4,6 +4,7 @@ import datetime as dt
 import os
 
 from rows import offer, prop, responses, table
+from sojourn.operators import dealing
 from sojourn.plans import advice, jobs
 from sojourn.plans import loaders as L
 from sojourn.sources.tables import read_table
@@ -61,6 +62,19 @@ def test_forecasts_are_held_against_the_last_observation(spark):
                                          ("Testville", 2, 1, 5.0, 1, 1.0)]
 
 
+def test_forecasts_with_odd_keys_and_repeated_rows(spark, monkeypatch):
+    def row(temp, fetched, place="Testville", day=dt.date(2025, 1, 8), time="10:00:00", latitude=0.0):
+        return (place, latitude, 2.0, 3.0, day, time, temp, None, fetched)
+    rows = [row(5.0, DAY), row(5.0, DAY, latitude=-0.0), row(6.0, DAY, time="10:00"), row(None, DAY),
+            row(7.0, DAY, day=None, time="2025-01-08 10:00:00"), row(9.0, DAY, day=None), row(9.0, DAY, time=None),
+            row(8.0, _after(3), time="10:00"), row(10.0, _after(3)), row(11.0, None), row(None, _after(4)),
+            row(1.0, DAY, place=None), row(2.0, _after(3), place=None)]
+    for most in (dealing.ROWS, 2):
+        monkeypatch.setattr(dealing, "ROWS", most)
+        found = advice.weather_forecast_error(table(spark, "weather", rows)).collect()
+        assert [tuple(r) for r in found] == [("Testville", 2, 3, 4.0, 0, None)]
+
+
 def test_repair_respells_once_and_for_all(spark, odd, tmp_folder):
     first = {r["table_name"]: r for r in jobs.repair_raw_tables(spark, odd, tmp_folder).collect()}
     source = os.path.join(tmp_folder, "again")

@@ -6,7 +6,7 @@ import pytest
 from rows import T0, table
 
 from sojourn.operators import dealing
-from sojourn.plans import jobs, reports
+from sojourn.plans import advice, jobs, reports
 
 
 @pytest.fixture()
@@ -47,6 +47,12 @@ def test_days_are_summarized_where_their_hours_are_reduced(weather):
     assert plan.count("Exchange") == 1
 
 
+def test_forecasts_meet_their_truth_where_they_are_dealt(weather):
+    plan = advice.weather_forecast_error(weather)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 2  # the second sends one row for each destination, lead and task
+    assert "Join" not in plan
+
+
 def test_repaired_tables_drop_repeats_once_dealt(spark, weather, tmp_folder, monkeypatch):
     for name in ["destinations", *jobs.MODEL_INPUTS]:
         rows = weather if name == "weather" else table(spark, name, [])
