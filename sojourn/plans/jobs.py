repair_raw_tables: keep loads together in the shuffle, look each spelling up once

Symptom: the job shuffled 224 MB for 11.4 million rows that take 26 MB as Parquet.
Evidence: 209 MB came from dropping repeated weather rows: single rows were dealt by all their columns, which breaks up the runs of alike rows that compress well. Every row was also joined with the destinations four times.
Fix: rows are dealt by destination and fetch time, which equal rows share. Spellings are grouped and looked up first; only those to change are joined with the rows.
Effect: at 1 GB of input CPU 1017 -> 717 s, shuffle 3.38 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 16 -> 7 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 4105 -> 2554 s, shuffle 20.22 -> 9.76 GB, spill 0.00 -> 0.00 GB, read 1.92 -> 1.92 GB, longest task 20 -> 13 s, peak JVM execution memory of a task 1074 -> 1074 MB; with hot keys, at 1 GB of input CPU 1022 -> 672 s, shuffle 3.44 -> 1.69 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 18 -> 6 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -533,25 +533,43 @@ def respelled(table: DataFrame, destinations: DataFrame) -> DataFrame:
             .withColumn("_known", F.coalesce("_known", F.lit(False))))
 
 
+#: Rows that one call loaded for a destination; equal rows are of the same call.
+LOAD = ["location", "fetched_at"]
+
+
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` read back from a scratch folder, so Spark plans with its true size."""
+    folder = scratch_path(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def repair_raw_tables(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Write the raw tables with destinations spelled as listed and repeated rows removed.
 
     Fare histories keep repeated rows, as two offers of one call may cost the same.  Returns, per
     table, its rows before and after, the respelled rows and those whose destination is unknown.
+    Each spelling is looked up once, not for every row, and rows of one load go to their task together,
+    where they compress well.
     """
     open_warehouse(spark, warehouse or scratch_path(spark, "warehouse"), [RAW])
     destinations = read_table(spark, folder, "destinations")
+    tables = {name: read_table(spark, folder, name) for name in MODEL_INPUTS}
+    used = reduce(DataFrame.unionByName, [
+        table.select("location", F.lit(name).alias("_table")) for name, table in tables.items()])
+    spellings = _stored(respelled(used.groupBy("_table", "location").agg(
+        F.count(F.lit(1)).alias("_rows")), destinations), "spellings")
+    stray, listed = ~F.col("_known"), F.col("_listed").isNotNull()
+    counts = {name: found for name, *found in spellings.groupBy("_table").agg(F.sum("_rows"), *[
+        F.sum(F.when(rows, F.col("_rows")).otherwise(0)) for rows in (stray & listed, stray & ~listed)]).collect()}
+    changes = _stored(spellings.where(stray & listed).select("location", "_listed").distinct(), "respelled")
     report = []
-    for name in MODEL_INPUTS:
-        table = read_table(spark, folder, name)
-        rows = respelled(table, destinations)
-        stray, listed = ~F.col("_known"), F.col("_listed").isNotNull()
-        before, changed, unknown = rows.agg(
-            F.count(F.lit(1)), F.count_if(stray & listed), F.count_if(stray & ~listed)).first()
-        place = F.when(stray, F.coalesce("_listed", "location")).otherwise(F.col("location"))
-        repaired = rows.withColumn("location", place).select(table.columns)
+    for name, table in tables.items():
+        before, changed, unknown = counts.get(name, (0, 0, 0))
+        repaired = (table.join(changes, "location", "left")
+                    .withColumn("location", F.coalesce("_listed", "location")).select(table.columns))
         if name not in HISTORY_TABLES:
-            repaired = dealt(repaired, rows=before).distinct()
+            repaired = dealt(repaired, LOAD, before).distinct()
         after = save_table(repaired, f"{RAW}.{name}").count()
         report.append((name, before, changed, unknown, after))
     return spark.createDataFrame(report, "table_name string, rows_before bigint, respelled bigint, "

@@ -88,6 +88,23 @@ def test_repair_respells_once_and_for_all(spark, odd, tmp_folder):
     assert first["hist_flight"]["rows_before"] == first["hist_flight"]["rows_after"]
 
 
+def test_repair_of_odd_spellings_and_repeated_rows(spark, tmp_folder, monkeypatch):
+    monkeypatch.setattr(dealing, "ROWS", 2)
+    listed = [(name, "AAA", "BBB") for name in ("Testville", "Elsewhere", "elsewhere", " Far ")]
+    places = ["Testville", " testville", "TESTVILLE", "ELSEWHERE", "elsewhere", "far", "Nowhere", "", None, None]
+    hotels = [(place, "May", price, DAY) for place in places for price in (0.0, -0.0, None)]
+    for name in ["destinations", *jobs.MODEL_INPUTS]:
+        rows = {"destinations": listed, "monthly_hotel": hotels,
+                "hist_flight": [("testville", 1.0, DAY)] * 2}.get(name, [])
+        table(spark, name, rows).write.parquet(os.path.join(tmp_folder, f"{name}.parquet"))
+    report = {r[0]: tuple(r)[1:] for r in jobs.repair_raw_tables(spark, tmp_folder).collect()}
+    assert report == {name: (0, 0, 0, 0) for name in jobs.MODEL_INPUTS} | {
+        "monthly_hotel": (30, 9, 15, 14), "hist_flight": (2, 2, 0, 2)}
+    stored = spark.table("RAW.monthly_hotel").select("location", "price").collect()
+    assert {tuple(r) for r in stored} == {(place, price) for price in (0.0, None) for place in
+                                          ("Testville", "ELSEWHERE", "elsewhere", " Far ", "Nowhere", "", None)}
+
+
 def test_alerts_follow_landing_order_across_files(spark, sf001, tmp_folder):
     landed = read_table(spark, sf001, "responses")
     zone = os.path.join(tmp_folder, "zone")

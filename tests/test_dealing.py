@@ -1,6 +1,7 @@
 """Rows reach their task before they are grouped, so no task groups a whole input split."""
 
 import datetime as dt
+import re
 
 import pytest
 from rows import T0, table
@@ -63,4 +64,5 @@ def test_repaired_tables_drop_repeats_once_dealt(spark, weather, tmp_folder, mon
     above, step, _ = (saved["RAW.weather"]._jdf.queryExecution().executedPlan().toString()
                       .partition("REPARTITION_BY_NUM"))
     assert step and above.count("Exchange") == 1
+    assert re.search(r"hashpartitioning\(location#\d+, fetched_at#\d+, \d+\), $", above)  # whole loads
     assert (report["weather"].rows_before, report["weather"].rows_after) == (96, 48)
